@@ -11,9 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotscope.plans import class_reports as cr
+from slotscope.plans import deliveries as dl
 from slotscope.plans import exam_reports as er
-from slotscope.sources.ingest import parse_class_lines, parse_exam_lines
-from slotscope.sources.tables import read_lines
+from slotscope.plans import overviews as ov
+from slotscope.plans import quality as qa
+from slotscope.plans import report_suite as suite
+from slotscope.plans import rooms
+from slotscope.plans import saved_reports as saved
+from slotscope.plans import typed_sections as typed
+from slotscope.sources.ingest import (
+    class_fields,
+    parse_class_lines,
+    parse_exam_lines,
+    typed_sections_as_classes,
+)
+from slotscope.sources.tables import read_lines, read_table
 
 
 def class_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +132,160 @@ def semester_exams(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_exams(spark: SparkSession, folder: str) -> DataFrame:
     return er.department_exams(exam_rows(spark, folder))
+
+
+# --- all reports in one run ------------------------------------------------
+
+
+def all_schedule_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty reports over delivered lines, as one long tagged result."""
+    return suite.all_schedule_reports(class_rows(spark, folder), exam_rows(spark, folder))
+
+
+def stored_class_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The seventeen class reports over the typed class table."""
+    sections = typed_sections_as_classes(read_table(spark, folder, "class_sections"))
+    return suite.class_reports_long(sections)
+
+
+def stored_exam_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The three exam reports over the typed exam table."""
+    return suite.exam_reports_long(read_table(spark, folder, "exam_sittings"))
+
+
+# --- overviews across class and exam reports -------------------------------
+
+
+def semester_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return ov.semester_overview(class_rows(spark, folder), exam_rows(spark, folder))
+
+
+def department_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return ov.department_overview(class_rows(spark, folder), exam_rows(spark, folder))
+
+
+def building_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return ov.building_overview(class_rows(spark, folder), exam_rows(spark, folder))
+
+
+def departments_without_exams(spark: SparkSession, folder: str) -> DataFrame:
+    return ov.departments_without_exams(class_rows(spark, folder), exam_rows(spark, folder))
+
+
+def weekday_time_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return cr.weekday_time_grid(class_rows(spark, folder))
+
+
+# --- rooms -----------------------------------------------------------------
+
+
+def room_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    lines = read_lines(spark, folder, "section_lines")
+    return rooms.room_double_bookings(class_fields(lines, keep=["value"]))
+
+
+def room_conflict_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return rooms.room_conflict_groups(room_double_bookings(spark, folder))
+
+
+# --- data quality and deliveries -------------------------------------------
+
+
+def class_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.class_line_rejects(read_lines(spark, folder, "section_lines"))
+
+
+def exam_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.exam_line_rejects(read_lines(spark, folder, "exam_lines"))
+
+
+def schedule_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.schedule_quality_profile(class_rows(spark, folder))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return dl.redelivered_files(
+        read_lines(spark, folder, "section_lines"), read_lines(spark, folder, "exam_lines")
+    )
+
+
+def merge_schedule_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return dl.current_schedule(read_lines(spark, folder, "section_lines"))
+
+
+# --- saved reports ---------------------------------------------------------
+
+
+def load_saved_report(spark: SparkSession, folder: str) -> DataFrame:
+    return saved.load_saved_report(read_table(spark, folder, "saved_reports"))
+
+
+def rank_saved_report(spark: SparkSession, folder: str) -> DataFrame:
+    return saved.rank_saved_report(read_table(spark, folder, "saved_reports"))
+
+
+# --- typed class and exam tables -------------------------------------------
+
+
+def _sections(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "class_sections")
+
+
+def scheduled_sections(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.scheduled_sections(_sections(spark, folder))
+
+
+def section_weekdays(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.section_weekdays(_sections(spark, folder))
+
+
+def section_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.section_utilization(_sections(spark, folder))
+
+
+def building_utilization_first(spark: SparkSession, folder: str) -> DataFrame:
+    return cr.building_utilization_first(typed_sections_as_classes(_sections(spark, folder)))
+
+
+def top_course_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.top_course_utilization(_sections(spark, folder))
+
+
+def department_enrollment_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.department_enrollment_rollup(_sections(spark, folder))
+
+
+def distinct_courses_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.distinct_courses_per_department(_sections(spark, folder))
+
+
+def approx_distinct_courses_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.approx_distinct_courses_per_department(_sections(spark, folder))
+
+
+def top_departments_per_semester(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.top_departments_per_semester(_sections(spark, folder))
+
+
+def term_enrollment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.term_enrollment_trend(_sections(spark, folder))
+
+
+def overfull_sections(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.overfull_sections(_sections(spark, folder))
+
+
+def building_weekday_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.building_weekday_meetings(_sections(spark, folder))
+
+
+def utilization_quantiles_by_building(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.utilization_quantiles_by_building(_sections(spark, folder))
+
+
+def frequent_course_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.frequent_course_titles(_sections(spark, folder))
+
+
+def exam_seat_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.exam_seat_demand(read_table(spark, folder, "exam_sittings"))

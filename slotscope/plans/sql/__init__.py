@@ -13,7 +13,7 @@ import re
 from importlib import resources
 
 # Building blocks in dependency order: a later block may use earlier ones.
-BLOCKS = ["class_rows", "exam_rows", "scheduled_rows"]
+BLOCKS = ["class_rows", "exam_rows", "scheduled_rows", "typed_scheduled"]
 
 
 def _text(name: str) -> str:
@@ -30,7 +30,7 @@ def _uses(sql: str, name: str) -> bool:
 
 def statement(name: str) -> str:
     """A complete DuckDB statement for query ``name``."""
-    body = _strip_comments(_text(name))
+    body = GENERATED[name]() if name in GENERATED else _strip_comments(_text(name))
     needed: set[str] = set()
     frontier = [body]
     while frontier:
@@ -48,9 +48,65 @@ def statement(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+# Second and last column of each report, as placed in the long result.
+LONG_LAYOUT = {
+    "course_utilization": ("course", "utilization"),
+    "weekday_meetings": ("weekday", "n_meetings"),
+    "top_time_slots": ("time_slot", "n_sections"),
+    "buildings_at_capacity": ("building", "utilization"),
+    "top_building_utilization": ("building", "utilization"),
+    "courses_at_capacity": ("course", "utilization"),
+    "top_course_enrollment": ("course", "enrollment"),
+    "department_utilization": ("dept", "utilization"),
+    "top_department_enrollment": ("dept", "enrollment"),
+    "building_sections": ("building", "n_sections"),
+    "building_students_served": ("building", "enrollment"),
+    "department_sections": ("dept", "n_sections"),
+    "online_sections": (None, "n_sections"),
+    "seminar_sections": (None, "n_sections"),
+    "department_enrollment": ("dept", "enrollment"),
+    "top_building_enrollment": ("building", "enrollment"),
+    "time_slot_sections": ("time_slot", "n_sections"),
+    "building_exams": ("building", "n_exams"),
+    "semester_exams": (None, "n_exams"),
+    "department_exams": ("dept", "n_exams"),
+}
+
+CLASS_REPORTS = list(LONG_LAYOUT)[:17]
+
+
+def _typed(body: str) -> str:
+    """A class-report body rewritten to read the typed class table."""
+    body = re.sub(r"\bscheduled_rows\b", "typed_scheduled", body)
+    return re.sub(r"\bline_id\b", "row_id", body)
+
+
+def long_statement(reports: list[str], typed: bool = False) -> str:
+    """Several reports as one long ``(report, semester, dimension, value)``
+    result: a UNION ALL of their bodies."""
+    parts = []
+    for name in reports:
+        body = _strip_comments(_text(name))
+        if typed:
+            body = _typed(body)
+        dimension, value = LONG_LAYOUT[name]
+        dim = dimension if dimension else "CAST(NULL AS VARCHAR)"
+        parts.append(
+            f"SELECT '{name}' AS report, semester, {dim} AS dimension, "
+            f"CAST({value} AS DOUBLE) AS value FROM (\n{body}\n)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+GENERATED = {
+    "all_schedule_reports": lambda: long_statement(list(LONG_LAYOUT)),
+    "stored_class_reports": lambda: long_statement(CLASS_REPORTS, typed=True),
+}
+
+
 def available() -> list[str]:
     """Names of all queries with reference SQL."""
-    names = []
+    names = list(GENERATED)
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
             stem = entry.name[:-4]

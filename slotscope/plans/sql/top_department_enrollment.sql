@@ -1,5 +1,5 @@
-SELECT arg_max(semester, semester || '_' || dept) AS semester,
-       arg_max(dept, semester || '_' || dept) AS dept,
+SELECT arg_max_null(semester, concat_ws('_', semester, dept)) AS semester,
+       arg_max_null(dept, concat_ws('_', semester, dept)) AS dept,
        enrollment
 FROM (SELECT semester, dept, CAST(sum(enrolled) AS BIGINT) AS enrollment
       FROM scheduled_rows WHERE enrolled >= 0 GROUP BY semester, dept)

@@ -1,5 +1,5 @@
-SELECT arg_max(semester, semester || '_' || time_slot) AS semester,
-       arg_max(time_slot, semester || '_' || time_slot) AS time_slot,
+SELECT arg_max_null(semester, concat_ws('_', semester, time_slot)) AS semester,
+       arg_max_null(time_slot, concat_ws('_', semester, time_slot)) AS time_slot,
        n_sections
 FROM (SELECT semester, time_slot, count(*) AS n_sections
       FROM scheduled_rows GROUP BY semester, time_slot)

@@ -22,6 +22,11 @@ def small_dir(data_root: str) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root: str) -> str:
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir(data_root: str) -> str:
     return os.path.join(data_root, "sf0.001")
