@@ -26,6 +26,7 @@ from slotscope.sources.ingest import (
     typed_sections_as_classes,
 )
 from slotscope.sources.tables import read_lines, read_table
+from slotscope.streaming import catchup
 
 
 def class_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,3 +290,14 @@ def frequent_course_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def exam_seat_demand(spark: SparkSession, folder: str) -> DataFrame:
     return typed.exam_seat_demand(read_table(spark, folder, "exam_sittings"))
+
+
+# --- streaming jobs, caught up over a data folder ---------------------------
+
+stream_ingest_class_schedule = catchup.stream_ingest_class_schedule
+stream_department_enrollment = catchup.stream_department_enrollment
+stream_building_sections = catchup.stream_building_sections
+stream_weekday_meetings = catchup.stream_weekday_meetings
+stream_semester_exams = catchup.stream_semester_exams
+stream_top_department_enrollment = catchup.stream_top_department_enrollment
+daily_arrivals = catchup.daily_arrivals

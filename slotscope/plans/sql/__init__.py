@@ -30,6 +30,8 @@ def _uses(sql: str, name: str) -> bool:
 
 def statement(name: str) -> str:
     """A complete DuckDB statement for query ``name``."""
+    if name in STREAM_OF:
+        return statement(STREAM_OF[name])
     body = GENERATED[name]() if name in GENERATED else _strip_comments(_text(name))
     needed: set[str] = set()
     frontier = [body]
@@ -98,6 +100,16 @@ def long_statement(reports: list[str], typed: bool = False) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+# Streaming jobs end in the same rows as the batch query they keep current.
+STREAM_OF = {
+    "stream_ingest_class_schedule": "ingest_class_schedule",
+    "stream_department_enrollment": "department_enrollment",
+    "stream_building_sections": "building_sections",
+    "stream_weekday_meetings": "weekday_meetings",
+    "stream_semester_exams": "semester_exams",
+    "stream_top_department_enrollment": "top_department_enrollment",
+}
+
 GENERATED = {
     "all_schedule_reports": lambda: long_statement(list(LONG_LAYOUT)),
     "stored_class_reports": lambda: long_statement(CLASS_REPORTS, typed=True),
@@ -106,7 +118,7 @@ GENERATED = {
 
 def available() -> list[str]:
     """Names of all queries with reference SQL."""
-    names = list(GENERATED)
+    names = list(GENERATED) + list(STREAM_OF)
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
             stem = entry.name[:-4]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def build_session(app_name: str = "slotscope", master: str | None = None) -> SparkSession:
@@ -57,3 +59,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def try_read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Read a Parquet table, or return None when nothing exists at ``path``.
+
+    Works for any file system Spark can reach (local, HDFS, object stores),
+    since the existence check is Spark's own path resolution.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise

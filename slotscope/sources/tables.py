@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotscope.session import try_read_parquet
 from slotscope.sources.schemas import DELIVERED_LINES, TABLE_SCHEMAS
 
 
@@ -44,15 +45,9 @@ def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     ``path`` may be a data folder holding ``<table>.parquet``, a Parquet table
     of delivered lines itself, or a folder of raw comma-separated text files.
     """
-    stored = table_path(path, table)
-    if os.path.exists(stored):
-        return spark.read.schema(DELIVERED_LINES).parquet(stored)
-    if path.endswith(".parquet") or _holds_parquet(path):
+    stored = try_read_parquet(spark, table_path(path, table), DELIVERED_LINES)
+    if stored is not None:
+        return stored
+    if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(DELIVERED_LINES).parquet(path)
     return read_text_lines(spark, path)
-
-
-def _holds_parquet(path: str) -> bool:
-    if not os.path.isdir(path):
-        return False
-    return any(name.endswith(".parquet") for name in os.listdir(path))
