@@ -39,11 +39,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
+    # Order-independent summary of a distinct edge set: its size, an XOR and a
+    # 128-bit decimal sum of two edge hashes (a decimal sum cannot overflow).
     row = edges.select(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("u", "v")).alias("h"),
+        F.bit_xor(F.xxhash64("u", "v")).alias("x"),
+        F.sum(F.hash("v", "u").cast("decimal(38,0)")).alias("s"),
     ).first()
-    return (row["n"], row["h"])
+    return (row["n"], row["x"], row["s"])
 
 
 def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -51,8 +54,8 @@ def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     node id of its component.  Returns ``(node, label)``; self-loops are
     ignored, so a node appears only if it has an edge to another node.
 
-    The loop on the driver only compares two numbers per round (edge count
-    and an order-independent hash sum); no edges are collected.
+    The loop on the driver only compares a few numbers per round (edge count
+    and order-independent hash summaries); no edges are collected.
     """
     start = edges.select(F.col("u").cast("bigint"), F.col("v").cast("bigint")).where(
         F.col("u") != F.col("v")

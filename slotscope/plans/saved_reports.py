@@ -61,3 +61,24 @@ def rank_saved_report(saved: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(
         "report", "rank", F.col("_w.semester").alias("semester"), F.col("_w.dimension").alias("dimension"), "score"
     ).orderBy("report", "rank")
+
+
+def write_rankings(ranked: DataFrame, output: str) -> None:
+    """Write each report's ranking as one file of ``key<TAB>score`` lines,
+    highest score first, under ``output/report=<name>/``.
+
+    Rankings are at most k rows per report, so one task per report is a
+    bounded amount of work.
+    """
+    key = F.concat_ws("_", F.col("semester"), F.col("dimension"))
+    lines = ranked.select(
+        "report", "rank", F.concat(key, F.lit("\t"), F.col("score").cast("string")).alias("line")
+    )
+    (
+        lines.repartition("report")
+        .sortWithinPartitions("report", "rank")
+        .select("report", "line")
+        .write.mode("errorifexists")
+        .partitionBy("report")
+        .text(output)
+    )
