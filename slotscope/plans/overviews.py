@@ -27,7 +27,7 @@ def _grain(measures: DataFrame, grain: str, name: str) -> DataFrame:
 def semester_overview(classes: DataFrame, exams: DataFrame) -> DataFrame:
     """One row per semester: scheduled sections, enrollment, online and
     seminar sections, and valid exams; 0 where a source has no row."""
-    m = _grain(class_measures(classes), "semester", "semester")
+    m = _grain(class_measures(classes, ("semester",)), "semester", "semester")
     exam_counts = er.semester_exams(exams)
     joined = m.join(exam_counts, on="semester", how="full_outer")
     zero = F.lit(0).cast("bigint")
@@ -44,7 +44,7 @@ def semester_overview(classes: DataFrame, exams: DataFrame) -> DataFrame:
 def department_overview(classes: DataFrame, exams: DataFrame) -> DataFrame:
     """One row per semester and department: sections and enrollment with
     enrollment >= 0, summed utilization (null when absent) and exams set."""
-    m = _grain(class_measures(classes), "dept", "dept").where(F.col("n_nonneg") > 0)
+    m = _grain(class_measures(classes, ("dept",)), "dept", "dept").where(F.col("n_nonneg") > 0)
     joined = m.join(er.department_exams(exams), on=["semester", "dept"], how="full_outer")
     zero = F.lit(0).cast("bigint")
     return joined.select(
@@ -60,7 +60,7 @@ def department_overview(classes: DataFrame, exams: DataFrame) -> DataFrame:
 def building_overview(classes: DataFrame, exams: DataFrame) -> DataFrame:
     """One row per semester and building: sections held, students served
     (negative enrollments included; null when absent) and exams hosted."""
-    m = _grain(class_measures(classes), "building", "building")
+    m = _grain(class_measures(classes, ("building",)), "building", "building")
     joined = m.join(er.building_exams(exams), on=["semester", "building"], how="full_outer")
     zero = F.lit(0).cast("bigint")
     return joined.select(
@@ -76,7 +76,7 @@ def departments_without_exams(classes: DataFrame, exams: DataFrame) -> DataFrame
     """Departments with valid sections in a semester that has exams but that
     set no valid exam in it: a semi join on the semester and an anti join on
     the department."""
-    sections = _grain(class_measures(classes), "dept", "dept").where(F.col("n_nonneg") > 0)
+    sections = _grain(class_measures(classes, ("dept",)), "dept", "dept").where(F.col("n_nonneg") > 0)
     with_exams = er.semester_exams(exams).select("semester")
     set_exams = er.department_exams(exams).select("semester", "dept")
     kept = sections.join(with_exams, on="semester", how="left_semi").join(

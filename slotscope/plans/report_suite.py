@@ -1,14 +1,14 @@
 """All reports in one run, as one long result tagged by report.
 
-Running seventeen class reports one after another would scan and parse the
-class lines seventeen times.  Instead, the per-key class reports are all read
-off one table of measures: every scheduled row is fanned out to the grains it
-belongs to (building, department, course, time slot, semester) and a single
-aggregate computes every count, sum and first value the reports need.  In the
-union below that aggregate appears once per report, but the branches are
-identical plans, so Spark computes its exchange once and reuses it
-(``ReusedExchange``).  Only the weekday fan-out and the section ranking need
-their own pass over the rows.
+Running the seventeen class reports one after another would scan and parse
+the class lines seventeen times.  Instead every scheduled row is fanned out to
+each grain it belongs to -- its building, department, course, time slot,
+semester, and one row per weekly meeting for the weekday grain -- and a single
+aggregate computes every count, sum and first value the reports need.  That
+measures table has one row per report key, so it is small; it is written once
+to the shared checkpoint folder and every per-key report, ranking and
+overview reads it.  Only the section ranking (one row per distinct
+enrollment, carrying the winning section's text) needs its own pass.
 
 Long rows are ``(report, semester, dimension, value)``; ``dimension`` is the
 report's second column (null for per-semester reports) and ``value`` its last
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from slotscope.functions.measures import truncated_utilization
 from slotscope.functions.text import building_of, joined_key
+from slotscope.functions.weekdays import meeting_codes, weekday_name
 from slotscope.operators import filters as flt
 from slotscope.operators.ranking import top_distinct
 from slotscope.plans import class_reports as cr
-from slotscope.plans import exam_reports as er
+from slotscope.session import materialize
 
 CLASS_REPORTS = [
     "course_utilization",
@@ -58,12 +59,38 @@ def _count_if(condition: Column) -> Column:
     return F.count(F.when(condition, F.lit(1)))
 
 
-def class_measures(classes: DataFrame) -> DataFrame:
+ALL_CLASS_GRAINS = ("building", "dept", "course", "time_slot", "semester", "weekday")
+
+
+def _grain_entries(grains: tuple[str, ...]) -> Column:
+    """Array of ``(grain, dimension)`` structs a scheduled row belongs to."""
+
+    def entry(grain: str, dimension: Column) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), dimension.cast("string").alias("dimension"))
+
+    fixed = {
+        "building": building_of(F.col("location")),
+        "dept": F.col("dept"),
+        "course": F.col("course"),
+        "time_slot": F.col("time_slot"),
+        "semester": F.lit(None),
+    }
+    parts = [F.array(*[entry(g, fixed[g]) for g in grains if g in fixed])] if set(grains) & set(fixed) else []
+    if "weekday" in grains:
+        # One entry per weekly meeting, only for lines without surplus fields.
+        codes = F.when(F.col("n_fields") <= 11, meeting_codes(F.col("days"))).otherwise(
+            F.array().cast("array<string>")
+        )
+        parts.append(F.transform(codes, lambda code: entry("weekday", weekday_name(code))))
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
+def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAINS) -> DataFrame:
     """Per (semester, grain, dimension): every measure the per-key class
-    reports read.  One scan, one fan-out, one partial + final aggregate.
+    reports read.  One scan, one fan-out, one partial + final aggregate whose
+    buffers are all fixed-width numbers (hash aggregation, map-side combine).
 
-    ``grain`` is ``building``, ``dept``, ``course``, ``time_slot`` or
-    ``semester`` (whose dimension is null).
+    For the weekday grain, rows are meetings, so ``n_all`` counts meetings.
     """
     enrolled = F.col("enrolled")
     utilization = truncated_utilization(enrolled, F.col("capacity"))
@@ -76,18 +103,11 @@ def class_measures(classes: DataFrame) -> DataFrame:
         valid_util.alias("util"),
         (narrow & (enrolled >= 0) & flt.is_online()).alias("is_online"),
         (narrow & (enrolled >= 0) & F.col("course").contains("Seminar")).alias("is_seminar"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("building").alias("grain"), building_of(F.col("location")).alias("dimension")),
-                F.struct(F.lit("dept").alias("grain"), F.col("dept").alias("dimension")),
-                F.struct(F.lit("course").alias("grain"), F.col("course").alias("dimension")),
-                F.struct(F.lit("time_slot").alias("grain"), F.col("time_slot").alias("dimension")),
-                F.struct(F.lit("semester").alias("grain"), F.lit(None).cast("string").alias("dimension")),
-            )
-        ).alias("_g"),
+        F.explode(_grain_entries(grains)).alias("_g"),
     )
     nonneg = F.col("enrolled") >= 0
-    return rows.groupBy("semester", F.col("_g.grain").alias("grain"), F.col("_g.dimension").alias("dimension")).agg(
+    keys = ["semester", F.col("_g.grain").alias("grain"), F.col("_g.dimension").alias("dimension")]
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_all"),
         F.count("enrolled").alias("n_known"),
         F.sum("enrolled").alias("sum_known"),
@@ -101,6 +121,22 @@ def class_measures(classes: DataFrame) -> DataFrame:
     )
 
 
+EXAM_GRAINS = ("building", "dept", "semester")
+
+
+def exam_measures(exams: DataFrame) -> DataFrame:
+    """Per (semester, grain, dimension): the number of valid exam listings,
+    for the building, department and semester grains, in one pass."""
+    entries = F.array(
+        F.struct(F.lit("building").alias("grain"), building_of(F.col("location")).alias("dimension")),
+        F.struct(F.lit("dept").alias("grain"), F.col("dept").alias("dimension")),
+        F.struct(F.lit("semester").alias("grain"), F.lit(None).cast("string").alias("dimension")),
+    )
+    rows = flt.valid_exams(exams).select("semester", F.explode(entries).alias("_g"))
+    keys = ["semester", F.col("_g.grain").alias("grain"), F.col("_g.dimension").alias("dimension")]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_exams"))
+
+
 def _long(report: str, df: DataFrame, dimension: str | None, value: str) -> DataFrame:
     dim = F.col(dimension) if dimension else F.lit(None).cast("string")
     return df.select(
@@ -126,20 +162,20 @@ def _top_from_measures(m: DataFrame, report: str, grain: str, keep: Column, valu
 
 
 def class_reports_long(classes: DataFrame, k: int = 10) -> DataFrame:
-    """The seventeen class reports as one long result."""
-    m = class_measures(classes)
+    """The seventeen class reports as one long result.
+
+    Runs one job now: the measures aggregate, stored in the shared folder.
+    """
+    m = materialize(class_measures(classes), "class-measures")
     n_all, n_known, n_nonneg, n_util = (F.col(c) for c in ["n_all", "n_known", "n_nonneg", "n_util"])
+    first_util = F.col("first_util")
     parts = [
-        _from_measures(m, "course_utilization", "course", n_util > 0, F.col("first_util")),
-        _long("weekday_meetings", cr.weekday_meetings(classes), "weekday", "n_meetings"),
+        _from_measures(m, "course_utilization", "course", n_util > 0, first_util),
+        _from_measures(m, "weekday_meetings", "weekday", n_all > 0, n_all),
         _top_from_measures(m, "top_time_slots", "time_slot", n_all > 0, n_all, k),
-        _from_measures(
-            m, "buildings_at_capacity", "building", (n_util > 0) & (F.col("first_util") >= 1), F.col("first_util")
-        ),
+        _from_measures(m, "buildings_at_capacity", "building", (n_util > 0) & (first_util >= 1), first_util),
         _top_from_measures(m, "top_building_utilization", "building", n_util > 0, F.col("sum_util"), k),
-        _from_measures(
-            m, "courses_at_capacity", "course", (n_util > 0) & (F.col("first_util") >= 1), F.col("first_util")
-        ),
+        _from_measures(m, "courses_at_capacity", "course", (n_util > 0) & (first_util >= 1), first_util),
         _long("top_course_enrollment", cr.top_course_enrollment(classes, k), "course", "enrollment"),
         _from_measures(m, "department_utilization", "dept", n_util > 0, F.col("sum_util")),
         _top_from_measures(m, "top_department_enrollment", "dept", n_nonneg > 0, F.col("sum_nonneg"), k),
@@ -156,11 +192,12 @@ def class_reports_long(classes: DataFrame, k: int = 10) -> DataFrame:
 
 
 def exam_reports_long(exams: DataFrame) -> DataFrame:
-    """The three exam reports as one long result."""
+    """The three exam reports as one long result, from one exam aggregate."""
+    m = exam_measures(exams)
     parts = [
-        _long("building_exams", er.building_exams(exams), "building", "n_exams"),
-        _long("semester_exams", er.semester_exams(exams), None, "n_exams"),
-        _long("department_exams", er.department_exams(exams), "dept", "n_exams"),
+        _from_measures(m, "building_exams", "building", F.lit(True), F.col("n_exams")),
+        _from_measures(m, "semester_exams", "semester", F.lit(True), F.col("n_exams")),
+        _from_measures(m, "department_exams", "dept", F.lit(True), F.col("n_exams")),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -5,9 +5,16 @@ splitting, so trailing empty fields never count.  Text fields are read by
 position from the left; a class line's two numbers are read from its end, so a
 comma inside a course title cuts the title but leaves the numbers right.
 
-Parsing is a pure projection (``split``, ``get``, ``size``, guarded
-``try_cast``): it never fails a job on a bad line, needs no shuffle, and runs
-inside whole-stage codegen right after the scan.
+Parsing is a projection (``split``, ``get``, ``size``, guarded ``try_cast``):
+it never fails a job on a bad line, needs no shuffle, and runs inside
+whole-stage codegen right after the scan.
+
+The split happens inside a one-element ``explode``.  Without it, Catalyst
+pushes each report's filters below the parse and inlines the
+``split(regexp_replace(...))`` into every predicate, so a line would be
+split about ten times; behind the generator it is split once, the filters
+read fields of the array, and columns the report does not use are still
+pruned from the scan.
 """
 
 from __future__ import annotations
@@ -50,6 +57,12 @@ def split_fields(value: Column) -> Column:
     return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
+def _split_once(lines: DataFrame, carried: list[str]) -> DataFrame:
+    """``carried`` columns plus ``_f``, the pieces of ``value``, computed once
+    per line (see the module docstring)."""
+    return lines.select(*carried, F.explode(F.array(split_fields(F.col("value")))).alias("_f"))
+
+
 def class_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed class rows: one per delivered line, header and short lines included.
 
@@ -62,7 +75,7 @@ def class_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     n = F.col("n_fields")
     carried = [c for c in ["line_id", "source_file", "received_at"] + (keep or [])]
     return (
-        lines.select(*carried, split_fields(F.col("value")).alias("_f"))
+        _split_once(lines, carried)
         .withColumn("n_fields", F.size(f))
         .select(
             *carried,
@@ -92,7 +105,7 @@ def parse_exam_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFra
     """
     f = F.col("_f")
     carried = ["line_id", "source_file", "received_at"] + (keep or [])
-    return lines.select(*carried, split_fields(F.col("value")).alias("_f")).select(
+    return _split_once(lines, carried).select(
         *carried,
         F.size(f).alias("n_fields"),
         strip_control(F.get(f, 3)).alias("semester"),
