@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from slotscope.functions.measures import truncated_utilization
 from slotscope.functions.text import building_of, joined_key
-from slotscope.functions.weekdays import meeting_codes, weekday_name
+from slotscope.functions.weekdays import DAY_ORDER, meeting_letters, weekday_name
 from slotscope.operators import filters as flt
 from slotscope.operators.ranking import top_distinct
 from slotscope.plans import class_reports as cr
@@ -61,28 +61,57 @@ def _count_if(condition: Column) -> Column:
 
 ALL_CLASS_GRAINS = ("building", "dept", "course", "time_slot", "semester", "weekday")
 
+# Each fan-out entry is one string: a tag letter naming the grain, then the
+# dimension value.  A lower-case tag marks a null dimension.  Plain string
+# entries keep the fan-out inside whole-stage codegen (a lambda over an array
+# of structs would not be), and the tag is decoded after the aggregate, on the
+# small result.
+GRAIN_TAGS = {"building": "B", "dept": "D", "course": "C", "time_slot": "T", "semester": "S", "weekday": "W"}
+ENTRY_SEP = "\u0001"
 
-def _grain_entries(grains: tuple[str, ...]) -> Column:
-    """Array of ``(grain, dimension)`` structs a scheduled row belongs to."""
 
-    def entry(grain: str, dimension: Column) -> Column:
-        return F.struct(F.lit(grain).alias("grain"), dimension.cast("string").alias("dimension"))
+def _tagged(grain: str, dimension: Column | None) -> Column:
+    tag = GRAIN_TAGS[grain]
+    if dimension is None:
+        return F.lit(tag.lower())
+    return F.when(dimension.isNull(), F.lit(tag.lower())).otherwise(F.concat(F.lit(tag), dimension))
+
 
+def _grain_entries(grains: tuple[str, ...]) -> Column:
+    """Array of tagged entries for every grain a scheduled row belongs to."""
     fixed = {
         "building": building_of(F.col("location")),
         "dept": F.col("dept"),
         "course": F.col("course"),
         "time_slot": F.col("time_slot"),
-        "semester": F.lit(None),
+        "semester": None,
     }
-    parts = [F.array(*[entry(g, fixed[g]) for g in grains if g in fixed])] if set(grains) & set(fixed) else []
-    if "weekday" in grains:
-        # One entry per weekly meeting, only for lines without surplus fields.
-        codes = F.when(F.col("n_fields") <= 11, meeting_codes(F.col("days"))).otherwise(
-            F.array().cast("array<string>")
-        )
-        parts.append(F.transform(codes, lambda code: entry("weekday", weekday_name(code))))
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+    entries = F.array(*[_tagged(g, fixed[g]) for g in grains if g in fixed])
+    if "weekday" not in grains:
+        return entries
+    # One entry per weekly meeting ("WM", "WW", ...), only for lines without
+    # surplus fields; repeated letters stay repeated.
+    letters = F.regexp_replace(meeting_letters(F.col("days")), f"[^{DAY_ORDER}]", "")
+    spread = F.regexp_replace(letters, "(.)", f"W$1{ENTRY_SEP}")
+    meetings = F.array_remove(F.split(spread, ENTRY_SEP, -1), "")
+    weekly = F.when(F.col("n_fields") <= 11, meetings).otherwise(F.array().cast("array<string>"))
+    return F.concat(entries, weekly)
+
+
+def _decode_grain(entry: Column) -> tuple[Column, Column]:
+    """Grain name and dimension value of a tagged entry."""
+    tag = F.substring(entry, 1, 1)
+    pairs = []
+    for grain, letter in GRAIN_TAGS.items():
+        pairs += [F.lit(letter), F.lit(grain), F.lit(letter.lower()), F.lit(grain)]
+    grain = F.element_at(F.create_map(*pairs), tag)
+    value = F.substring(entry, 2, 1 << 30)
+    dimension = (
+        F.when(tag == F.lower(tag), F.lit(None).cast("string"))
+        .when(tag == "W", weekday_name(value))
+        .otherwise(value)
+    )
+    return grain, dimension
 
 
 def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAINS) -> DataFrame:
@@ -103,11 +132,10 @@ def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAIN
         valid_util.alias("util"),
         (narrow & (enrolled >= 0) & flt.is_online()).alias("is_online"),
         (narrow & (enrolled >= 0) & F.col("course").contains("Seminar")).alias("is_seminar"),
-        F.explode(_grain_entries(grains)).alias("_g"),
+        F.explode(_grain_entries(grains)).alias("_entry"),
     )
     nonneg = F.col("enrolled") >= 0
-    keys = ["semester", F.col("_g.grain").alias("grain"), F.col("_g.dimension").alias("dimension")]
-    return rows.groupBy(*keys).agg(
+    measures = rows.groupBy("semester", "_entry").agg(
         F.count(F.lit(1)).alias("n_all"),
         F.count("enrolled").alias("n_known"),
         F.sum("enrolled").alias("sum_known"),
@@ -119,6 +147,10 @@ def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAIN
         _count_if(F.col("is_online")).alias("n_online"),
         _count_if(F.col("is_seminar")).alias("n_seminar"),
     )
+    grain, dimension = _decode_grain(F.col("_entry"))
+    return measures.select(
+        "semester", grain.alias("grain"), dimension.alias("dimension"), *measures.columns[2:]
+    )
 
 
 EXAM_GRAINS = ("building", "dept", "semester")
