@@ -16,23 +16,9 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has task slots.
-
-    A large input already arrives in many splits and is returned unchanged
-    (no shuffle).  Only an input Spark cannot split enough -- a few files or
-    a single Parquet row group -- is round-robin repartitioned, so the
-    per-line parsing that follows runs on every core instead of one.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table with its fixed schema."""
-    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name)))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +47,7 @@ def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     stored = try_read_parquet(spark, table_path(path, table), DELIVERED_LINES)
     if stored is not None:
-        return spread(stored)
+        return stored
     if path.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.schema(DELIVERED_LINES).parquet(path))
-    return spread(read_text_lines(spark, path))
+        return spark.read.schema(DELIVERED_LINES).parquet(path)
+    return read_text_lines(spark, path)
