@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotscope.plans import class_reports as cr
 from slotscope.plans import deliveries as dl
 from slotscope.plans import exam_reports as er
+from slotscope.plans import learning
 from slotscope.plans import overviews as ov
 from slotscope.plans import quality as qa
 from slotscope.plans import report_suite as suite
@@ -301,3 +302,18 @@ stream_weekday_meetings = catchup.stream_weekday_meetings
 stream_semester_exams = catchup.stream_semester_exams
 stream_top_department_enrollment = catchup.stream_top_department_enrollment
 daily_arrivals = catchup.daily_arrivals
+
+
+# --- learning jobs -----------------------------------------------------------
+
+
+def enrollment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.enrollment_forecast(_sections(spark, folder))
+
+
+def full_section_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.full_section_classifier(_sections(spark, folder))
+
+
+def building_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.building_usage_clusters(class_rows(spark, folder))

@@ -69,3 +69,40 @@ def test_written_lines_load_back(spark, small_dir, tmp_path):
     loaded = load_saved_report(raw).selectExpr("semester", "dimension AS dept", "score AS utilization")
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, report.collect()))
     assert read_report_lines(spark, out).count() == report.count()
+
+
+def test_text_files_parse_like_the_table(spark, small_dir, tmp_path):
+    """Lines written out as raw text files and read back give the same typed
+    rows (ids and file metadata aside) as the stored lines table."""
+    from pyspark.sql import functions as F
+
+    from slotscope.sources.ingest import parse_class_lines
+    from slotscope.sources.tables import read_lines, read_table
+
+    lines = read_table(spark, small_dir, "section_lines")
+    folder = str(tmp_path / "raw")
+    lines.select("value").write.text(folder)
+    from_text = parse_class_lines(read_lines(spark, folder, "section_lines"))
+    from_table = parse_class_lines(lines)
+    cols = [c for c in from_table.columns if c not in ("line_id", "source_file", "received_at")]
+    assert from_text.select(F.count(F.lit(1))).first()[0] == lines.count()
+    assert sorted(map(tuple, from_text.select(*cols).collect()), key=str) == sorted(
+        map(tuple, from_table.select(*cols).collect()), key=str
+    )
+    assert from_text.select("line_id").distinct().count() == lines.count()
+
+
+def test_saved_rankings_are_one_file_each(spark, small_dir, tmp_path):
+    from slotscope.plans.saved_reports import rank_saved_report, write_rankings
+    from slotscope.sources.tables import read_table
+
+    ranked = rank_saved_report(read_table(spark, small_dir, "saved_reports"))
+    out = str(tmp_path / "rankings")
+    write_rankings(ranked, out)
+    reports = {r["report"] for r in ranked.collect()}
+    for report in reports:
+        files = glob.glob(os.path.join(out, f"report={report}", "part-*"))
+        assert len(files) == 1
+        lines = _lines(os.path.join(out, f"report={report}"))
+        scores = [float(line.rsplit("\t", 1)[1]) for line in lines]
+        assert scores == sorted(scores, reverse=True) and len(scores) <= 10
