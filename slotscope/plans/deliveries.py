@@ -16,10 +16,6 @@ from pyspark.sql.window import Window
 from slotscope.sources.ingest import class_fields
 
 
-def _deliveries(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("source_file", "received_at").agg(F.count(F.lit(1)).alias("n_lines"))
-
-
 def redelivered_files(*tables: DataFrame) -> DataFrame:
     """Files delivered at least twice, with delivery count, first and last
     arrival, and whether the last delivery's multiset of ``(line_no, value)``

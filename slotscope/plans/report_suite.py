@@ -7,8 +7,8 @@ semester, and one row per weekly meeting for the weekday grain -- and a single
 aggregate computes every count, sum and first value the reports need.  That
 measures table has one row per report key, so it is small; it is written once
 to the shared checkpoint folder and every per-key report, ranking and
-overview reads it.  Only the section ranking (one row per distinct
-enrollment, carrying the winning section's text) needs its own pass.
+overview reads it.  The section ranking reads its winners' line ids from the
+same table and fetches just those sections' text.
 
 Long rows are ``(report, semester, dimension, value)``; ``dimension`` is the
 report's second column (null for per-semester reports) and ``value`` its last
@@ -27,46 +27,28 @@ from slotscope.functions.text import building_of, joined_key
 from slotscope.functions.weekdays import DAY_ORDER, meeting_letters, weekday_name
 from slotscope.operators import filters as flt
 from slotscope.operators.ranking import top_distinct
-from slotscope.plans import class_reports as cr
 from slotscope.session import materialize
 
-CLASS_REPORTS = [
-    "course_utilization",
-    "weekday_meetings",
-    "top_time_slots",
-    "buildings_at_capacity",
-    "top_building_utilization",
-    "courses_at_capacity",
-    "top_course_enrollment",
-    "department_utilization",
-    "top_department_enrollment",
-    "building_sections",
-    "building_students_served",
-    "department_sections",
-    "online_sections",
-    "seminar_sections",
-    "department_enrollment",
-    "top_building_enrollment",
-    "time_slot_sections",
-]
-
-EXAM_REPORTS = ["building_exams", "semester_exams", "department_exams"]
-
-LONG_COLUMNS = ["report", "semester", "dimension", "value"]
-
-
 def _count_if(condition: Column) -> Column:
     return F.count(F.when(condition, F.lit(1)))
 
 
-ALL_CLASS_GRAINS = ("building", "dept", "course", "time_slot", "semester", "weekday")
+ALL_CLASS_GRAINS = ("building", "dept", "course", "time_slot", "semester", "weekday", "enrollment")
 
 # Each fan-out entry is one string: a tag letter naming the grain, then the
 # dimension value.  A lower-case tag marks a null dimension.  Plain string
 # entries keep the fan-out inside whole-stage codegen (a lambda over an array
 # of structs would not be), and the tag is decoded after the aggregate, on the
 # small result.
-GRAIN_TAGS = {"building": "B", "dept": "D", "course": "C", "time_slot": "T", "semester": "S", "weekday": "W"}
+GRAIN_TAGS = {
+    "building": "B",
+    "dept": "D",
+    "course": "C",
+    "time_slot": "T",
+    "semester": "S",
+    "weekday": "W",
+    "enrollment": "E",
+}
 ENTRY_SEP = "\u0001"
 
 
@@ -87,6 +69,13 @@ def _grain_entries(grains: tuple[str, ...]) -> Column:
         "semester": None,
     }
     entries = F.array(*[_tagged(g, fixed[g]) for g in grains if g in fixed])
+    if "enrollment" in grains:
+        # Sections with enrollment >= 0, keyed by that enrollment, for the
+        # ranking of individual sections.
+        by_enrollment = F.when(
+            F.col("enrolled") >= 0, F.array(F.concat(F.lit("E"), F.col("enrolled").cast("string")))
+        ).otherwise(F.array().cast("array<string>"))
+        entries = F.concat(entries, by_enrollment)
     if "weekday" not in grains:
         return entries
     # One entry per weekly meeting ("WM", "WW", ...), only for lines without
@@ -120,6 +109,8 @@ def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAIN
     buffers are all fixed-width numbers (hash aggregation, map-side combine).
 
     For the weekday grain, rows are meetings, so ``n_all`` counts meetings.
+    The enrollment grain keys sections with enrollment >= 0 by that value;
+    its ``last_line`` is the greatest line id holding the value.
     """
     enrolled = F.col("enrolled")
     utilization = truncated_utilization(enrolled, F.col("capacity"))
@@ -146,6 +137,7 @@ def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAIN
         F.min_by("util", F.when(F.col("util").isNotNull(), F.col("line_id"))).alias("first_util"),
         _count_if(F.col("is_online")).alias("n_online"),
         _count_if(F.col("is_seminar")).alias("n_seminar"),
+        F.max("line_id").alias("last_line"),
     )
     grain, dimension = _decode_grain(F.col("_entry"))
     return measures.select(
@@ -153,9 +145,6 @@ def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAIN
     )
 
 
-EXAM_GRAINS = ("building", "dept", "semester")
-
-
 def exam_measures(exams: DataFrame) -> DataFrame:
     """Per (semester, grain, dimension): the number of valid exam listings,
     for the building, department and semester grains, in one pass."""
@@ -193,12 +182,29 @@ def _top_from_measures(m: DataFrame, report: str, grain: str, keep: Column, valu
     return _long(report, best, "dimension", "_v")
 
 
+def _top_sections(m: DataFrame, classes: DataFrame, k: int) -> DataFrame:
+    """The k largest sections, one per distinct enrollment (greatest line id
+    on ties), read off the measures: the k winning line ids are taken to the
+    driver (at most k numbers) and the winners' text is fetched with a literal
+    ``IN`` filter, which Parquet pushes down to skip row groups."""
+    best = (
+        m.where(F.col("grain") == "enrollment")
+        .select(F.col("dimension").cast("bigint").alias("enrollment"), "last_line")
+        .orderBy(F.col("enrollment").desc())
+        .limit(k)
+    )
+    winners = best.collect()
+    ids = [row["last_line"] for row in winners]
+    texts = classes.where(F.col("line_id").isin(ids)).select("line_id", "semester", "course")
+    return best.join(texts, best["last_line"] == texts["line_id"]).select("semester", "course", "enrollment")
+
+
 def class_reports_long(classes: DataFrame, k: int = 10) -> DataFrame:
     """The seventeen class reports as one long result.
 
     Runs one job now: the measures aggregate, stored in the shared folder.
     """
-    m = materialize(class_measures(classes), "class-measures")
+    m = materialize(class_measures(classes), "class-measures", partition_by=["grain"])
     n_all, n_known, n_nonneg, n_util = (F.col(c) for c in ["n_all", "n_known", "n_nonneg", "n_util"])
     first_util = F.col("first_util")
     parts = [
@@ -208,7 +214,7 @@ def class_reports_long(classes: DataFrame, k: int = 10) -> DataFrame:
         _from_measures(m, "buildings_at_capacity", "building", (n_util > 0) & (first_util >= 1), first_util),
         _top_from_measures(m, "top_building_utilization", "building", n_util > 0, F.col("sum_util"), k),
         _from_measures(m, "courses_at_capacity", "course", (n_util > 0) & (first_util >= 1), first_util),
-        _long("top_course_enrollment", cr.top_course_enrollment(classes, k), "course", "enrollment"),
+        _long("top_course_enrollment", _top_sections(m, classes, k), "course", "enrollment"),
         _from_measures(m, "department_utilization", "dept", n_util > 0, F.col("sum_util")),
         _top_from_measures(m, "top_department_enrollment", "dept", n_nonneg > 0, F.col("sum_nonneg"), k),
         _from_measures(m, "building_sections", "building", n_all > 0, n_all),
@@ -224,8 +230,9 @@ def class_reports_long(classes: DataFrame, k: int = 10) -> DataFrame:
 
 
 def exam_reports_long(exams: DataFrame) -> DataFrame:
-    """The three exam reports as one long result, from one exam aggregate."""
-    m = exam_measures(exams)
+    """The three exam reports as one long result, from one exam aggregate
+    (stored once, like the class measures)."""
+    m = materialize(exam_measures(exams), "exam-measures", partition_by=["grain"])
     parts = [
         _from_measures(m, "building_exams", "building", F.lit(True), F.col("n_exams")),
         _from_measures(m, "semester_exams", "semester", F.lit(True), F.col("n_exams")),
@@ -237,8 +244,3 @@ def exam_reports_long(exams: DataFrame) -> DataFrame:
 def all_schedule_reports(classes: DataFrame, exams: DataFrame, k: int = 10) -> DataFrame:
     """The twenty class and exam reports as one long result."""
     return class_reports_long(classes, k).unionByName(exam_reports_long(exams))
-
-
-def split_reports(long: DataFrame) -> dict[str, DataFrame]:
-    """Back from the long result to one frame per report (lazy filters)."""
-    return {name: long.where(F.col("report") == name) for name in CLASS_REPORTS + EXAM_REPORTS}

@@ -49,15 +49,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_folder(spark), "slotscope", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage (a lost executor re-reads the table instead of replaying
-    the parse) and gives later readers column pruning and filter pushdown.
+    the parse) and gives later readers column pruning and filter pushdown;
+    with ``partition_by``, readers filtering on those columns skip the other
+    partitions entirely.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
