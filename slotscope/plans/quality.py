@@ -58,22 +58,18 @@ def exam_line_rejects(lines: DataFrame) -> DataFrame:
     return _rejects(parsed, rules)
 
 
-def _count_if(condition: Column) -> Column:
-    return F.count(F.when(condition, F.lit(1)))
-
-
 def schedule_quality_profile(classes: DataFrame) -> DataFrame:
     """Per semester label as parsed (null is one group), the number of lines
     and how many break each cleaning rule, counted independently."""
     enrolled, capacity, n = F.col("enrolled"), F.col("capacity"), F.col("n_fields")
     return classes.groupBy("semester").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        _count_if(~is_scheduled()).alias("n_unscheduled"),
-        _count_if(enrolled.isNull()).alias("n_bad_enrolled"),
-        _count_if(enrolled < 0).alias("n_negative_enrolled"),
-        _count_if(capacity == 0).alias("n_zero_capacity"),
-        _count_if(capacity < 0).alias("n_negative_capacity"),
-        _count_if(n > 11).alias("n_wide"),
-        _count_if(n < 11).alias("n_short"),
-        _count_if((capacity > 0) & (enrolled > capacity)).alias("n_over_capacity"),
+        F.count_if(~is_scheduled()).alias("n_unscheduled"),
+        F.count_if(enrolled.isNull()).alias("n_bad_enrolled"),
+        F.count_if(enrolled < 0).alias("n_negative_enrolled"),
+        F.count_if(capacity == 0).alias("n_zero_capacity"),
+        F.count_if(capacity < 0).alias("n_negative_capacity"),
+        F.count_if(n > 11).alias("n_wide"),
+        F.count_if(n < 11).alias("n_short"),
+        F.count_if((capacity > 0) & (enrolled > capacity)).alias("n_over_capacity"),
     )

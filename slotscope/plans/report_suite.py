@@ -29,10 +29,6 @@ from slotscope.operators import filters as flt
 from slotscope.operators.ranking import top_distinct
 from slotscope.session import materialize
 
-def _count_if(condition: Column) -> Column:
-    return F.count(F.when(condition, F.lit(1)))
-
-
 ALL_CLASS_GRAINS = ("building", "dept", "course", "time_slot", "semester", "weekday", "enrollment")
 
 # Each fan-out entry is one string: a tag letter naming the grain, then the
@@ -130,13 +126,13 @@ def class_measures(classes: DataFrame, grains: tuple[str, ...] = ALL_CLASS_GRAIN
         F.count(F.lit(1)).alias("n_all"),
         F.count("enrolled").alias("n_known"),
         F.sum("enrolled").alias("sum_known"),
-        _count_if(nonneg).alias("n_nonneg"),
+        F.count_if(nonneg).alias("n_nonneg"),
         F.sum(F.when(nonneg, F.col("enrolled"))).alias("sum_nonneg"),
         F.count("util").alias("n_util"),
         F.sum("util").alias("sum_util"),
         F.min_by("util", F.when(F.col("util").isNotNull(), F.col("line_id"))).alias("first_util"),
-        _count_if(F.col("is_online")).alias("n_online"),
-        _count_if(F.col("is_seminar")).alias("n_seminar"),
+        F.count_if(F.col("is_online")).alias("n_online"),
+        F.count_if(F.col("is_seminar")).alias("n_seminar"),
         F.max("line_id").alias("last_line"),
     )
     grain, dimension = _decode_grain(F.col("_entry"))
