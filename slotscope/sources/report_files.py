@@ -90,9 +90,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def read_report_lines(spark, path: str, sep: str = "\t") -> DataFrame:
-    """Read report lines back as ``(key, value)`` text columns (quotes mean
-    nothing; a line without separator has a null value)."""
+def read_report_lines(spark, path: str, sep: str = "\t", value_type: str | None = None) -> DataFrame:
+    """Read report lines back as ``(key, value)`` (quotes mean nothing; a
+    line without separator has a null value).  With ``value_type``
+    (``"bigint"``, ``"double"``) the value is typed, null when it does not
+    parse, so saved rankings can be re-ranked numerically."""
     raw = spark.read.text(path)
     parts = F.split(F.col("value"), sep, 2)
-    return raw.select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+    value = F.get(parts, 1)
+    if value_type:
+        value = value.try_cast(value_type)
+    return raw.select(F.get(parts, 0).alias("key"), value.alias("value"))

@@ -69,6 +69,8 @@ def test_written_lines_load_back(spark, small_dir, tmp_path):
     loaded = load_saved_report(raw).selectExpr("semester", "dimension AS dept", "score AS utilization")
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, report.collect()))
     assert read_report_lines(spark, out).count() == report.count()
+    typed = read_report_lines(spark, out, value_type="double")
+    assert sorted(r["value"] for r in typed.collect()) == sorted(r["utilization"] for r in report.collect())
 
 
 def test_text_files_parse_like_the_table(spark, small_dir, tmp_path):
