@@ -6,6 +6,7 @@
     python -m slotscope rejects exams IN OUT
     python -m slotscope merge IN STORE
     python -m slotscope rank-saved IN OUT
+    python -m slotscope table scheduled_sections IN OUT
 
 ``IN`` is a data folder holding the delivered-lines tables
 (``section_lines.parquet``, ``exam_lines.parquet``), a Parquet table of
@@ -69,6 +70,20 @@ def run_all(spark: SparkSession, source: str, output: str) -> None:
         write_report(renamed, os.path.join(output, name), fmt)
 
 
+# Jobs whose result is several reports in one long frame: each report is
+# written to its own folder of the output table.
+LONG_RESULTS = {"all_schedule_reports", "stored_class_reports", "stored_exam_reports"}
+
+
+def run_table(spark: SparkSession, name: str, source: str, output: str) -> None:
+    """Any job's result written as a Parquet table."""
+    job = getattr(jobs, name, None)
+    if job is None or name.startswith("_") or name in ("class_rows", "exam_rows"):
+        raise SystemExit(f"unknown job {name!r}")
+    partition_by = ["report"] if name in LONG_RESULTS else None
+    write_table(job(spark, source), output, partition_by=partition_by)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -99,6 +114,10 @@ def main(argv: list[str] | None = None) -> int:
     rnk = sub.add_parser("rank-saved", help="top ten of every saved report, one file each")
     rnk.add_argument("source")
     rnk.add_argument("output")
+    tbl = sub.add_parser("table", help="any job's result as a Parquet table")
+    tbl.add_argument("name")
+    tbl.add_argument("source")
+    tbl.add_argument("output")
     parser.add_argument("--master", default=None, help="Spark master for local runs")
     args = parser.parse_args(argv)
 
@@ -118,6 +137,8 @@ def main(argv: list[str] | None = None) -> int:
         write_table(rejects, args.output)
     elif args.command == "merge":
         merge_deliveries(spark, args.store, read_lines(spark, args.source, CLASS_TABLE))
+    elif args.command == "table":
+        run_table(spark, args.name, args.source, args.output)
     elif args.command == "rank-saved":
         ranked = saved_reports.rank_saved_report(read_table(spark, args.source, "saved_reports"))
         saved_reports.write_rankings(ranked, args.output)

@@ -108,3 +108,15 @@ def test_saved_rankings_are_one_file_each(spark, small_dir, tmp_path):
         lines = _lines(os.path.join(out, f"report={report}"))
         scores = [float(line.rsplit("\t", 1)[1]) for line in lines]
         assert scores == sorted(scores, reverse=True) and len(scores) <= 10
+
+
+def test_long_results_become_one_folder_per_report(spark, small_dir, tmp_path):
+    out = str(tmp_path / "stored")
+    cli.run_table(spark, "stored_exam_reports", small_dir, out)
+    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "report=*")))
+    assert folders == ["report=building_exams", "report=department_exams", "report=semester_exams"]
+    kept = str(tmp_path / "kept")
+    cli.run_table(spark, "scheduled_sections", small_dir, kept)
+    assert spark.read.parquet(kept).count() == jobs.scheduled_sections(spark, small_dir).count()
+    with pytest.raises(Exception):
+        cli.run_table(spark, "scheduled_sections", small_dir, kept)
