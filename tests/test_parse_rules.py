@@ -17,7 +17,7 @@ from slotscope.sources.schemas import DELIVERED_LINES
 CONTROL = "".join(chr(c) for c in range(0x21))
 INT32 = range(-(2**31), 2**31)
 
-# Field pieces, many of them deliberately malformed.
+# Field pieces, made up for the test; many are deliberately malformed.
 PIECES = st.sampled_from(
     ["12", "+12", "-1", " 12", "12 ", "12.0", "TBA", "", "0", "007", "2147483647", "2147483648",
      "-2147483648", "99999999999", "Online", " Online", "Knox 20", "M-F", "F-M", "ARR", "mw",

@@ -8,8 +8,8 @@ from slotscope.plans.deliveries import current_schedule
 from slotscope.plans.schedule_store import merge_deliveries
 from slotscope.sources.schemas import DELIVERED_LINES
 
-T0 = datetime.datetime(2020, 1, 1)
-T1 = datetime.datetime(2020, 3, 1)
+EARLY = datetime.datetime(2020, 1, 1)
+LATE = datetime.datetime(2020, 3, 1)
 
 
 def _delivery(spark, first_id, source_file, received_at, values):
@@ -23,9 +23,9 @@ def _rows(df):
 
 def test_any_order_and_twice(spark, tmp_path):
     # Made-up deliveries: file a is re-sent with changed content.
-    a_old = _delivery(spark, 1, "a.csv", T0, ["1,x,x,Fall 2020,CSE,Knox 1,MW,Before 8:00AM,Old,5,10"] * 2)
-    b = _delivery(spark, 10, "b.csv", T0, ["1,x,x,Fall 2020,MTH,Baldy 2,TR,Before 8:00AM,Calc,7,9"])
-    a_new = _delivery(spark, 20, "a.csv", T1, ["1,x,x,Fall 2020,CSE,Knox 1,MW,Before 8:00AM,New,6,10"])
+    a_old = _delivery(spark, 1, "a.csv", EARLY, ["1,x,x,Fall 2020,CSE,Knox 1,MW,Before 8:00AM,Old,5,10"] * 2)
+    b = _delivery(spark, 10, "b.csv", EARLY, ["1,x,x,Fall 2020,MTH,Baldy 2,TR,Before 8:00AM,Calc,7,9"])
+    a_new = _delivery(spark, 20, "a.csv", LATE, ["1,x,x,Fall 2020,CSE,Knox 1,MW,Before 8:00AM,New,6,10"])
     everything = a_old.unionByName(b).unionByName(a_new)
     expected = _rows(current_schedule(everything))
 
@@ -44,6 +44,6 @@ def test_any_order_and_twice(spark, tmp_path):
 
 def test_repeats_inside_a_delivery_stay(spark, tmp_path):
     line = "1,x,x,Fall 2020,CSE,Knox 1,MW,Before 8:00AM,Twice,5,10"
-    d = _delivery(spark, 1, "c.csv", T0, [line, line])
+    d = _delivery(spark, 1, "c.csv", EARLY, [line, line])
     store = str(tmp_path / "store")
     assert len(merge_deliveries(spark, store, d, buckets=2).collect()) == 2
