@@ -37,6 +37,36 @@ def top_distinct(
     )
 
 
+def top_distinct_rows(
+    rows: DataFrame,
+    score: str,
+    columns: list[str],
+    k: int = 10,
+    order: str = "line_id",
+) -> DataFrame:
+    """The ``k`` highest distinct scores over raw rows, each with the row of
+    greatest ``order`` holding it.
+
+    Step one is a hash aggregate with numeric buffers only -- ``max(order)``
+    per score -- so no row is sorted; the ``k`` winning ids (at most ``k``
+    numbers) go to the driver, and the winners' columns are fetched with a
+    literal ``IN`` filter that Parquet pushes down to skip row groups.
+    """
+    best = (
+        rows.groupBy(score)
+        .agg(F.max(order).alias("_winner"))
+        .orderBy(F.col(score).desc())
+        .limit(k)
+    )
+    ids = [row["_winner"] for row in best.collect()]
+    texts = rows.where(F.col(order).isin(ids)).select(F.col(order).alias("_winner"), *columns)
+    return (
+        best.join(texts, on="_winner")
+        .select(*[F.col(c) for c in columns], F.col(score))
+        .orderBy(F.col(score).desc())
+    )
+
+
 def top_groups(report: DataFrame, keys: list[str], score: str, k: int = 10) -> DataFrame:
     """Rank aggregated report rows across all groups.
 

@@ -11,7 +11,9 @@ Shapes of the plans:
   key -> final HashAggregate;
 * first-row reports: the same with ``min_by(value, line_id)``;
 * rankings: the aggregate, then one row per distinct score and a
-  ``TakeOrderedAndProject`` of ten rows.
+  ``TakeOrderedAndProject`` of ten rows;
+* the section ranking: ``max(line_id)`` per enrollment value (hash
+  aggregate, no row sorted), the ten best, and their rows fetched by id.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from slotscope.operators import aggregate as agg
 from slotscope.operators import filters as flt
 from slotscope.operators.derive import explode_weekdays, with_building, with_utilization
-from slotscope.operators.ranking import top_distinct, top_groups
+from slotscope.operators.ranking import top_distinct_rows, top_groups
 
 TOP_K = 10
 
@@ -104,11 +106,13 @@ def top_time_slots(classes: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_course_enrollment(classes: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k largest individual sections by enrollment, one per distinct
-    value; among equal values the section with the greatest ``line_id``."""
+    value; among equal values the section with the greatest ``line_id``.
+
+    Runs the small ranking job now and returns the winners' rows lazily."""
     rows = flt.enrolled_nonneg(flt.scheduled(classes)).select(
         "line_id", "semester", "course", F.col("enrolled").cast("bigint").alias("enrollment")
     )
-    return top_distinct(rows, "enrollment", ["semester", "course"], F.col("line_id"), k)
+    return top_distinct_rows(rows, "enrollment", ["semester", "course"], k)
 
 
 def building_sections(classes: DataFrame) -> DataFrame:
