@@ -190,6 +190,11 @@ def room_conflict_groups(spark: SparkSession, folder: str) -> DataFrame:
     return rooms.room_conflict_groups(room_double_bookings(spark, folder))
 
 
+def room_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    lines = read_lines(spark, folder, "section_lines")
+    return rooms.room_occupancy(class_fields(lines, keep=["value"]))
+
+
 # --- data quality and deliveries -------------------------------------------
 
 

@@ -15,7 +15,7 @@ BATCH_QUERIES = [
     "top_building_enrollment", "time_slot_sections", "building_exams", "semester_exams", "department_exams",
     "all_schedule_reports", "stored_class_reports", "stored_exam_reports", "semester_overview",
     "department_overview", "building_overview", "departments_without_exams", "weekday_time_grid",
-    "room_double_bookings", "class_line_rejects", "exam_line_rejects", "schedule_quality_profile",
+    "room_double_bookings", "room_occupancy", "class_line_rejects", "exam_line_rejects", "schedule_quality_profile",
     "redelivered_files", "merge_schedule_deliveries", "load_saved_report", "rank_saved_report",
     "scheduled_sections", "section_weekdays", "section_utilization", "building_utilization_first",
     "top_course_utilization", "department_enrollment_rollup", "distinct_courses_per_department",
