@@ -24,12 +24,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw delivered text files, one row per line, skipping no header.
 
-    The result has the columns of a delivered-lines table.  ``line_id`` comes
+    Files are found in ``path`` and all its subfolders (deliveries are filed
+    by term).  The result has the columns of a delivered-lines table.  ``line_id`` comes
     from ``monotonically_increasing_id`` (unique, increasing in read order, no
-    shuffle); ``source_file`` and ``received_at`` come from the file metadata;
+    shuffle), so "first" means first as Spark reads the splits, not a file
+    order; ``source_file`` and ``received_at`` come from the file metadata;
     ``line_no`` is unknown for raw text and is null.
     """
-    raw = spark.read.text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("source_file"),

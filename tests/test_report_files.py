@@ -83,7 +83,9 @@ def test_text_files_parse_like_the_table(spark, small_dir, tmp_path):
 
     lines = read_table(spark, small_dir, "section_lines")
     folder = str(tmp_path / "raw")
-    lines.select("value").write.text(folder)
+    # Two term folders, as deliveries are filed.
+    lines.where("line_id % 2 = 0").select("value").write.text(os.path.join(folder, "term-a"))
+    lines.where("line_id % 2 = 1").select("value").write.text(os.path.join(folder, "term-b"))
     from_text = parse_class_lines(read_lines(spark, folder, "section_lines"))
     from_table = parse_class_lines(lines)
     cols = [c for c in from_table.columns if c not in ("line_id", "source_file", "received_at")]
