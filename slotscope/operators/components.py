@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotscope.session import shared_folder
+
 
 class ComponentsDidNotConverge(RuntimeError):
     """Raised when the rounds exceed their bound; results are never cut short."""
@@ -57,6 +59,7 @@ def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     The loop on the driver only compares a few numbers per round (edge count
     and order-independent hash summaries); no edges are collected.
     """
+    shared_folder(edges.sparkSession)  # checkpoints below need the folder set
     start = edges.select(F.col("u").cast("bigint"), F.col("v").cast("bigint")).where(
         F.col("u") != F.col("v")
     ).distinct().checkpoint()

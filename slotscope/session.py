@@ -32,16 +32,21 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Stored intermediate tables and streaming checkpoints live below it so that
-    every executor can reach them and they survive a lost executor.
+    every executor can reach them and they survive a lost executor.  Only when
+    the session names none is a folder below the session's warehouse
+    directory (the location Spark already uses for managed tables) set as the
+    checkpoint folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return folder
+    context = spark.sparkContext
+    folder = context.getCheckpointDir()
+    if folder:
+        return folder
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
