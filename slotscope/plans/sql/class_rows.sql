@@ -1,5 +1,5 @@
 -- Typed class rows parsed from delivered lines (shared by the class queries).
-SELECT line_id, source_file, received_at, n_fields,
+SELECT line_id, source_file, received_at AT TIME ZONE 'UTC' AS received_at, n_fields,
        f[4] AS semester, f[5] AS dept, f[6] AS location, f[7] AS days,
        f[8] AS time_slot, f[9] AS course,
        CASE WHEN regexp_full_match(f[greatest(n_fields - 2, 9) + 1], '[+-]?[0-9]+')

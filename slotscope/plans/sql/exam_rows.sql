@@ -1,5 +1,5 @@
 -- Typed exam rows parsed from delivered lines (shared by the exam queries).
-SELECT line_id, source_file, received_at, n_fields,
+SELECT line_id, source_file, received_at AT TIME ZONE 'UTC' AS received_at, n_fields,
        regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS semester,
        regexp_replace(f[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS dept,
        f[6] AS location,

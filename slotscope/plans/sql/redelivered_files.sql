@@ -17,6 +17,6 @@ cmp AS (
     ON l.t = d.t AND l.source_file = d.source_file AND l.received_at = d.received_at
   WHERE d.recency <= 2
   GROUP BY l.source_file, l.line_no, l.value)
-SELECT f.source_file, f.n_deliveries, f.first_at, f.last_at,
+SELECT f.source_file, f.n_deliveries, f.first_at AT TIME ZONE 'UTC' AS first_at, f.last_at AT TIME ZONE 'UTC' AS last_at,
        coalesce((SELECT bool_or(latest <> previous) FROM cmp WHERE cmp.source_file = f.source_file), false) AS changed
 FROM files f
