@@ -7,6 +7,8 @@
     python -m slotscope merge IN STORE
     python -m slotscope rank-saved IN OUT
     python -m slotscope table scheduled_sections IN OUT
+    python -m slotscope stream department_enrollment LANDING OUT CHECKPOINT [--once]
+    python -m slotscope stream ingest LANDING TABLE CHECKPOINT [--once]
 
 ``IN`` is a data folder holding the delivered-lines tables
 (``section_lines.parquet``, ``exam_lines.parquet``), a Parquet table of
@@ -32,6 +34,7 @@ from slotscope.plans.schedule_store import merge_deliveries
 from slotscope.session import build_session, materialize
 from slotscope.sources.report_files import REPORT_FORMATS, write_report, write_table
 from slotscope.sources.tables import read_lines, read_table
+from slotscope.streaming import running
 
 CLASS_TABLE = "section_lines"
 EXAM_TABLE = "exam_lines"
@@ -118,6 +121,13 @@ def main(argv: list[str] | None = None) -> int:
     tbl.add_argument("name")
     tbl.add_argument("source")
     tbl.add_argument("output")
+    stm = sub.add_parser("stream", help="keep a report (or the typed table) current as line files land")
+    stm.add_argument("name", choices=sorted(running.RUNNING_REPORTS) + ["ingest"])
+    stm.add_argument("landing")
+    stm.add_argument("output")
+    stm.add_argument("checkpoint")
+    stm.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stm.add_argument("--interval", default="1 minute", help="trigger interval when running continuously")
     parser.add_argument("--master", default=None, help="Spark master for local runs")
     args = parser.parse_args(argv)
 
@@ -139,6 +149,19 @@ def main(argv: list[str] | None = None) -> int:
         merge_deliveries(spark, args.store, read_lines(spark, args.source, CLASS_TABLE))
     elif args.command == "table":
         run_table(spark, args.name, args.source, args.output)
+    elif args.command == "stream":
+        interval = None if args.once else args.interval
+        if args.name == "ingest":
+            query = running.start_class_ingest(
+                running.line_stream(spark, args.landing), args.output, args.checkpoint,
+                available_now=args.once, interval=interval,
+            )
+        else:
+            query = running.start_running_report(
+                spark, args.name, args.landing, args.output, args.checkpoint,
+                available_now=args.once, interval=interval,
+            )
+        query.awaitTermination()
     elif args.command == "rank-saved":
         ranked = saved_reports.rank_saved_report(read_table(spark, args.source, "saved_reports"))
         saved_reports.write_rankings(ranked, args.output)

@@ -131,3 +131,37 @@ def running_deliveries(class_lines: DataFrame, exam_lines: DataFrame) -> DataFra
 
 
 publish_daily_arrivals = arrivals_by_day
+
+
+# Running reports a deployment can start by name: the schedule whose lines
+# they read, the streaming aggregate, and the step that turns it into the
+# published result.
+RUNNING_REPORTS = {
+    "department_enrollment": ("classes", running_department_enrollment, None),
+    "building_sections": ("classes", running_building_sections, None),
+    "weekday_meetings": ("classes", running_weekday_meetings, None),
+    "top_department_enrollment": ("classes", running_department_enrollment, rank_departments),
+    "semester_exams": ("exams", running_semester_exams, None),
+}
+
+
+def start_running_report(
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start a running report over Parquet files of delivered lines landing in
+    ``landing``; restarting with the same ``checkpoint`` resumes it."""
+    _, plan, finish = RUNNING_REPORTS[name]
+    return start_snapshots(
+        plan(line_stream(spark, landing)),
+        output,
+        checkpoint,
+        finish=finish,
+        available_now=available_now,
+        interval=interval,
+    )

@@ -60,3 +60,15 @@ def test_resume_counts_every_line_once(spark, tiny_dir, tmp_path):
     typed = spark.read.parquet(table)
     assert typed.count() == lines.count()
     assert _rows(typed) == _rows(parse_class_lines(lines))
+
+
+def test_running_report_by_name_matches_batch(spark, tiny_dir, tmp_path):
+    lines = read_table(spark, tiny_dir, "exam_lines")
+    landing = str(tmp_path / "landing")
+    lines.write.parquet(landing)
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    rn.start_running_report(spark, "semester_exams", landing, output, checkpoint, available_now=True).awaitTermination()
+    from slotscope.plans.exam_reports import semester_exams
+    from slotscope.sources.ingest import parse_exam_lines
+
+    assert _rows(spark.read.parquet(output)) == _rows(semester_exams(parse_exam_lines(lines)))
