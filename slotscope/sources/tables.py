@@ -45,11 +45,15 @@ def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read delivered lines from a folder in any of the accepted layouts.
 
     ``path`` may be a data folder holding ``<table>.parquet``, a Parquet table
-    of delivered lines itself, or a folder of raw comma-separated text files.
+    of delivered lines itself (a ``.parquet`` path or a folder of Parquet
+    files), or a folder of raw comma-separated text files.
     """
     stored = try_read_parquet(spark, table_path(path, table), DELIVERED_LINES)
     if stored is not None:
         return stored
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(DELIVERED_LINES).parquet(path)
+    parts = try_read_parquet(spark, os.path.join(path, "*.parquet"), DELIVERED_LINES)
+    if parts is not None:
+        return parts
     return read_text_lines(spark, path)

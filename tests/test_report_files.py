@@ -122,3 +122,14 @@ def test_long_results_become_one_folder_per_report(spark, small_dir, tmp_path):
     assert spark.read.parquet(kept).count() == jobs.scheduled_sections(spark, small_dir).count()
     with pytest.raises(Exception):
         cli.run_table(spark, "scheduled_sections", small_dir, kept)
+
+
+def test_a_folder_of_parquet_parts_is_read_as_lines(spark, tiny_dir, tmp_path):
+    from slotscope.sources.tables import read_lines, read_table
+
+    lines = read_table(spark, tiny_dir, "exam_lines")
+    folder = str(tmp_path / "landing")
+    lines.write.parquet(folder)
+    assert sorted(map(tuple, read_lines(spark, folder, "exam_lines").collect())) == sorted(
+        map(tuple, lines.collect())
+    )
