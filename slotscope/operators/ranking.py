@@ -24,14 +24,15 @@ def top_distinct(
     tiebreak: Column,
     k: int = 10,
 ) -> DataFrame:
-    """The ``k`` highest distinct ``score`` values, one row each.
+    """The ``k`` highest distinct ``score`` values, one row each (a null score
+    is not ranked).
 
     Among rows sharing a score, the row with the greatest ``tiebreak`` is
     output.  Rows come in descending score; ``columns`` are carried from the
     winning row.
     """
     winner = F.max_by(F.struct(*[F.col(c) for c in columns]), tiebreak).alias("_w")
-    best = df.groupBy(score).agg(winner)
+    best = df.where(F.col(score).isNotNull()).groupBy(score).agg(winner)
     return best.orderBy(F.col(score).desc()).limit(k).select(
         *[F.col("_w")[c].alias(c) for c in columns], F.col(score)
     )
@@ -53,7 +54,8 @@ def top_distinct_rows(
     literal ``IN`` filter that Parquet pushes down to skip row groups.
     """
     best = (
-        rows.groupBy(score)
+        rows.where(F.col(score).isNotNull())
+        .groupBy(score)
         .agg(F.max(order).alias("_winner"))
         .orderBy(F.col(score).desc())
         .limit(k)
