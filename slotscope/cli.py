@@ -31,7 +31,7 @@ from slotscope.plans import quality
 from slotscope.plans import report_suite as suite
 from slotscope.plans import saved_reports
 from slotscope.plans.schedule_store import merge_deliveries
-from slotscope.session import build_session, materialize
+from slotscope.session import build_session, materialize, path_exists
 from slotscope.sources.report_files import REPORT_FORMATS, write_report, write_table
 from slotscope.sources.tables import read_lines, read_table
 from slotscope.streaming import running
@@ -56,7 +56,7 @@ def run_all(spark: SparkSession, source: str, output: str) -> None:
     folder; the twenty writes then only read that small table.
     """
     for name in REPORT_FORMATS:
-        if _exists(spark, os.path.join(output, name)):
+        if path_exists(spark, os.path.join(output, name)):
             raise SystemExit(f"output {os.path.join(output, name)} exists; refusing to overwrite")
     long = materialize(
         suite.all_schedule_reports(jobs.class_rows(spark, source), jobs.exam_rows(spark, source)),
@@ -87,12 +87,6 @@ def run_table(spark: SparkSession, name: str, source: str, output: str) -> None:
     write_table(job(spark, source), output, partition_by=partition_by)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="slotscope", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)

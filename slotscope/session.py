@@ -84,3 +84,15 @@ def try_read_parquet(spark: SparkSession, path: str, schema: StructType | None =
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``, on any file system Spark reaches
+    (resolving a text source checks the path without reading it)."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
