@@ -1,5 +1,6 @@
 """Command-line entry point: run reports and jobs given input and output paths.
 
+    python -m slotscope list
     python -m slotscope report department_enrollment IN OUT
     python -m slotscope all IN OUT
     python -m slotscope ingest classes IN OUT
@@ -21,6 +22,7 @@ that store intermediate tables) or with plain ``python`` for a local run.
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
@@ -87,9 +89,22 @@ def run_table(spark: SparkSession, name: str, source: str, output: str) -> None:
     write_table(job(spark, source), output, partition_by=partition_by)
 
 
+def job_catalog() -> dict[str, str]:
+    """Every job of ``slotscope.jobs`` with the first line of its docstring."""
+    catalog = {}
+    for name, job in vars(jobs).items():
+        if name.startswith("_") or not inspect.isfunction(job) or name in ("class_rows", "exam_rows"):
+            continue
+        if list(inspect.signature(job).parameters) == ["spark", "folder"]:
+            doc = (job.__doc__ or "").strip()
+            catalog[name] = doc.splitlines()[0] if doc else ""
+    return dict(sorted(catalog.items()))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="slotscope", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
+    sub.add_parser("list", help="every job and what it computes")
     rep = sub.add_parser("report", help="one report as key<TAB>value lines")
     rep.add_argument("name")
     rep.add_argument("source")
@@ -124,6 +139,10 @@ def main(argv: list[str] | None = None) -> int:
     stm.add_argument("--interval", default="1 minute", help="trigger interval when running continuously")
     parser.add_argument("--master", default=None, help="Spark master for local runs")
     args = parser.parse_args(argv)
+    if args.command == "list":
+        for name, purpose in job_catalog().items():
+            print(f"{name:40s} {purpose}")
+        return 0
 
     spark = build_session("slotscope", master=args.master)
     if args.command == "report":

@@ -35,6 +35,7 @@ def _snapshot(spark: SparkSession, purpose: str, aggregate: DataFrame, finish=No
 
 
 def stream_ingest_class_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed class rows appended as line files arrive (caught up over the folder)."""
     output, checkpoint = _paths(spark, "stream-ingest")
     query = rn.start_class_ingest(_lines(spark, folder, "section_lines"), output, checkpoint, available_now=True)
     query.awaitTermination()
@@ -42,26 +43,31 @@ def stream_ingest_class_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_department_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """Department enrollment kept current as class lines arrive."""
     lines = _lines(spark, folder, "section_lines")
     return _snapshot(spark, "stream-dept-enrollment", rn.running_department_enrollment(lines))
 
 
 def stream_building_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Building section counts kept current as class lines arrive."""
     lines = _lines(spark, folder, "section_lines")
     return _snapshot(spark, "stream-building-sections", rn.running_building_sections(lines))
 
 
 def stream_weekday_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday meeting counts kept current as class lines arrive."""
     lines = _lines(spark, folder, "section_lines")
     return _snapshot(spark, "stream-weekday-meetings", rn.running_weekday_meetings(lines))
 
 
 def stream_semester_exams(spark: SparkSession, folder: str) -> DataFrame:
+    """Semester exam counts kept current as exam lines arrive."""
     lines = _lines(spark, folder, "exam_lines")
     return _snapshot(spark, "stream-semester-exams", rn.running_semester_exams(lines))
 
 
 def stream_top_department_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """The top ten department enrollments kept current as class lines arrive."""
     lines = _lines(spark, folder, "section_lines")
     totals = rn.running_department_enrollment(lines)
     ranking = _snapshot(spark, "stream-top-departments", totals, finish=rn.rank_departments)
@@ -69,6 +75,7 @@ def stream_top_department_enrollment(spark: SparkSession, folder: str) -> DataFr
 
 
 def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, files and deliveries received per UTC day, for both schedules."""
     deliveries = rn.running_deliveries(
         _lines(spark, folder, "section_lines"), _lines(spark, folder, "exam_lines")
     )

@@ -21,3 +21,11 @@ def test_report_command(small_dir, tmp_path):
     assert lines and all("\t" in line for line in lines)
     again = subprocess.run(cmd, env=env, timeout=600, capture_output=True)
     assert again.returncode != 0
+
+
+def test_every_job_is_listed_with_its_purpose():
+    from slotscope.cli import job_catalog
+
+    catalog = job_catalog()
+    assert "department_enrollment" in catalog and "stream_department_enrollment" in catalog
+    assert all(catalog.values())
