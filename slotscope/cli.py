@@ -10,6 +10,7 @@
     python -m slotscope table scheduled_sections IN OUT
     python -m slotscope stream department_enrollment LANDING OUT CHECKPOINT [--once]
     python -m slotscope stream ingest LANDING TABLE CHECKPOINT [--once]
+    python -m slotscope stream daily_arrivals LANDING OUT CHECKPOINT --exam-landing EXAMS
 
 ``IN`` is a data folder holding the delivered-lines tables
 (``section_lines.parquet``, ``exam_lines.parquet``), a Parquet table of
@@ -131,12 +132,13 @@ def main(argv: list[str] | None = None) -> int:
     tbl.add_argument("source")
     tbl.add_argument("output")
     stm = sub.add_parser("stream", help="keep a report (or the typed table) current as line files land")
-    stm.add_argument("name", choices=sorted(running.RUNNING_REPORTS) + ["ingest"])
+    stm.add_argument("name", choices=sorted(running.RUNNING_REPORTS) + ["daily_arrivals", "ingest"])
     stm.add_argument("landing")
     stm.add_argument("output")
     stm.add_argument("checkpoint")
     stm.add_argument("--once", action="store_true", help="process what has landed, then stop")
     stm.add_argument("--interval", default="1 minute", help="trigger interval when running continuously")
+    stm.add_argument("--exam-landing", default=None, help="exam line files, for daily_arrivals")
     parser.add_argument("--master", default=None, help="Spark master for local runs")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -164,7 +166,14 @@ def main(argv: list[str] | None = None) -> int:
         run_table(spark, args.name, args.source, args.output)
     elif args.command == "stream":
         interval = None if args.once else args.interval
-        if args.name == "ingest":
+        if args.name == "daily_arrivals":
+            if not args.exam_landing:
+                raise SystemExit("daily_arrivals needs --exam-landing")
+            query = running.start_daily_arrivals(
+                spark, args.landing, args.exam_landing, args.output, args.checkpoint,
+                available_now=args.once, interval=interval,
+            )
+        elif args.name == "ingest":
             query = running.start_class_ingest(
                 running.line_stream(spark, args.landing), args.output, args.checkpoint,
                 available_now=args.once, interval=interval,

@@ -165,3 +165,26 @@ def start_running_report(
         available_now=available_now,
         interval=interval,
     )
+
+
+def start_daily_arrivals(
+    spark: SparkSession,
+    class_landing: str,
+    exam_landing: str,
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Lines, files and deliveries received per UTC day, over class and exam
+    line files landing in two folders.  State is one row per delivery; a
+    day's row is updated whenever a late line arrives, never closed."""
+    deliveries = running_deliveries(line_stream(spark, class_landing), line_stream(spark, exam_landing))
+    return start_snapshots(
+        deliveries,
+        output,
+        checkpoint,
+        finish=publish_daily_arrivals,
+        available_now=available_now,
+        interval=interval,
+    )

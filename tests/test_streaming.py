@@ -72,3 +72,29 @@ def test_running_report_by_name_matches_batch(spark, tiny_dir, tmp_path):
     from slotscope.sources.ingest import parse_exam_lines
 
     assert _rows(spark.read.parquet(output)) == _rows(semester_exams(parse_exam_lines(lines)))
+
+
+def test_daily_arrivals_resume_over_both_schedules(spark, tiny_dir, tmp_path):
+    from slotscope.plans.deliveries import daily_arrivals
+
+    classes = read_table(spark, tiny_dir, "section_lines")
+    exams = read_table(spark, tiny_dir, "exam_lines")
+    class_landing, exam_landing = tmp_path / "classes", tmp_path / "exams"
+    class_landing.mkdir()
+    exam_landing.mkdir()
+    class_parts = _land(classes, str(tmp_path / "staged-classes"), 2)
+    exam_parts = _land(exams, str(tmp_path / "staged-exams"), 2)
+
+    def arrive(path, landing):
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), landing / f"{os.path.basename(path)}-{f}")
+
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    for step in range(2):
+        arrive(class_parts[step], class_landing)
+        arrive(exam_parts[step], exam_landing)
+        rn.start_daily_arrivals(
+            spark, str(class_landing), str(exam_landing), output, checkpoint, available_now=True
+        ).awaitTermination()
+    assert _rows(spark.read.parquet(output)) == _rows(daily_arrivals(classes, exams))
