@@ -17,6 +17,7 @@ from slotscope.functions.text import building_of, joined_key, strip_control
 from slotscope.operators import filters as flt
 from slotscope.operators.derive import explode_weekdays, with_building, with_utilization
 from slotscope.operators.ranking import rank_within, top_distinct
+from slotscope.session import materialize
 
 SECTION_COLUMNS = [
     "row_id",
@@ -223,20 +224,21 @@ def utilization_quantiles_by_building(sections: DataFrame, accuracy: int = 10000
 def frequent_course_titles(sections: DataFrame, support: float = 0.001) -> DataFrame:
     """Course titles holding at least ``support`` of all scheduled sections.
 
-    Counts are exact: a distributed ``groupBy(course)`` (partial aggregation
-    absorbs hot titles) compared against the total, which Spark computes once
-    as a scalar subquery.  Exact counts satisfy any approximate bound.
+    Counts are exact: one distributed ``groupBy(course)`` (partial
+    aggregation absorbs hot titles), with the null title kept as a group so
+    the counts also sum to the total.  That per-title table is stored once in
+    the shared folder; the total and the kept titles are both read off it, so
+    the sections are scanned once.  Exact counts satisfy any approximate bound.
     """
-    rows = flt.scheduled(sections)
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.where(F.col("course").isNotNull()).groupBy("course").agg(
-        F.count(F.lit(1)).alias("n_sections_est")
+    counts = materialize(
+        flt.scheduled(sections).groupBy("course").agg(F.count(F.lit(1)).alias("n_sections_est")),
+        "title-counts",
     )
-    return counts.where(F.col("n_sections_est") >= F.lit(support) * total).select(
-        "course",
-        "n_sections_est",
-        (F.col("n_sections_est") / total).alias("share"),
+    total = counts.select(F.sum("n_sections_est")).scalar()
+    kept = counts.where(
+        F.col("course").isNotNull() & (F.col("n_sections_est") >= F.lit(support) * total)
     )
+    return kept.select("course", "n_sections_est", (F.col("n_sections_est") / total).alias("share"))
 
 
 def exam_seat_demand(sittings: DataFrame) -> DataFrame:
