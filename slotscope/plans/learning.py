@@ -37,12 +37,12 @@ SEASONS = ["Winter", "Spring", "Summer", "Fall"]
 CATEGORICAL = ["dept", "building", "slot", "day_code"]
 
 
-class _Labels(SQLTransformer):
-    """Pipeline stage adding a labelled copy of each categorical column."""
-
-    def __init__(self, inputs: list[str], outputs: list[str]) -> None:
-        exprs = ", ".join(f"concat('=', `{i}`) AS `{o}`" for i, o in zip(inputs, outputs))
-        super().__init__(statement=f"SELECT *, {exprs} FROM __THIS__")
+def _labels(inputs: list[str], outputs: list[str]) -> SQLTransformer:
+    """Pipeline stage adding a labelled copy of each categorical column: MLlib
+    names one-hot slots after the values and rejects an empty name, so every
+    value gets a ``=`` prefix (null stays null)."""
+    exprs = ", ".join(f"concat('=', `{i}`) AS `{o}`" for i, o in zip(inputs, outputs))
+    return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
 
 
 def _term_columns(semester: Column) -> list[Column]:
@@ -80,7 +80,7 @@ def _encoder(categorical: list[str], numeric: list[str]) -> list:
     indexed = [f"{c}_ix" for c in categorical]
     onehot = [f"{c}_oh" for c in categorical]
     return [
-        _Labels(categorical, labelled),
+        _labels(categorical, labelled),
         StringIndexer(inputCols=labelled, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
         VectorAssembler(inputCols=onehot + numeric, outputCol="features"),
