@@ -152,7 +152,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "all":
         run_all(spark, args.source, args.output)
     elif args.command == "ingest":
-        rows = jobs.class_rows(spark, args.source) if args.schedule == "classes" else jobs.exam_rows(spark, args.source)
+        reader = jobs.class_rows if args.schedule == "classes" else jobs.exam_rows
+        rows = reader(spark, args.source)
         write_table(rows, args.output)
     elif args.command == "rejects":
         if args.schedule == "classes":

@@ -194,4 +194,5 @@ def _assemble(profile: DataFrame, cells: list[str]) -> DataFrame:
         "n_meetings",
         *[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cells)],
     )
-    return VectorAssembler(inputCols=[f"c{i}" for i in range(len(cells))], outputCol="counts").transform(renamed)
+    assembler = VectorAssembler(inputCols=[f"c{i}" for i in range(len(cells))], outputCol="counts")
+    return assembler.transform(renamed)

@@ -170,7 +170,9 @@ def _from_measures(m: DataFrame, report: str, grain: str, keep: Column, value: C
     return _long(report, rows.withColumn("_v", value), dimension, "_v")
 
 
-def _top_from_measures(m: DataFrame, report: str, grain: str, keep: Column, value: Column, k: int) -> DataFrame:
+def _top_from_measures(
+    m: DataFrame, report: str, grain: str, keep: Column, value: Column, k: int
+) -> DataFrame:
     rows = m.where((F.col("grain") == grain) & keep).select(
         "semester", "dimension", value.alias("_v")
     )

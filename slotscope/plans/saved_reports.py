@@ -59,7 +59,11 @@ def rank_saved_report(saved: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("report").orderBy(F.col("score").desc())
     ranked = per_score.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(
-        "report", "rank", F.col("_w.semester").alias("semester"), F.col("_w.dimension").alias("dimension"), "score"
+        "report",
+        "rank",
+        F.col("_w.semester").alias("semester"),
+        F.col("_w.dimension").alias("dimension"),
+        "score",
     ).orderBy("report", "rank")
 
 

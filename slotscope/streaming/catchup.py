@@ -37,7 +37,8 @@ def _snapshot(spark: SparkSession, purpose: str, aggregate: DataFrame, finish=No
 def stream_ingest_class_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Typed class rows appended as line files arrive (caught up over the folder)."""
     output, checkpoint = _paths(spark, "stream-ingest")
-    query = rn.start_class_ingest(_lines(spark, folder, "section_lines"), output, checkpoint, available_now=True)
+    lines = _lines(spark, folder, "section_lines")
+    query = rn.start_class_ingest(lines, output, checkpoint, available_now=True)
     query.awaitTermination()
     return spark.read.parquet(output)
 
