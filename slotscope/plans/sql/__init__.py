@@ -28,28 +28,6 @@ def _uses(sql: str, name: str) -> bool:
     return re.search(rf"\b{name}\b", sql) is not None
 
 
-def statement(name: str) -> str:
-    """A complete DuckDB statement for query ``name``."""
-    if name in STREAM_OF:
-        return statement(STREAM_OF[name])
-    body = GENERATED[name]() if name in GENERATED else _strip_comments(_text(name))
-    needed: set[str] = set()
-    frontier = [body]
-    while frontier:
-        text = frontier.pop()
-        for block in BLOCKS:
-            if block not in needed and _uses(text, block):
-                needed.add(block)
-                frontier.append(_text(block))
-    ordered = [b for b in BLOCKS if b in needed]
-    if not ordered:
-        return body
-    ctes = ",\n".join(f"{b} AS (\n{_strip_comments(_text(b))}\n)" for b in ordered)
-    if body.upper().startswith("WITH "):
-        return f"WITH {ctes},\n{body[5:]}"
-    return f"WITH {ctes}\n{body}"
-
-
 # Second and last column of each report, as placed in the long result.
 LONG_LAYOUT = {
     "course_utilization": ("course", "utilization"),
@@ -116,6 +94,28 @@ GENERATED = {
 }
 
 
+def statement(name: str) -> str:
+    """A complete DuckDB statement for query ``name``."""
+    if name in STREAM_OF:
+        return statement(STREAM_OF[name])
+    body = GENERATED[name]() if name in GENERATED else _strip_comments(_text(name))
+    needed: set[str] = set()
+    frontier = [body]
+    while frontier:
+        text = frontier.pop()
+        for block in BLOCKS:
+            if block not in needed and _uses(text, block):
+                needed.add(block)
+                frontier.append(_text(block))
+    ordered = [b for b in BLOCKS if b in needed]
+    if not ordered:
+        return body
+    ctes = ",\n".join(f"{b} AS (\n{_strip_comments(_text(b))}\n)" for b in ordered)
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
 def available() -> list[str]:
     """Names of all queries with reference SQL."""
     names = list(GENERATED) + list(STREAM_OF)
