@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotscope.session import scratch_path
+from slotscope.session import scratch_path, try_read_parquet
 from slotscope.streaming import running as rn
 
 
@@ -25,6 +25,12 @@ def _paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The table's lines as a stream: a table stored as a folder of Parquet
+    files is streamed from that folder; a single ``<table>.parquet`` file is
+    picked out of the data folder by name (a stream source needs a folder)."""
+    stored = os.path.join(folder, f"{table}.parquet")
+    if try_read_parquet(spark, os.path.join(stored, "*.parquet")) is not None:
+        return rn.line_stream(spark, stored)
     return rn.line_stream(spark, folder, file_glob=f"{table}.parquet")
 
 

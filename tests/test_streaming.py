@@ -98,3 +98,12 @@ def test_daily_arrivals_resume_over_both_schedules(spark, tiny_dir, tmp_path):
             spark, str(class_landing), str(exam_landing), output, checkpoint, available_now=True
         ).awaitTermination()
     assert _rows(spark.read.parquet(output)) == _rows(daily_arrivals(classes, exams))
+
+
+def test_catch_up_reads_a_table_stored_as_a_folder(spark, tiny_dir, tmp_path):
+    from slotscope.streaming.catchup import stream_semester_exams
+
+    folder = tmp_path / "data"
+    read_table(spark, tiny_dir, "exam_lines").repartition(3).write.parquet(str(folder / "exam_lines.parquet"))
+    from_folder = stream_semester_exams(spark, str(folder))
+    assert _rows(from_folder) == _rows(stream_semester_exams(spark, tiny_dir))
