@@ -54,7 +54,9 @@ def merge_deliveries(
     incoming = class_fields(lines, keep=["line_no"]).select(*MERGED_COLUMNS).withColumn(
         BUCKET, _bucket(buckets)
     )
-    touched = incoming.select(BUCKET).distinct()
+    # The bucket depends only on the file name, so the touched buckets come
+    # from the raw lines without parsing them a second time.
+    touched = lines.select(_bucket(buckets).alias(BUCKET)).distinct()
     stored = try_read_parquet(spark, store)
     if stored is not None:
         stored = stored.select(*MERGED_COLUMNS, BUCKET)
