@@ -10,6 +10,7 @@
     python -m slotscope table scheduled_sections IN OUT
     python -m slotscope stream department_enrollment LANDING OUT CHECKPOINT [--once]
     python -m slotscope stream ingest LANDING TABLE CHECKPOINT [--once]
+    python -m slotscope stream ingest-exams LANDING TABLE CHECKPOINT [--once]
     python -m slotscope stream daily_arrivals LANDING OUT CHECKPOINT --exam-landing EXAMS
 
 ``IN`` is a data folder holding the delivered-lines tables
@@ -132,7 +133,9 @@ def main(argv: list[str] | None = None) -> int:
     tbl.add_argument("source")
     tbl.add_argument("output")
     stm = sub.add_parser("stream", help="keep a report (or the typed table) current as line files land")
-    stm.add_argument("name", choices=sorted(running.RUNNING_REPORTS) + ["daily_arrivals", "ingest"])
+    stm.add_argument(
+        "name", choices=sorted(running.RUNNING_REPORTS) + ["daily_arrivals", "ingest", "ingest-exams"]
+    )
     stm.add_argument("landing")
     stm.add_argument("output")
     stm.add_argument("checkpoint")
@@ -174,8 +177,9 @@ def main(argv: list[str] | None = None) -> int:
                 spark, args.landing, args.exam_landing, args.output, args.checkpoint,
                 available_now=args.once, interval=interval,
             )
-        elif args.name == "ingest":
-            query = running.start_class_ingest(
+        elif args.name in ("ingest", "ingest-exams"):
+            start = running.start_class_ingest if args.name == "ingest" else running.start_exam_ingest
+            query = start(
                 running.line_stream(spark, args.landing), args.output, args.checkpoint,
                 available_now=args.once, interval=interval,
             )

@@ -58,6 +58,18 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def _start_ingest(
+    typed: DataFrame, table: str, checkpoint: str, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    writer = (
+        typed.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_class_ingest(
     lines: DataFrame,
     table: str,
@@ -66,14 +78,18 @@ def start_class_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append typed class rows to the Parquet table at ``table``."""
-    writer = (
-        parse_class_lines(lines)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, interval).start()
+    return _start_ingest(parse_class_lines(lines), table, checkpoint, available_now, interval)
+
+
+def start_exam_ingest(
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append typed exam rows to the Parquet table at ``table``."""
+    return _start_ingest(parse_exam_lines(lines), table, checkpoint, available_now, interval)
 
 
 def start_snapshots(

@@ -29,3 +29,24 @@ def test_every_job_is_listed_with_its_purpose():
     catalog = job_catalog()
     assert "department_enrollment" in catalog and "stream_department_enrollment" in catalog
     assert all(catalog.values())
+
+
+def test_stream_command_catches_up_and_resumes(spark, tiny_dir, tmp_path):
+    from slotscope.sources.ingest import parse_exam_lines
+    from slotscope.sources.tables import read_table
+
+    lines = read_table(spark, tiny_dir, "exam_lines")
+    landing = str(tmp_path / "landing")
+    lines.write.parquet(landing)
+    table, checkpoint = str(tmp_path / "typed"), str(tmp_path / "ck")
+    env = dict(os.environ)
+    env["PYTHONPATH"] = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    cmd = [sys.executable, "-m", "slotscope", "--master", "local[2]", "stream", "ingest-exams",
+           landing, table, checkpoint, "--once"]
+    for _ in range(2):  # the second run resumes and finds nothing new
+        subprocess.run(cmd, check=True, env=env, timeout=600, capture_output=True)
+    typed = spark.read.parquet(table)
+    assert typed.count() == lines.count()
+    assert sorted(map(tuple, typed.collect()), key=str) == sorted(
+        map(tuple, parse_exam_lines(lines).collect()), key=str
+    )
