@@ -1,4 +1,7 @@
-"""Edge cases of the column functions."""
+"""Edge cases of the column functions.
+
+All values below are made up for the tests.
+"""
 
 from __future__ import annotations
 
