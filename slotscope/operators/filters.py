@@ -20,10 +20,11 @@ def is_scheduled() -> Column:
     location = F.lower(F.col("location"))
     days = F.lower(F.col("days"))
     slot = F.lower(F.col("time_slot"))
+    # Null tests on the raw columns, so a Parquet scan can apply them.
     return (
-        location.isNotNull()
-        & days.isNotNull()
-        & slot.isNotNull()
+        F.col("location").isNotNull()
+        & F.col("days").isNotNull()
+        & F.col("time_slot").isNotNull()
         & ~location.isin("", "unknown")
         & ~days.isin("", "unkwn")
         & ~slot.isin("", "unknown")
