@@ -133,3 +133,14 @@ def test_a_folder_of_parquet_parts_is_read_as_lines(spark, tiny_dir, tmp_path):
     assert sorted(map(tuple, read_lines(spark, folder, "exam_lines").collect())) == sorted(
         map(tuple, lines.collect())
     )
+
+
+def test_single_file_keeps_key_order(spark, small_dir, tmp_path):
+    out = str(tmp_path / "one")
+    write_report(
+        jobs.building_sections(spark, small_dir), out, REPORT_FORMATS["building_sections"], single_file=True
+    )
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) == 1
+    keys = [line.split("\t")[0].encode("utf-8") for line in _lines(out)]
+    assert keys == sorted(keys) and len(keys) == jobs.building_sections(spark, small_dir).count()
