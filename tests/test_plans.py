@@ -65,3 +65,12 @@ def test_same_answer_for_any_partition_count(spark, small_dir, name):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_all_reports_read_lines_only_to_fetch_ranked_sections(spark, tiny_dir):
+    """After the single measures pass, the long result reads the stored
+    measures and fetches the ranked sections by a pushed-down id filter."""
+    plan = _plan(jobs.all_schedule_reports(spark, tiny_dir))
+    line_scans = [line for line in plan.splitlines() if "FileScan" in line and "section_lines" in line]
+    assert len(line_scans) == 1
+    assert "In(line_id" in line_scans[0]
