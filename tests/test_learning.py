@@ -57,3 +57,14 @@ def test_clusters_separate_morning_and_evening_buildings(spark):
     assert clusters["Ash"] == clusters["Elm"]
     assert clusters["Oak"] == clusters["Yew"]
     assert clusters["Ash"] != clusters["Oak"]
+
+
+def test_learning_jobs_on_odd_rows(spark, odd_dir):
+    forecast = jobs.enrollment_forecast(spark, odd_dir)
+    assert forecast.select("semester").distinct().count() <= 1
+    assert forecast.where(F.col("predicted_enrolled") < 0).count() == 0
+    scored = jobs.full_section_classifier(spark, odd_dir)
+    assert scored.where((F.col("probability_full") < 0) | (F.col("probability_full") > 1)).count() == 0
+    clusters = jobs.building_usage_clusters(spark, odd_dir)
+    assert clusters.count() == clusters.select("building").distinct().count()
+    assert clusters.where((F.col("cluster") < 0) | (F.col("cluster") > 3)).count() == 0
