@@ -50,3 +50,13 @@ def test_stream_command_catches_up_and_resumes(spark, tiny_dir, tmp_path):
     assert sorted(map(tuple, typed.collect()), key=str) == sorted(
         map(tuple, parse_exam_lines(lines).collect()), key=str
     )
+
+
+def test_ingest_and_rejects_commands_write_tables(spark, small_dir, tmp_path):
+    from slotscope import cli, jobs
+
+    typed, rejects = str(tmp_path / "typed"), str(tmp_path / "rejects")
+    assert cli.main(["ingest", "classes", small_dir, typed]) == 0
+    assert cli.main(["rejects", "exams", small_dir, rejects]) == 0
+    assert spark.read.parquet(typed).count() == jobs.ingest_class_schedule(spark, small_dir).count()
+    assert spark.read.parquet(rejects).count() == jobs.exam_line_rejects(spark, small_dir).count()
