@@ -60,3 +60,14 @@ def test_ingest_and_rejects_commands_write_tables(spark, small_dir, tmp_path):
     assert cli.main(["rejects", "exams", small_dir, rejects]) == 0
     assert spark.read.parquet(typed).count() == jobs.ingest_class_schedule(spark, small_dir).count()
     assert spark.read.parquet(rejects).count() == jobs.exam_line_rejects(spark, small_dir).count()
+
+
+def test_merge_command_is_idempotent(spark, tiny_dir, tmp_path):
+    from slotscope import cli, jobs
+    from slotscope.plans.schedule_store import read_store
+
+    store = str(tmp_path / "store")
+    expected = sorted(map(tuple, jobs.merge_schedule_deliveries(spark, tiny_dir).collect()), key=str)
+    for _ in range(2):
+        assert cli.main(["merge", tiny_dir, store]) == 0
+        assert sorted(map(tuple, read_store(spark, store).collect()), key=str) == expected
