@@ -71,3 +71,12 @@ def test_merge_command_is_idempotent(spark, tiny_dir, tmp_path):
     for _ in range(2):
         assert cli.main(["merge", tiny_dir, store]) == 0
         assert sorted(map(tuple, read_store(spark, store).collect()), key=str) == expected
+
+
+def test_rank_saved_command_writes_one_file_per_report(spark, small_dir, tmp_path):
+    from slotscope import cli
+
+    out = str(tmp_path / "ranked")
+    assert cli.main(["rank-saved", small_dir, out]) == 0
+    folders = glob.glob(os.path.join(out, "report=*"))
+    assert folders and all(len(glob.glob(os.path.join(f, "part-*"))) == 1 for f in folders)
