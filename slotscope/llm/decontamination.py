@@ -157,7 +157,7 @@ def benchmark_matches(
     weighted = by_shingle.join(weights, "shingle").groupBy("item_id").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("shingles"), F.sum("weight").alias("total")
     )
-    held = F.array_intersect(F.transform("shingles", lambda s: s["shingle"]), _shingles(F.col("words")))
+    held = F.array_intersect(F.transform("shingles", lambda s: s["shingle"]), _bound(_words("text"), _shingles))
     common = _bound(
         held,
         lambda h: F.aggregate(
@@ -167,7 +167,6 @@ def benchmark_matches(
     return (
         candidates.join(near(weighted), "item_id")
         .join(texts, "doc_id")
-        .withColumn("words", _words("text"))
         .select("doc_id", "item_id", (common / F.col("total")).alias("similarity"))
         .where(F.col("similarity") >= similarity - 1e-9)
         .groupBy("doc_id", "item_id")
