@@ -7,8 +7,9 @@ small stride, so that one document window lies wholly inside the stretch.
 
 A window's fingerprint has 60 bits, each the majority of its words' hash bits.
 Fingerprints within a Hamming distance of 3 agree in at least one of four
-blocks of 15 bits, so joining on the blocks finds all of them.  For each pair
-of document and item found, the similarity is then computed exactly: the share
+blocks of 15 bits, so joining on the blocks finds all of them.  A document must
+share as many windows with an item as such a passage has at least.  For each
+pair of document and item found, the similarity is then computed exactly: the share
 of the item's shingles that the document holds, where a shingle that occurs in
 several items weighs less.
 
@@ -51,6 +52,21 @@ def window_for(n_words: int) -> tuple[int, int]:
     return (n_words - 2, 1) if n_words >= 9 else (n_words, 1)
 
 
+def least_windows(n_words: Column, length: int) -> Column:
+    """How many windows of a document an item must share with it.
+
+    Of m shingles at most m / 5 may be missing.  Every changed word inside the
+    item costs five, so there are at most m / 25 changes and one unbroken
+    stretch more than that.  A stretch of r words holds (r - 10) / 3 windows or
+    more; together they hold the number below.
+    """
+    if length != 9:
+        return F.lit(1)
+    shingles = n_words - SHINGLE_WORDS + 1
+    stretches = F.floor(shingles / 25) + 1
+    return F.greatest(F.lit(1), F.floor((shingles * 0.8 - 6 * stretches) / 3).cast("int"))
+
+
 def _fingerprints(words: Column, length: int, stride: int) -> Column:
     """SimHash of every ``length``-word window that begins at a multiple of ``stride``."""
     parts = length // stride
@@ -135,18 +151,24 @@ def benchmark_matches(
         offsets = F.explode(F.sequence(F.lit(1), F.size("words") - length + 1))
         item_windows = (
             sized.select("item_id", "words", offsets.alias("first"))
-            .select("item_id", F.explode(_fingerprints(F.slice("words", F.col("first"), length), length, stride)).alias("item_print"))
+            .select(
+                "item_id",
+                least_windows(F.size("words"), length).alias("least"),
+                F.explode(_fingerprints(F.slice("words", F.col("first"), length), length, stride)).alias("item_print"),
+            )
             .distinct()
             .withColumn("key", _block_keys("item_print", length))
         )
         doc_windows = texts.select(
-            "doc_id", F.explode(_fingerprints(_words("text"), length, stride)).alias("print")
+            "doc_id", F.posexplode(_fingerprints(_words("text"), length, stride)).alias("at", "print")
         ).withColumn("key", _block_keys("print", length))
         found.append(
             doc_windows.join(near(item_windows), "key")
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+            .groupBy("doc_id", "item_id")
+            .agg(F.count_distinct("at").alias("windows"), F.first("least").alias("least"))
+            .where("windows >= least")
             .select("doc_id", "item_id")
-            .distinct()
         )
     if not found:
         return texts.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(0.0).alias("similarity"))
