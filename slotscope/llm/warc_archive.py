@@ -26,6 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotscope.session import materialize
+
 MINIMUM_SHARED_BYTES = 1000  # equal payloads below this are stored each
 FILE_BYTES = 8 << 20  # compressed
 SHARD_BYTES = 32 << 20  # payloads written by one task
@@ -149,12 +151,14 @@ def write_archive(
     rows = pages.where("page_id is not null").select(
         F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
     )
-    shared = (
+    # Stored first, so that Spark knows its size when it plans the join.
+    shared = materialize(
         rows.where(F.octet_length("payload") >= MINIMUM_SHARED_BYTES)
         .groupBy("digest")
         .agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("digest", "holder")
+        .select("digest", "holder"),
+        "shared-payloads",
     )
     # Shards are runs of equally wide id ranges that add up to about one size.
     edges = pages.agg(F.min("page_id").cast("long").alias("low"), F.max("page_id").cast("long").alias("high")).first()
