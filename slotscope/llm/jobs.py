@@ -69,7 +69,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the labels is held out."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = toxicity_scores(docs, labels.join(docs.select("doc_id", "text"), "doc_id"))
+    scored = toxicity_scores(docs, labels)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 

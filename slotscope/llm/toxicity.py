@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotscope.session import materialize
+
 MAX_TERMS = 1000  # bound of what is sent to the tasks
 TRAINING_ROWS = 20_000  # labelled documents to learn from, at most
 QUOTED_WEIGHT = 0.4
@@ -143,7 +145,7 @@ def learned_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str
         .select("toxic", words.alias("word"))
         .select("toxic", "word", F.slice("word", 2, 1 << 30).alias("next"))
         .select("toxic", F.explode(F.arrays_zip("word", "next")).alias("pair"))
-        .groupBy("pair.word", "pair.next")
+        .groupBy("pair.word", F.xxhash64("pair.next"))
         .agg(F.min("toxic").alias("toxic"))
     )
     share, n = F.avg("toxic"), F.count(F.lit(1))
@@ -159,21 +161,22 @@ def learned_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str
 
 
 def toxicity_scores(
-    docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.3
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.3
 ) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``docs``.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1) and is the only source of
-    labels; at most ``TRAINING_ROWS`` of its rows are used, picked by a hash of
-    the text.  Null and empty texts score 0, as does everything when there are
+    ``labels`` has the id column and ``toxic`` (0 or 1); at most
+    ``TRAINING_ROWS`` of its rows are used, picked by a hash of the id.  Null and empty texts score 0, as does everything when there are
     no toxic labels.  Repeated rows are scored each.
     """
-    sample = (
-        labelled.where("text is not null and toxic is not null")
-        .select("text", F.col("toxic").cast("double").alias("toxic"))
-        .orderBy(F.xxhash64("text"))
+    chosen = (
+        labels.select(id_column, F.col("toxic").cast("double").alias("toxic"))
+        .where(F.col(id_column).isNotNull() & F.col("toxic").isNotNull())
+        .orderBy(F.xxhash64(id_column), "toxic")
         .limit(TRAINING_ROWS)
     )
+    texts = docs.select(id_column, F.col(text_column).alias("text")).where("text is not null")
+    sample = materialize(texts.join(F.broadcast(chosen), id_column).select("text", "toxic"), "toxicity-sample")
     terms = learned_lexicon(sample)
     seen = sample.mapInArrow(_evidence_task(terms), "term string, edits int, toxic double")
     evidence = seen.groupBy("term", "edits").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
