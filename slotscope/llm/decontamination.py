@@ -24,6 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotscope.session import materialize
+
 RADIUS = 3
 BLOCK_BITS = 15
 SHINGLE_WORDS = 5
@@ -172,7 +174,8 @@ def benchmark_matches(
         )
     if not found:
         return texts.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(0.0).alias("similarity"))
-    candidates = reduce(DataFrame.unionByName, found).distinct()
+    # Stored, so that Spark knows its size when it plans the join with the texts.
+    candidates = materialize(reduce(DataFrame.unionByName, found).distinct(), "benchmark-candidates")
 
     by_shingle = items.select("item_id", F.explode(_shingles(F.col("words"))).alias("shingle")).distinct()
     weights = by_shingle.groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight"))
@@ -187,8 +190,8 @@ def benchmark_matches(
         ),
     )
     return (
-        candidates.join(near(weighted), "item_id")
-        .join(texts, "doc_id")
+        texts.join(candidates, "doc_id")
+        .join(near(weighted), "item_id")
         .select("doc_id", "item_id", (common / F.col("total")).alias("similarity"))
         .where(F.col("similarity") >= similarity - 1e-9)
         .groupBy("doc_id", "item_id")
@@ -198,4 +201,5 @@ def benchmark_matches(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = materialize(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

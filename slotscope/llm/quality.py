@@ -126,7 +126,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     others = by_hash(
         docs.select(id_column).where(f"{id_column} is not null").distinct().join(known, id_column, "left_anti"), UNLABELLED_ROWS
     ).withColumn("label", F.lit(None).cast("double"))
-    chosen = docs.join(sample.unionByName(others), id_column)
+    chosen = docs.join(F.broadcast(sample.unionByName(others).select(id_column).distinct()), id_column)
     features = document_features(chosen, id_column, text_column)
     training = materialize(
         features.join(sample.select(F.col(id_column).alias("id"), "label"), "id", "left"), "quality-sample"
