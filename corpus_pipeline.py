@@ -24,13 +24,13 @@ LOWEST_QUALITY = 0.3
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that are unlikely to be of good quality."""
     scores = quality_scores(docs, table(spark, folder, "labels"))
-    poor = scores.where(F.col("score") < LOWEST_QUALITY).select("doc_id").distinct()
+    poor = materialize(scores.where(F.col("score") < LOWEST_QUALITY).select("doc_id").distinct(), "poor-documents")
     return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    copies = materialize(near_duplicate_groups(docs).where("not kept").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
