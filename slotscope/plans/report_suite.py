@@ -187,7 +187,8 @@ def _top_sections(m: DataFrame, classes: DataFrame, k: int) -> DataFrame:
     ``IN`` filter, which Parquet pushes down to skip row groups."""
     best = (
         m.where(F.col("grain") == "enrollment")
-        .select(F.col("dimension").cast("bigint").alias("enrollment"), "last_line")
+        .groupBy(F.col("dimension").cast("bigint").alias("enrollment"))
+        .agg(F.max("last_line").alias("last_line"))
         .orderBy(F.col("enrollment").desc())
         .limit(k)
     )

@@ -68,16 +68,18 @@ def rank_saved_report(saved: DataFrame, k: int = 10) -> DataFrame:
 
 
 def write_rankings(ranked: DataFrame, output: str) -> None:
-    """Write each report's ranking as one file of ``key<TAB>score`` lines,
-    highest score first, under ``output/report=<name>/``.
+    """Write each report's ranking as one file of lines in that report's own
+    format, highest score first, under ``output/report=<name>/``.
 
     Rankings are at most k rows per report, so one task per report is a
     bounded amount of work.
     """
     key = F.concat_ws("_", F.col("semester"), F.col("dimension"))
-    lines = ranked.select(
-        "report", "rank", F.concat(key, F.lit("\t"), F.col("score").cast("string")).alias("line")
-    )
+    separator = F.when(F.col("report") == "section_enrollment", ";").otherwise("\t")
+    # Counts print as 663, utilizations as 5.0.
+    whole = ~F.col("report").contains("utilization") & (F.col("score") == F.floor("score"))
+    score = F.when(whole, F.col("score").cast("bigint").cast("string")).otherwise(F.col("score").cast("string"))
+    lines = ranked.select("report", "rank", F.concat(key, separator, score).alias("line"))
     (
         lines.repartition("report")
         .sortWithinPartitions("report", "rank")

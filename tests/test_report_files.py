@@ -108,7 +108,8 @@ def test_saved_rankings_are_one_file_each(spark, small_dir, tmp_path):
         files = glob.glob(os.path.join(out, f"report={report}", "part-*"))
         assert len(files) == 1
         lines = _lines(os.path.join(out, f"report={report}"))
-        scores = [float(line.rsplit("\t", 1)[1]) for line in lines]
+        separator = ";" if report == "section_enrollment" else "\t"
+        scores = [float(line.rsplit(separator, 1)[1]) for line in lines]
         assert scores == sorted(scores, reverse=True) and len(scores) <= 10
 
 
