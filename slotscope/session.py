@@ -28,14 +28,19 @@ def build_session(app_name: str = "slotscope", master: str | None = None) -> Spa
     return builder.getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Stored intermediate tables and streaming checkpoints live below it so that
-    every executor can reach them and they survive a lost executor.  Only when
-    the session names none is a folder below the session's warehouse
-    directory (the location Spark already uses for managed tables) set as the
-    checkpoint folder.
+    every executor can reach them and they survive a lost executor.  When the
+    session names none, a local run uses a folder below its warehouse
+    directory; on a cluster that is an error, since executors would write to
+    their own disks.
     """
     context = spark.sparkContext
     folder = context.getCheckpointDir()
@@ -43,6 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not runs_locally(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     context.setCheckpointDir(configured)
