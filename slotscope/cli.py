@@ -65,6 +65,7 @@ def run_all(spark: SparkSession, source: str, output: str) -> None:
     long = materialize(
         suite.all_schedule_reports(jobs.class_rows(spark, source), jobs.exam_rows(spark, source)),
         "all-reports",
+        partition_by=["report"],
     )
     for name, fmt in REPORT_FORMATS.items():
         rows = long.where(long["report"] == name)

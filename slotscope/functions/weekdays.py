@@ -65,3 +65,11 @@ def weekday_name(code: Column) -> Column:
     for letter, name in WEEKDAY_NAMES.items():
         pairs += [F.lit(letter), F.lit(name)]
     return F.element_at(F.create_map(*pairs), code)
+
+
+def weekday_mask(days: Column) -> Column:
+    """The distinct weekdays of a day code as a seven-bit number (Monday is the
+    lowest bit), so two codes share a weekday when ``mask_a & mask_b`` is not 0."""
+    bits = F.array(*[F.lit(1 << place) for place in range(len(DAY_ORDER))])
+    codes = F.array_distinct(meeting_codes(days))
+    return F.aggregate(codes, F.lit(0), lambda mask, code: mask + F.get(bits, _position(code) - 1))

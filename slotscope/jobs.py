@@ -3,7 +3,7 @@ data folder and return its result as a lazy DataFrame.
 
 A data folder holds one Parquet table per name (``section_lines.parquet``,
 ``exam_lines.parquet``, ``class_sections.parquet``, ``exam_sittings.parquet``,
-``saved_reports.parquet``).  Nothing here collects rows to the driver.
+``saved_reports.parquet``, ``terms.parquet``).  Nothing here collects rows to the driver.
 """
 
 from __future__ import annotations
@@ -214,7 +214,13 @@ def room_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def room_conflict_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Sections linked by chains of double bookings, grouped for resolution."""
-    return rooms.room_conflict_groups(room_double_bookings(spark, folder))
+    lines = read_lines(spark, folder, "section_lines")
+    return rooms.room_conflict_groups(class_fields(lines, keep=["value"]))
+
+
+def relocate_overfull_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """A larger free room in the same building for every section that overflows its own."""
+    return rooms.relocate_overfull_sections(_sections(spark, folder))
 
 
 def room_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,6 +259,11 @@ def merge_schedule_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return dl.current_schedule(read_lines(spark, folder, "section_lines"))
 
 
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Class schedule files first delivered after their term began, with the delay."""
+    return dl.late_deliveries(read_lines(spark, folder, "section_lines"), read_table(spark, folder, "terms"))
+
+
 # --- saved reports ---------------------------------------------------------
 
 
@@ -266,6 +277,11 @@ def rank_saved_report(spark: SparkSession, folder: str) -> DataFrame:
     return saved.rank_saved_report(read_table(spark, folder, "saved_reports"))
 
 
+def saved_report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each run of a saved report added, removed or changed."""
+    return saved.saved_report_changes(read_table(spark, folder, "saved_reports"))
+
+
 # --- typed class and exam tables -------------------------------------------
 
 
@@ -324,6 +340,11 @@ def term_enrollment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return typed.term_enrollment_trend(_sections(spark, folder))
 
 
+def copied_term_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """For each term, the earlier term that most of its sections were copied from."""
+    return typed.copied_term_schedules(_sections(spark, folder))
+
+
 def overfull_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled sections at or beyond a positive capacity, with the excess."""
     return typed.overfull_sections(_sections(spark, folder))

@@ -60,12 +60,12 @@ def top_distinct_rows(
         .orderBy(F.col(score).desc())
         .limit(k)
     )
-    ids = [row["_winner"] for row in best.collect()]
-    texts = rows.where(F.col(order).isin(ids)).select(F.col(order).alias("_winner"), *columns)
+    winners = best.collect()
     return (
-        best.join(texts, on="_winner")
-        .select(*[F.col(c) for c in columns], F.col(score))
+        rows.where(F.col(order).isin([w["_winner"] for w in winners]) & F.col(score).isin([w[score] for w in winners]))
+        .select(*columns, score)
         .orderBy(F.col(score).desc())
+        .limit(k)
     )
 
 

@@ -122,3 +122,25 @@ def arrivals_by_day(deliveries: DataFrame) -> DataFrame:
         F.count_distinct("source_file").alias("n_files"),
         F.count(F.lit(1)).alias("n_deliveries"),
     )
+
+
+def late_deliveries(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """Files that first arrived after the first day of their term, with the
+    delay in days.
+
+    The third part of a file's path names its term (``fall2019`` for a calendar
+    label ``Fall 2019``; spaces and case do not matter).  A term with several
+    sessions begins with the earliest announced one.  Files whose term is
+    unknown or has no first day yet are left out.
+    """
+    files = lines.groupBy("source_file").agg(F.min("received_at").alias("first_at"))
+    begins = terms.groupBy(F.lower(F.replace("term", F.lit(" "), F.lit(""))).alias("_term")).agg(
+        F.min("first_day").alias("first_day")
+    )
+    named = files.withColumn("term", F.get(F.split("source_file", "/"), 2))
+    days_late = F.date_diff(utc_day("first_at"), F.col("first_day"))
+    return (
+        named.join(begins, F.lower("term") == F.col("_term"))
+        .select("term", "source_file", "first_day", "first_at", days_late.alias("days_late"))
+        .where(F.col("days_late") > 0)
+    )

@@ -1,12 +1,11 @@
 """Learning jobs over the timetable, with Spark MLlib.
 
-Features come from the same cleaned rows the reports use (scheduled sections
-with valid numbers), are encoded with ``StringIndexer`` + ``OneHotEncoder``
+Features come from scheduled sections, as the reports use them, are encoded with ``StringIndexer`` + ``OneHotEncoder``
 (unseen values go to a spare slot, so a new building never fails scoring) and
 fitted with distributed MLlib estimators: every pass over the data is a Spark
 job, and only model coefficients or cluster centres reach the driver.
 
-* ``enrollment_forecast``: linear regression of enrollment on department,
+* ``enrollment_forecast``: linear regression of a section's fill on department,
   building, time slot, day code, capacity and season, trained on the terms
   before the latest one and applied to the latest term's sections.
 * ``full_section_classifier``: logistic regression of "enrolled reaches
@@ -21,19 +20,19 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, Normalizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotscope.functions.terms import term_number, term_season
 from slotscope.functions.text import building_of, strip_control
 from slotscope.functions.weekdays import WEEKDAY_NAMES
 from slotscope.operators import filters as flt
 from slotscope.operators.derive import explode_weekdays, with_building
 from slotscope.session import materialize
 
-SEASONS = ["Winter", "Spring", "Summer", "Fall"]
 CATEGORICAL = ["dept", "building", "slot", "day_code"]
 
 
@@ -45,37 +44,27 @@ def _labels(inputs: list[str], outputs: list[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
 
 
-def _term_columns(semester: Column) -> list[Column]:
-    """``season``, ``year`` and a sortable ``term_index`` of a semester label
-    (null when the label is not ``Season YYYY``)."""
-    term = strip_control(semester)
-    pattern = r"^(" + "|".join(SEASONS) + r") ([0-9]{4})\z"
-    season = F.nullif(F.regexp_extract(term, pattern, 1), F.lit(""))
-    year = F.nullif(F.regexp_extract(term, pattern, 2), F.lit("")).cast("int")
-    order = F.array_position(F.array(*[F.lit(s) for s in SEASONS]), season)
-    return [season.alias("season"), year.alias("year"), (year * 4 + order).alias("term_index")]
-
-
 def section_features(sections: DataFrame) -> DataFrame:
-    """Scheduled sections with valid numbers and a parsable term, as model
-    inputs: categorical text columns, capacity, enrollment and the term."""
-    rows = flt.scheduled(sections).where(
-        (F.col("enrolled") >= 0) & (F.col("capacity") > 0)
-    )
-    return rows.select(
+    """Scheduled sections of a known term as model inputs.  A missing or
+    non-positive capacity, or a negative enrollment, becomes null."""
+    term = term_number(F.col("semester"))
+    return flt.scheduled(sections).select(
         "row_id",
         "semester",
-        F.col("dept"),
+        "dept",
         building_of(F.col("location")).alias("building"),
         strip_control(F.col("time_slot")).alias("slot"),
         strip_control(F.col("days")).alias("day_code"),
-        F.col("capacity").cast("double").alias("capacity"),
-        F.col("enrolled").cast("double").alias("enrolled"),
-        *_term_columns(F.col("semester")),
-    ).where(F.col("term_index").isNotNull())
+        F.when(F.col("capacity") > 0, F.col("capacity")).alias("capacity"),
+        F.when(F.col("enrolled") >= 0, F.col("enrolled")).alias("enrolled"),
+        term.alias("term"),
+        term_season(term).alias("season"),
+    ).where(F.col("term").isNotNull())
 
 
-def _encoder(categorical: list[str], numeric: list[str]) -> list:
+def _encoder(categorical: list[str]) -> list:
+    """Stages that turn the categorical columns and the capacity into
+    ``features``; ``seats`` is the capacity, or the average one if unknown."""
     labelled = [f"{c}_label" for c in categorical]
     indexed = [f"{c}_ix" for c in categorical]
     onehot = [f"{c}_oh" for c in categorical]
@@ -83,66 +72,64 @@ def _encoder(categorical: list[str], numeric: list[str]) -> list:
         _labels(categorical, labelled),
         StringIndexer(inputCols=labelled, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
-        VectorAssembler(inputCols=onehot + numeric, outputCol="features"),
+        Imputer(inputCols=["capacity"], outputCols=["seats"]),
+        VectorAssembler(inputCols=[*onehot, "seats"], outputCol="features"),
     ]
 
 
 def _split_latest(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of terms before the latest one, and rows of the latest term.  The
     latest term comes from a one-row aggregate (a scalar subquery)."""
-    latest = features.select(F.max("term_index")).scalar()
-    return features.where(F.col("term_index") < latest), features.where(F.col("term_index") == latest)
+    latest = features.select(F.max("term")).scalar()
+    return features.where(F.col("term") < latest), features.where(F.col("term") == latest)
+
+
+SCORED_COLUMNS = ["row_id", "semester", "dept", "building", "slot", "day_code", "capacity"]
 
 
 def enrollment_forecast(sections: DataFrame) -> DataFrame:
-    """Predicted enrollment of every section of the latest term, from a model
-    trained on all earlier terms.  ``enrolled`` is the recorded value."""
-    features = section_features(sections)
-    past, latest = _split_latest(features)
-    model = Pipeline(
-        stages=_encoder(CATEGORICAL + ["season"], ["capacity"])
-        + [LinearRegression(featuresCol="features", labelCol="enrolled", regParam=0.01, elasticNetParam=0.0)]
-    ).fit(past)
-    scored = model.transform(latest)
-    return scored.select(
-        "row_id",
-        "semester",
-        "dept",
-        "building",
-        "slot",
-        "day_code",
-        F.col("capacity").cast("int").alias("capacity"),
-        F.col("enrolled").cast("int").alias("enrolled"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_enrolled"),
+    """Predicted enrollment of every scheduled section of the latest term.
+
+    The model learns how full sections get (students per seat) from all earlier
+    terms' sections with known numbers, and weighs large rooms more, as an error
+    there costs more students.  A section without a capacity is taken to have
+    the average one.  ``enrolled`` is the recorded value, null where there is none.
+    """
+    past, latest = _split_latest(section_features(sections))
+    known = past.where(F.col("capacity").isNotNull() & F.col("enrolled").isNotNull()).withColumn(
+        "fill", F.col("enrolled") / F.col("capacity")
     )
+    model = Pipeline(
+        stages=_encoder(CATEGORICAL + ["season"])
+        + [LinearRegression(featuresCol="features", labelCol="fill", weightCol="capacity", regParam=0.001)]
+    ).fit(known)
+    predicted = F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("seats")
+    return model.transform(latest).select(*SCORED_COLUMNS, "enrolled", predicted.alias("predicted_enrolled"))
 
 
 def full_section_classifier(sections: DataFrame) -> DataFrame:
-    """Probability that each latest-term section fills to capacity, from a
-    logistic model trained on all earlier terms; ``is_full`` is the record."""
-    features = section_features(sections).withColumn(
-        "is_full", (F.col("enrolled") >= F.col("capacity")).cast("double")
-    )
+    """Probability that each scheduled section of the latest term fills to
+    capacity, from a logistic model trained on earlier terms' sections with
+    known numbers.  ``is_full`` is the record, null where a number is missing."""
+    features = section_features(sections).withColumn("is_full", F.col("enrolled") >= F.col("capacity"))
     past, latest = _split_latest(features)
+    known = past.where(F.col("is_full").isNotNull()).withColumn("label", F.col("is_full").cast("double"))
     model = Pipeline(
-        stages=_encoder(CATEGORICAL, ["capacity"])
-        + [LogisticRegression(featuresCol="features", labelCol="is_full", regParam=0.01)]
-    ).fit(past)
-    scored = model.transform(latest)
-    return scored.select(
-        "row_id",
-        "semester",
-        "dept",
-        "building",
-        "slot",
-        "day_code",
-        F.col("capacity").cast("int").alias("capacity"),
-        (F.col("is_full") == 1.0).alias("is_full"),
+        stages=_encoder(CATEGORICAL) + [LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001)]
+    ).fit(known)
+    return model.transform(latest).select(
+        *SCORED_COLUMNS,
+        "is_full",
         vector_to_array("probability")[1].alias("probability_full"),
         (F.col("prediction") == 1.0).alias("predicted_full"),
     )
 
 
+# Locations that are no building, in lower case.
+NO_BUILDING = ["", "online", "arr", "tba"]
+OTHER_SLOT = "Other"
+
+
 def _slot_labels() -> list[str]:
     """The sixteen canonical time slots: before 8 AM, the hours 8 AM to
     9 PM, and 10 PM and later."""
@@ -157,12 +144,14 @@ def _slot_labels() -> list[str]:
 
 def weekly_profiles(classes: DataFrame) -> DataFrame:
     """Per building, meetings in each (weekday, time slot) cell, one column per
-    cell.  The pivot values are fixed, so no extra job lists them first."""
+    cell; time slots outside the usual sixteen share one cell per weekday.  The
+    pivot values are fixed, so no extra job lists them first."""
     rows = flt.max_fields(flt.scheduled(classes)).select("location", "days", "time_slot")
-    meetings = explode_weekdays(with_building(rows)).withColumn(
-        "cell", F.concat_ws("|", F.col("weekday"), strip_control(F.col("time_slot")))
-    )
-    cells = [f"{day}|{slot}" for day in WEEKDAY_NAMES.values() for slot in _slot_labels()]
+    buildings = with_building(rows).where(~F.lower("building").isin(NO_BUILDING))
+    slot = strip_control(F.col("time_slot"))
+    known_slot = F.when(slot.isin(_slot_labels()), slot).otherwise(OTHER_SLOT)
+    meetings = explode_weekdays(buildings).withColumn("cell", F.concat_ws("|", F.col("weekday"), known_slot))
+    cells = [f"{day}|{slot}" for day in WEEKDAY_NAMES.values() for slot in [*_slot_labels(), OTHER_SLOT]]
     profile = meetings.groupBy("building").pivot("cell", cells).count().na.fill(0)
     return profile.withColumn("n_meetings", sum(F.col(f"`{c}`") for c in cells)).where(
         F.col("n_meetings") > 0

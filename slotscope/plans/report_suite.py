@@ -192,10 +192,10 @@ def _top_sections(m: DataFrame, classes: DataFrame, k: int) -> DataFrame:
         .orderBy(F.col("enrollment").desc())
         .limit(k)
     )
-    winners = best.collect()
-    ids = [row["last_line"] for row in winners]
-    texts = classes.where(F.col("line_id").isin(ids)).select("line_id", "semester", "course")
-    return best.join(texts, best["last_line"] == texts["line_id"]).select("semester", "course", "enrollment")
+    ids = [row["last_line"] for row in best.collect()]
+    return classes.where(F.col("line_id").isin(ids)).select(
+        "semester", "course", F.col("enrolled").cast("bigint").alias("enrollment")
+    )
 
 
 def class_reports_long(classes: DataFrame, k: int = 10) -> DataFrame:

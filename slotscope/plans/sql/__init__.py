@@ -13,7 +13,7 @@ import re
 from importlib import resources
 
 # Building blocks in dependency order: a later block may use earlier ones.
-BLOCKS = ["class_rows", "exam_rows", "scheduled_rows", "typed_scheduled"]
+BLOCKS = ["class_rows", "exam_rows", "scheduled_rows", "typed_scheduled", "typed_weekdays"]
 
 
 def _text(name: str) -> str:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from slotscope.functions.measures import truncated_utilization
-from slotscope.functions.text import building_of, joined_key, strip_control
+from slotscope.functions.terms import term_number, term_season, term_year
+from slotscope.functions.text import building_of, joined_key
 from slotscope.operators import filters as flt
 from slotscope.operators.derive import explode_weekdays, with_building, with_utilization
 from slotscope.operators.ranking import rank_within, top_distinct
@@ -32,9 +33,6 @@ SECTION_COLUMNS = [
     "capacity",
 ]
 
-# Season names in calendar order within a year.
-SEASONS = ["Winter", "Spring", "Summer", "Fall"]
-
 
 def scheduled_sections(sections: DataFrame) -> DataFrame:
     """Sections with a known location, day code and time slot, unchanged."""
@@ -153,25 +151,57 @@ def term_enrollment_trend(sections: DataFrame) -> DataFrame:
     window, never the sections themselves.
     """
     rows = flt.enrolled_nonneg(flt.scheduled(sections))
-    term = strip_control(F.col("semester"))
-    pattern = r"^(" + "|".join(SEASONS) + r") ([0-9]{4})\z"
-    terms = rows.select(
-        F.regexp_extract(term, pattern, 1).alias("season"),
-        F.regexp_extract(term, pattern, 2).alias("_year"),
-        "enrolled",
-    ).where(F.col("season") != "")
-    totals = terms.groupBy(F.col("_year").cast("int").alias("year"), "season").agg(
-        F.count(F.lit(1)).alias("n_sections"),
-        F.sum(F.col("enrolled").cast("bigint")).alias("enrollment"),
+    totals = (
+        rows.groupBy(term_number(F.col("semester")).alias("_term"))
+        .agg(F.count(F.lit(1)).alias("n_sections"), F.sum(F.col("enrolled").cast("bigint")).alias("enrollment"))
+        .where(F.col("_term").isNotNull())
     )
-    order = F.array_position(F.array(*[F.lit(s) for s in SEASONS]), F.col("season"))
-    w = Window.orderBy(F.col("year"), order)
     return totals.select(
-        "year",
-        "season",
+        term_year(F.col("_term")).alias("year"),
+        term_season(F.col("_term")).alias("season"),
         "n_sections",
         "enrollment",
-        (F.col("enrollment") - F.lag("enrollment").over(w)).alias("change"),
+        (F.col("enrollment") - F.lag("enrollment").over(Window.orderBy("_term"))).alias("change"),
+    )
+
+
+def copied_term_schedules(sections: DataFrame) -> DataFrame:
+    """For each term, the earlier term that most of its sections were copied
+    from (the latest one on a tie), and how many were.
+
+    Sections are alike when all columns but the id and the semester agree.
+    They are counted per content and term first, which leaves each content with
+    at most one entry per term; terms are compared inside those entries, and
+    only counts per pair of terms are shuffled after that.
+    """
+    content = [c for c in SECTION_COLUMNS if c not in ("row_id", "semester")]
+    rows = sections.select(term_number(F.col("semester")).alias("term"), *content).where(F.col("term").isNotNull())
+    entries = (
+        rows.groupBy("term", *content)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*content)
+        .agg(F.collect_list(F.struct("term", "n")).alias("entries"))
+    )
+    # A term compared with itself gives the number of its sections.
+    pairs = (
+        entries.select("entries", F.inline("entries"))
+        .select("term", "n", F.explode(F.filter("entries", lambda e: e["term"] <= F.col("term"))["term"]).alias("source"))
+        .groupBy("term", "source")
+        .agg(F.sum("n").alias("n"))
+    )
+    earlier = F.when(F.col("source") < F.col("term"), F.struct("n", "source"))
+    terms = pairs.groupBy("term").agg(
+        F.max(F.when(F.col("source") == F.col("term"), F.col("n"))).alias("n_sections"), F.max(earlier).alias("best")
+    )
+    n_copied = F.coalesce(F.col("best.n"), F.lit(0))
+    return terms.select(
+        term_year(F.col("term")).alias("year"),
+        term_season(F.col("term")).alias("season"),
+        "n_sections",
+        term_year(F.col("best.source")).alias("source_year"),
+        term_season(F.col("best.source")).alias("source_season"),
+        n_copied.alias("n_copied"),
+        (n_copied / F.col("n_sections")).alias("copied_share"),
     )
 
 

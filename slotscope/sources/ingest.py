@@ -19,10 +19,12 @@ pruned from the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.functions.text import strict_int, strip_control
+from slotscope.session import materialize
+from slotscope.sources.tables import read_text_lines
 
 # Columns a typed class row carries, in output order.
 CLASS_COLUMNS = [
@@ -97,6 +99,25 @@ def parse_class_lines(lines: DataFrame) -> DataFrame:
     return class_fields(lines)
 
 
+def import_schedule_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Import a folder of schedule text files as a stored table of typed rows.
+
+    One row per text line, header and empty lines included, with the file's
+    name and the line's place in it.  ``row_id`` rises with the file name, then
+    the line, so a report that keeps a first or last section finds the right one.
+    """
+    typed = class_fields(read_text_lines(spark, path), keep=["line_no"])
+    return materialize(
+        typed.select(
+            F.col("line_id").alias("row_id"),
+            F.substring_index("source_file", "/", -1).alias("file"),
+            "line_no",
+            *CLASS_COLUMNS[3:],
+        ),
+        "schedule-import",
+    )
+
+
 def parse_exam_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Delivered exam lines to typed exam rows (columns ``EXAM_COLUMNS``).
 

@@ -74,7 +74,7 @@ def write_report(report: DataFrame, path: str, fmt: LineFormat, single_file: boo
     """
     lines = report_lines(report, fmt)
     if fmt.ranking:
-        ordered = lines.coalesce(1).sortWithinPartitions(F.col("_score").desc())
+        ordered = lines.repartition(1).sortWithinPartitions(F.col("_score").desc())
     else:
         ordered = lines.orderBy("key")
         if single_file:

@@ -7,6 +7,7 @@ and lets Parquet prune columns and push filters from the first scan on.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -42,6 +43,9 @@ CLASS_SECTIONS = StructType(
     ]
 )
 
+# Sections with their enrollment on census day.
+CENSUS_SECTIONS = StructType([field for field in CLASS_SECTIONS if field.name != "n_fields"])
+
 # Exam records already typed.
 EXAM_SITTINGS = StructType(
     [
@@ -65,10 +69,22 @@ SAVED_REPORTS = StructType(
     ]
 )
 
+# Calendar of terms and their sessions.
+TERMS = StructType(
+    [
+        StructField("term_id", LongType(), False),
+        StructField("term", StringType(), False),
+        StructField("session", StringType()),
+        StructField("first_day", DateType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "section_lines": DELIVERED_LINES,
     "exam_lines": DELIVERED_LINES,
     "class_sections": CLASS_SECTIONS,
+    "census_sections": CENSUS_SECTIONS,
     "exam_sittings": EXAM_SITTINGS,
     "saved_reports": SAVED_REPORTS,
+    "terms": TERMS,
 }

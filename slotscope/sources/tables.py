@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from slotscope.session import try_read_parquet
+from slotscope.session import materialize, path_exists, try_read_parquet
 from slotscope.sources.schemas import DELIVERED_LINES, TABLE_SCHEMAS
 
 
@@ -22,22 +23,47 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw delivered text files, one row per line, skipping no header.
-
-    Files are found in ``path`` and all its subfolders (deliveries are filed
-    by term).  The result has the columns of a delivered-lines table.  ``line_id`` comes
-    from ``monotonically_increasing_id`` (unique, increasing in read order, no
-    shuffle), so "first" means first as Spark reads the splits, not a file
-    order; ``source_file`` and ``received_at`` come from the file metadata;
-    ``line_no`` is unknown for raw text and is null.
+    """Read raw delivered text files in file order, skipping no header.
+
+    Files are found in ``path`` and all its subfolders (deliveries are filed by
+    term).  The result has the columns of a delivered-lines table: ``line_no``
+    is the line's place in its file from 1, and ``line_id`` rises with the
+    file's name, then the line; ``source_file`` and ``received_at`` come from
+    the file system.
+
+    Spark reads large files in pieces, in any order.  The lines are therefore
+    stored once, with their piece and their place in it; the counts of the
+    pieces (one row each) then give every line its number.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value"),
+    stored = materialize(
+        raw.select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("at"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            "value",
+        ),
+        "text-lines",
+    )
+    pieces = stored.groupBy("file", "source_file", "piece").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    everything = Window.orderBy("file", "source_file", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    within_file = Window.partitionBy("source_file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select(
+        "source_file",
+        "piece",
+        "first",
+        F.coalesce(F.sum("n").over(everything), F.lit(0)).alias("lines_before"),
+        F.coalesce(F.sum("n").over(within_file), F.lit(0)).alias("file_lines_before"),
+    )
+    place = F.col("at") - F.col("first") + 1
+    return stored.join(starts, ["source_file", "piece"]).select(
+        (F.col("lines_before") + place).alias("line_id"),
+        "source_file",
+        (F.col("file_lines_before") + place).alias("line_no"),
+        "received_at",
+        "value",
     )
 
 
@@ -46,14 +72,19 @@ def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     ``path`` may be a data folder holding ``<table>.parquet``, a Parquet table
     of delivered lines itself (a ``.parquet`` path or a folder of Parquet
-    files), or a folder of raw comma-separated text files.
+    files), or a folder of raw comma-separated text files.  A folder that holds
+    other tables but not this one is an error.
     """
     stored = try_read_parquet(spark, table_path(path, table), DELIVERED_LINES)
     if stored is not None:
         return stored
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(DELIVERED_LINES).parquet(path)
-    parts = try_read_parquet(spark, os.path.join(path, "*.parquet"), DELIVERED_LINES)
-    if parts is not None:
-        return parts
-    return read_text_lines(spark, path)
+    if any(path_exists(spark, table_path(path, other)) for other in TABLE_SCHEMAS):
+        raise FileNotFoundError(f"{path} holds no table {table}")
+    parts = try_read_parquet(spark, os.path.join(path, "*.parquet"))
+    if parts is None:
+        return read_text_lines(spark, path)
+    if not set(DELIVERED_LINES.names) <= set(parts.columns):
+        raise FileNotFoundError(f"the Parquet files in {path} are no delivered lines")
+    return spark.read.schema(DELIVERED_LINES).parquet(os.path.join(path, "*.parquet"))

@@ -15,6 +15,7 @@ TABLES = [
     "class_sections",
     "exam_sittings",
     "saved_reports",
+    "terms",
 ]
 
 

@@ -5,36 +5,79 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from slotscope import jobs
-from slotscope.plans.learning import building_usage_clusters
+from slotscope.plans.learning import (
+    building_usage_clusters,
+    enrollment_forecast,
+    full_section_classifier,
+    section_features,
+    weekly_profiles,
+)
 from slotscope.sources.ingest import parse_class_lines
 from slotscope.sources.schemas import DELIVERED_LINES
+from slotscope.sources.tables import read_table
 
 
-def test_forecast_beats_the_mean(spark, small_dir):
-    forecast = jobs.enrollment_forecast(spark, small_dir).cache()
-    stats = forecast.select(
-        F.sqrt(F.avg((F.col("predicted_enrolled") - F.col("enrolled")) ** 2)).alias("rmse"),
-        F.stddev_pop("enrolled").alias("spread"),
-        F.count(F.lit(1)).alias("n"),
+@pytest.fixture(scope="module")
+def census(spark, small_dir):
+    """Sections of all terms with the latest term's enrollment hidden, and what
+    was hidden.  No term of this table repeats another one's sections."""
+    sections = read_table(spark, small_dir, "census_sections")
+    latest = F.trim("semester") == "Fall 2026"
+    hidden = sections.withColumn("enrolled", F.when(~latest, F.col("enrolled")))
+    known = sections.where(latest & (F.col("enrolled") >= 0) & (F.col("capacity") > 0))
+    return hidden, known.select("row_id", F.col("enrolled").alias("truth"), F.col("capacity").alias("seats"))
+
+
+def test_forecast_beats_the_average_fill(census):
+    hidden, truth = census
+    average = section_features(hidden).where("enrolled is not null and capacity is not null").agg(
+        F.sum("enrolled") / F.sum("capacity")
+    ).first()[0]
+    error = lambda guess: F.sqrt(F.avg((guess - F.col("truth")) ** 2))
+    forecast = enrollment_forecast(hidden)
+    assert forecast.where("predicted_enrolled is null or predicted_enrolled < 0").count() == 0
+    model, baseline = forecast.join(truth, "row_id").select(
+        error(F.col("predicted_enrolled")), error(F.col("seats") * average)
     ).first()
-    assert stats["n"] > 0
-    # The spread is the error of the best constant guess on these very rows.
-    assert stats["rmse"] < 0.75 * stats["spread"]
-    assert forecast.where(F.col("predicted_enrolled") < 0).count() == 0
-    assert forecast.select("semester").distinct().count() == 1
+    assert model < 0.9 * baseline
 
 
-def test_classifier_ranks_better_than_chance(spark, small_dir):
-    scored = jobs.full_section_classifier(spark, small_dir)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability_full", labelCol="label").evaluate(
-        scored.withColumn("label", F.col("is_full").cast("double"))
-    )
-    assert auc > 0.5
-    assert scored.where((F.col("probability_full") < 0) | (F.col("probability_full") > 1)).count() == 0
+def test_classifier_ranks_better_than_room_size(census):
+    hidden, truth = census
+    scored = full_section_classifier(hidden).join(truth, "row_id").select(
+        "probability_full", (-F.col("seats")).cast("double").alias("small"), (F.col("truth") >= F.col("seats")).cast("double").alias("label")
+    ).cache()
+    auc = lambda column: BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(scored)
+    assert auc("probability_full") > auc("small") + 0.05
+
+
+def test_every_latest_section_is_scored(spark, small_dir):
+    """Also those without an enrollment or a usable capacity."""
+    sections = read_table(spark, small_dir, "class_sections").limit(3000).cache()
+    # Made-up sections of a coming term.
+    coming = [
+        (-1, 11, "Fall 2030", "GEN", "Knot 1", "MWF", "9:00AM - 9:59AM", "New", None, 30),
+        (-2, 11, "Fall 2030", "GEN", "Knot 1", "TR", "9:00AM - 9:59AM", "New", 5, None),
+        (-3, 11, "Fall 2030", None, "Knot 2", "TR", "TBA", "New", -1, 0),
+    ]
+    both = sections.unionByName(spark.createDataFrame(coming, sections.schema))
+    for result, score in ((enrollment_forecast(both), "predicted_enrolled"), (full_section_classifier(both), "probability_full")):
+        rows = {r["row_id"]: r[score] for r in result.collect()}
+        assert sorted(rows) == [-3, -2, -1]
+        assert all(value is not None and value >= 0 for value in rows.values())
+
+
+def test_profiles_count_every_slot_and_no_placeholders(spark):
+    # Made-up timetable.
+    rows = [("Ash 1", "MW", "TBA"), ("Ash 2", "F", "9:00AM - 9:59AM"), ("Online", "M", "TBA"), ("Arr", "M", "TBA"), (" x", "M", "TBA")]
+    classes = spark.createDataFrame([(*r, 11) for r in rows], "location string, days string, time_slot string, n_fields int")
+    profiles = {r["building"]: r["n_meetings"] for r in weekly_profiles(classes).collect()}
+    assert profiles == {"Ash": 3}
 
 
 def test_clusters_separate_morning_and_evening_buildings(spark):

@@ -21,7 +21,8 @@ BATCH_QUERIES = [
     "top_course_utilization", "department_enrollment_rollup", "distinct_courses_per_department",
     "approx_distinct_courses_per_department", "top_departments_per_semester", "term_enrollment_trend",
     "overfull_sections", "building_weekday_meetings", "utilization_quantiles_by_building",
-    "frequent_course_titles", "exam_seat_demand",
+    "frequent_course_titles", "exam_seat_demand", "relocate_overfull_sections", "late_deliveries",
+    "copied_term_schedules", "saved_report_changes",
 ]
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
