@@ -1,15 +1,19 @@
 """A stored current class schedule, updated by file deliveries.
 
 A file delivered again replaces every row of its earlier delivery; rows of
-other files stay.  The store is a Parquet table partitioned by a hash bucket
-of ``source_file``, so a merge rewrites only the buckets its delivered files
-fall into, never the whole table.
+other files stay.  The store is split into buckets by a hash of ``source_file``.
+A merge writes a new version of the buckets that its files fall into and
+leaves everything else alone; a bucket's rows are those of its latest complete
+version.  So a merge that stops half-way changes nothing, and readers always see
+a whole schedule.  Versions that were replaced stay until the owner of the store
+archives them.
+
+The number of buckets is chosen when the store is created and is part of its
+folder names, so later merges always use the same one.
 
 Merging is idempotent and order-independent: for every file only the lines of
 its latest delivery (greatest ``received_at``) survive, and a line already
-stored (same ``line_id``) is not stored twice.  Applying deliveries in any
-order, applying one twice, or rerunning a merge that stopped half-way all end
-in the same rows.
+stored (same ``line_id``) is not stored twice.
 """
 
 from __future__ import annotations
@@ -18,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.plans.deliveries import MERGED_COLUMNS
-from slotscope.session import materialize, try_read_parquet
 from slotscope.sources.ingest import class_fields
+from slotscope.sources.versions import complete_versions, matching_paths, version_of, write_version
 
 BUCKET = "file_bucket"
 
@@ -40,40 +44,43 @@ def _latest_per_file(rows: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["line_id"])
 
 
-def merge_deliveries(
-    spark: SparkSession, store: str, lines: DataFrame, buckets: int = 64
-) -> DataFrame:
+def _bucket_paths(spark: SparkSession, versions: str) -> dict[int, str]:
+    """The folder with each bucket's current rows."""
+    complete = complete_versions(spark, versions)
+    folders = matching_paths(spark, f"{versions}/version=*/{BUCKET}=*")  # sorted, so the latest comes last
+    return {int(path.rpartition("=")[2]): path for path in folders if version_of(path) in complete}
+
+
+def _versions_folder(spark: SparkSession, store: str) -> str | None:
+    return next(iter(matching_paths(spark, f"{store}/buckets=*")), None)
+
+
+def merge_deliveries(spark: SparkSession, store: str, lines: DataFrame, buckets: int = 64) -> DataFrame:
     """Upsert delivered class lines into the store at ``store``; returns the
     store's current rows.
 
-    Only the rows of the buckets being rewritten take part.  The merged buckets
-    are first written to the shared checkpoint folder, then swapped in with a
-    dynamic partition overwrite, so the store is never read and overwritten
-    by the same job.
+    ``buckets`` counts only when the store is created: pick it so that a bucket
+    of the full schedule is a few gigabytes at most.
     """
-    incoming = class_fields(lines, keep=["line_no"]).select(*MERGED_COLUMNS).withColumn(
-        BUCKET, _bucket(buckets)
-    )
-    # The bucket depends only on the file name, so the touched buckets come
-    # from the raw lines without parsing them a second time.
-    touched = lines.select(_bucket(buckets).alias(BUCKET)).distinct()
-    stored = try_read_parquet(spark, store)
-    if stored is not None:
-        stored = stored.select(*MERGED_COLUMNS, BUCKET)
-        kept = stored.join(touched, on=BUCKET, how="left_semi")
-        candidates = kept.unionByName(incoming)
-    else:
-        candidates = incoming
-    staged = materialize(_latest_per_file(candidates), "schedule-merge")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(store)
-    )
+    versions = _versions_folder(spark, store) or f"{store}/buckets={buckets}"
+    bucket = _bucket(int(versions.rpartition("=")[2]))
+    rows = class_fields(lines, keep=["line_no"]).select(*MERGED_COLUMNS)
+    current = _bucket_paths(spark, versions)
+    if current:
+        # One row per bucket at most.  The bucket depends only on the file
+        # name, so the lines are not parsed for this.
+        touched = [row[0] for row in lines.select(bucket).distinct().collect()]
+        stored = [current[b] for b in touched if b in current]
+        if stored:
+            rows = spark.read.parquet(*stored).select(*MERGED_COLUMNS).unionByName(rows)
+    write_version(_latest_per_file(rows).withColumn(BUCKET, bucket), versions, partition_by=BUCKET)
     return read_store(spark, store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current rows of a schedule store."""
-    return spark.read.parquet(store).select(*MERGED_COLUMNS)
+    versions = _versions_folder(spark, store)
+    current = _bucket_paths(spark, versions) if versions else {}
+    if not current:
+        raise FileNotFoundError(f"{store} holds no schedule")
+    return spark.read.parquet(*current.values()).select(*MERGED_COLUMNS)

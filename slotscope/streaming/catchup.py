@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.session import scratch_path, try_read_parquet
+from slotscope.sources.versions import read_latest
 from slotscope.streaming import running as rn
 
 
@@ -37,7 +38,7 @@ def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def _snapshot(spark: SparkSession, purpose: str, aggregate: DataFrame, finish=None) -> DataFrame:
     output, checkpoint = _paths(spark, purpose)
     rn.start_snapshots(aggregate, output, checkpoint, finish=finish, available_now=True).awaitTermination()
-    return spark.read.parquet(output)
+    return read_latest(spark, output)
 
 
 def stream_ingest_class_schedule(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,9 @@ stream cannot drift apart.
   log makes the output exactly-once across restarts.
 * Aggregates run in ``complete`` mode: their state is one row per report key
   (never per line) and lives in the checkpointed state store.  Every
-  micro-batch publishes the whole current result with ``foreachBatch``;
-  rewriting the same epoch after a restart writes the same rows, so a
-  replayed batch never counts a line twice.
+  micro-batch publishes the whole current result as a new version with
+  ``foreachBatch``; a batch replayed after a restart publishes the same rows
+  again, so no line counts twice.
 * No watermark is set: a line counts whenever it arrives, however late.
 
 Restarting a query with the same checkpoint folder resumes after the last
@@ -20,6 +20,7 @@ committed batch, with no line lost or counted twice.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from slotscope.plans import exam_reports as er
 from slotscope.plans.deliveries import arrivals_by_day, deliveries_by_day
 from slotscope.sources.ingest import parse_class_lines, parse_exam_lines
 from slotscope.sources.schemas import DELIVERED_LINES
+from slotscope.sources.versions import remove_folder, write_version
+
+KEPT_VERSIONS = 10
 
 
 def line_stream(
@@ -102,11 +106,17 @@ def start_snapshots(
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode and publish the current
     result to ``output`` after every micro-batch.  ``finish`` turns the
-    aggregate into the published result (e.g. a ranking of it)."""
+    aggregate into the published result (e.g. a ranking of it).
+
+    Each result is a new version (read it with ``versions.read_latest``), so
+    readers never find a missing or half-written table.  A run removes its own
+    versions once ``KEPT_VERSIONS`` newer ones exist."""
+    written: deque[str] = deque()
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(output)
+        written.append(write_version(finish(batch) if finish else batch, output))
+        if len(written) > KEPT_VERSIONS:
+            remove_folder(batch.sparkSession, written.popleft())
 
     writer = (
         aggregate.writeStream.outputMode("complete")

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from slotscope.plans import class_reports as cr
 from slotscope.sources.ingest import parse_class_lines
 from slotscope.sources.tables import read_table
+from slotscope.sources.versions import read_latest
 from slotscope.streaming import running as rn
 
 
@@ -56,7 +57,7 @@ def test_resume_counts_every_line_once(spark, tiny_dir, tmp_path):
         rn.start_class_ingest(stream, table, table_ck, available_now=True).awaitTermination()
 
     expected = cr.department_enrollment(parse_class_lines(lines))
-    assert _rows(spark.read.parquet(output)) == _rows(expected)
+    assert _rows(read_latest(spark, output)) == _rows(expected)
     typed = spark.read.parquet(table)
     assert typed.count() == lines.count()
     assert _rows(typed) == _rows(parse_class_lines(lines))
@@ -71,7 +72,7 @@ def test_running_report_by_name_matches_batch(spark, tiny_dir, tmp_path):
     from slotscope.plans.exam_reports import semester_exams
     from slotscope.sources.ingest import parse_exam_lines
 
-    assert _rows(spark.read.parquet(output)) == _rows(semester_exams(parse_exam_lines(lines)))
+    assert _rows(read_latest(spark, output)) == _rows(semester_exams(parse_exam_lines(lines)))
 
 
 def test_daily_arrivals_resume_over_both_schedules(spark, tiny_dir, tmp_path):
@@ -97,7 +98,7 @@ def test_daily_arrivals_resume_over_both_schedules(spark, tiny_dir, tmp_path):
         rn.start_daily_arrivals(
             spark, str(class_landing), str(exam_landing), output, checkpoint, available_now=True
         ).awaitTermination()
-    assert _rows(spark.read.parquet(output)) == _rows(daily_arrivals(classes, exams))
+    assert _rows(read_latest(spark, output)) == _rows(daily_arrivals(classes, exams))
 
 
 def test_catch_up_reads_a_table_stored_as_a_folder(spark, tiny_dir, tmp_path):
