@@ -40,15 +40,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    # Order-independent summary of a distinct edge set: its size, an XOR and a
-    # 128-bit decimal sum of two edge hashes (a decimal sum cannot overflow).
-    row = edges.select(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("u", "v")).alias("x"),
-        F.sum(F.hash("v", "u").cast("decimal(38,0)")).alias("s"),
-    ).first()
-    return (row["n"], row["x"], row["s"])
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node ``u`` has one edge and no ``v`` is itself a ``u``."""
+    role = lambda end, below, above: F.struct(
+        F.col(end).alias("node"), F.lit(below).alias("below"), F.lit(above).alias("above")
+    )
+    ends = edges.select(F.explode(F.array(role("u", 1, 0), role("v", 0, 1))).alias("end"))
+    roles = ends.groupBy("end.node").agg((F.sum("end.below") + F.max("end.above")).alias("n"))
+    return (roles.agg(F.max("n")).first()[0] or 0) <= 1
 
 
 def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -56,26 +55,23 @@ def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     node id of its component.  Returns ``(node, label)``; self-loops are
     ignored, so a node appears only if it has an edge to another node.
 
-    The loop on the driver only compares a few numbers per round (edge count
-    and order-independent hash summaries); no edges are collected.
+    The edges are done when they form stars around the smallest nodes.  The
+    loop on the driver only reads one number per round to see that; no edges
+    are collected.
     """
     shared_folder(edges.sparkSession)  # checkpoints below need the folder set
-    start = edges.select(F.col("u").cast("bigint"), F.col("v").cast("bigint")).where(
-        F.col("u") != F.col("v")
-    ).distinct().checkpoint()
-    current = start
-    previous = _fingerprint(current)
-    for _ in range(max_rounds):
+    ends = [F.col("u").cast("bigint"), F.col("v").cast("bigint")]
+    current = (
+        edges.where(ends[0] != ends[1])
+        .select(F.greatest(*ends).alias("u"), F.least(*ends).alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    rounds = 0
+    while not _are_stars(current):
+        if rounds == max_rounds:
+            raise ComponentsDidNotConverge(f"no stars after {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint()
-        now = _fingerprint(current)
-        if now == previous:
-            break
-        previous = now
-    else:
-        raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")
-    nodes = start.select(F.col("u").alias("node")).unionByName(
-        start.select(F.col("v").alias("node"))
-    ).distinct()
-    pointers = current.groupBy("u").agg(F.min("v").alias("m"))
-    labelled = nodes.join(pointers, nodes["node"] == pointers["u"], "left")
-    return labelled.select("node", F.coalesce(F.least("node", "m"), F.col("node")).alias("label"))
+        rounds += 1
+    centres = current.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
+    return current.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(centres)
