@@ -1,4 +1,4 @@
-"""Top-k rankings with the "one row per distinct score" rule, and ordering.
+"""Top-k rankings with the "one row per distinct score" rule.
 
 A ranking keeps the ``k`` highest distinct scores; every score yields exactly
 one row, chosen by a tie-break column (greatest wins).  The plan is a
@@ -78,11 +78,6 @@ def top_groups(report: DataFrame, keys: list[str], score: str, k: int = 10) -> D
     return top_distinct(report, score, keys, joined_key(*keys), k)
 
 
-def sort_by_key(report: DataFrame, keys: list[str]) -> DataFrame:
-    """Order report rows by the bytes of their joined key (not by date)."""
-    return report.orderBy(joined_key(*keys))
-
-
 def rank_within(
     df: DataFrame, partition: list[str], score: str, name: str = "rank"
 ) -> DataFrame:
