@@ -5,10 +5,11 @@ contexts, nearly all of them in toxic texts.  A trie of its terms is
 intersected with a Levenshtein automaton; the product is made deterministic
 step by step and remembered, so a word costs one lookup per letter.
 
-Every match counts by how much more often than usual the labelled documents
-in which that term was found at that edit distance are toxic, so a misspelling
-that is really another word has little weight.  A match inside quotation marks counts
-less, one with further matches close by counts in full.
+Every term counts by how much more often than usual the labelled documents
+that hold it are toxic.  A misspelling counts nearly as much as its term, also
+when no labelled document has it; only a spelling that labelled clean documents
+use, and so is a word of its own, counts less.  A match inside quotation marks
+counts less, one with further matches close by counts in full.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from slotscope.session import materialize
 MAX_TERMS = 1000  # bound of what is sent to the tasks
 TRAINING_ROWS = 20_000  # labelled documents to learn from, at most
 QUOTED_WEIGHT = 0.4
+MISSPELLED_WEIGHT = 0.8
+DOUBT = 8  # clean documents assumed besides those with a term, when its misspellings are weighed
 CONTEXT_WORDS = 8
 _TOKENS = re.compile(r"\w+|[\"“”„«»]")
 _MARKS = frozenset("\"“”„«»")
@@ -108,27 +111,32 @@ class MisspellingMatcher:
         self.known[word] = self.accepted[state]
         return self.accepted[state]
 
-    def matches(self, text: str) -> list[tuple[int, tuple[str, int], bool]]:
-        """Position, match and whether it stands in quotation marks."""
+    def matches(self, text: str) -> list[tuple[int, str, str, bool]]:
+        """Position, word, its term and whether it stands in quotation marks."""
         found, quoted, known = [], False, self.known
         for at, token in enumerate(_TOKENS.findall(text.lower())):
             match = known[token] if token in known else self.match(token)
             if match:
-                found.append((at, match, quoted))
+                found.append((at, token, match[0], quoted))
             elif token in _MARKS:
                 quoted = not quoted
         return found
 
 
-def text_score(found: list[tuple[int, tuple[str, int], bool]], weights: Mapping[tuple[str, int], float]) -> float:
-    """Probability that at least one match is abuse, weighing its context."""
+def text_score(found: list[tuple[int, str, str, bool]], weights: Mapping[str, float]) -> float:
+    """Probability that at least one match is abuse, weighing its context.
+
+    ``weights`` has the terms, and misspellings under their term with a ``~``
+    or, where they differ from it, under their own spelling.
+    """
     innocent = 1.0
-    for k, (at, match, quoted) in enumerate(found):
+    for k, (at, word, term, quoted) in enumerate(found):
         near = (k > 0 and at - found[k - 1][0] <= CONTEXT_WORDS) or (
             k + 1 < len(found) and found[k + 1][0] - at <= CONTEXT_WORDS
         )
         context = QUOTED_WEIGHT if quoted else 1.0 if near else 0.9
-        innocent *= 1 - context * weights.get(match, 0.0)
+        weight = weights[word] if word in weights else weights.get(f"~{term}", 0.0)
+        innocent *= 1 - context * weight
     return 1 - innocent
 
 
@@ -178,10 +186,10 @@ def toxicity_scores(
     texts = docs.select(id_column, F.col(text_column).alias("text")).where("text is not null")
     sample = materialize(texts.join(F.broadcast(chosen), id_column).select("text", "toxic"), "toxicity-sample")
     terms = learned_lexicon(sample)
-    seen = sample.mapInArrow(_evidence_task(terms), "term string, edits int, toxic double")
-    evidence = seen.groupBy("term", "edits").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
+    seen = sample.mapInArrow(_evidence_task(terms), "word string, term string, toxic double")
+    evidence = seen.groupBy("word", "term").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
     usual = sample.agg(F.avg("toxic")).first()[0] or 0.0
-    weights = {(r["term"], r["edits"]): _lift(r["toxic"] / (r["n"] + 1), usual) for r in evidence}
+    weights = spelling_weights([tuple(r) for r in evidence], usual)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(_score_task(terms, weights), f"doc_id {id_type}, score double").withColumn(
@@ -189,6 +197,28 @@ def toxicity_scores(
     )
 
 
+def spelling_weights(evidence: list[tuple[str, str, float, int]], usual: float) -> dict[str, float]:
+    """Weights of terms, of their misspellings, and of ordinary words close to them.
+
+    ``evidence`` has a word, its term, and how many toxic documents and how
+    many in all hold the word.  Words close to a term that few documents
+    establish are mostly other words, so they count less.  What is expected of
+    a misspelling counts as half a document of it: one clean one is a strong doubt.
+    """
+    weights: dict[str, float] = {}
+    expected: dict[str, float] = {}
+    for word, term, toxic, n in evidence:
+        if word == term:
+            weights[term] = _lift(toxic / (n + 1), usual)
+            expected[term] = toxic / (n + DOUBT)
+            weights[f"~{term}"] = MISSPELLED_WEIGHT * _lift(expected[term], usual)
+    for word, term, toxic, n in evidence:
+        if word != term and term in expected and toxic < n:
+            own = _lift((toxic + expected[term] / 2) / (n + 0.5), usual)
+            weights[word] = min(own, weights[f"~{term}"])
+    return weights
+
+
 def _lift(share: float, usual: float) -> float:
     """What a match adds to the usual share of toxic documents, from 0 to 1."""
     return max(0.0, share - usual) / (1 - usual) if usual < 1 else 1.0
@@ -199,20 +229,20 @@ def _evidence_task(terms: list[str]):
         matcher = MisspellingMatcher(terms)
         for batch in batches:
             rows = [
-                (term, edits, toxic)
+                (word, term, toxic)
                 for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for term, edits in sorted({match for _, match, _ in matcher.matches(text)})
+                for word, term in sorted({(word, term) for _, word, term, _ in matcher.matches(text)})
             ]
             columns = list(zip(*rows)) or [(), (), ()]
-            types = [pa.string(), pa.int32(), pa.float64()]
+            types = [pa.string(), pa.string(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["term", "edits", "toxic"]
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["word", "term", "toxic"]
             )
 
     return run
 
 
-def _score_task(terms: list[str], weights: Mapping[tuple[str, int], float]):
+def _score_task(terms: list[str], weights: Mapping[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = MisspellingMatcher(terms)
         for batch in batches:

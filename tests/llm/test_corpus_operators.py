@@ -169,6 +169,16 @@ def test_toxicity_on_held_out_documents(labelled):
     assert sum(got[i] == (i % 5 == 0) for i in range(400, 600)) >= 190
 
 
+def test_misspellings_absent_from_the_labels_count_unless_they_are_ordinary_words(spark, labelled):
+    docs, labels = labelled
+    # Made up for the test: "rotter" stands in clean labelled documents, the other spellings in none.
+    clean = [(7000 + i, f"the rotter number {i} is fine") for i in range(5)]
+    new = [(8000, "you r0tten thing"), (8001, "so rottten"), (8002, "one more rotter here"), (8003, "a kitten")]
+    marks = spark.createDataFrame([(i, 1, 0) for i, _ in clean], labels.schema)
+    got = toxicity_scores(docs.union(spark.createDataFrame(clean + new, DOCS)), labels.union(marks)).where("doc_id between 8000 and 8003")
+    assert {r["doc_id"]: r["predicted"] for r in got.collect()} == {8000: 1, 8001: 1, 8002: 0, 8003: 0}
+
+
 def test_quality_on_held_out_documents(labelled):
     docs, labels = labelled
     got = {r["doc_id"]: r["score"] for r in quality_scores(docs, labels.where("doc_id < 400")).collect()}
