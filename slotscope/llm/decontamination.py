@@ -1,17 +1,18 @@
 """Finding benchmark items inside documents with SimHash windows.
 
-A document that holds at least 80 % of an item's five-word shingles has an
-unbroken stretch of the item of a certain length (``window_for``).  Every item
-is cut into all its windows of that length, every document into windows at a
-small stride, so that one document window lies wholly inside the stretch.
+The similarity of a document and an item is the share of the item's five-word
+shingles that the document holds, where a shingle that occurs in several items
+weighs less.  For most items, a passage similar enough has an unbroken stretch
+of 11 words however it was edited (``cheapest_breakup``).  Such items are cut into
+all their windows of 9 words, documents into windows at a stride of 3, so that
+one document window lies wholly inside the stretch.  Other items, such as short
+ones or those with little text of their own, are found by single shingles: by the
+heaviest, of which every similar document holds at least one.
 
 A window's fingerprint has 60 bits, each the majority of its words' hash bits.
 Fingerprints within a Hamming distance of 3 agree in at least one of four
-blocks of 15 bits, so joining on the blocks finds all of them.  A document must
-share as many windows with an item as such a passage has at least.  For each
-pair of document and item found, the similarity is then computed exactly: the share
-of the item's shingles that the document holds, where a shingle that occurs in
-several items weighs less.
+blocks of 15 bits, so joining on the blocks finds all of them.  One shared
+window makes a candidate, for which the similarity is then computed exactly.
 
 Everything is a Spark expression.  Words are summed in packed counters: a long
 holds fifteen 4-bit counters, so four longs count all 60 bits.
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscope.session import materialize
@@ -29,6 +30,7 @@ from slotscope.session import materialize
 RADIUS = 3
 BLOCK_BITS = 15
 SHINGLE_WORDS = 5
+WINDOW_WORDS, WINDOW_STRIDE = 9, 3
 BROADCAST_ITEMS = 20_000  # benchmarks up to this size are sent to every executor
 _ONES = 0x0111111111111111  # the lowest bit of fifteen 4-bit counters
 
@@ -42,31 +44,26 @@ def _bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def window_for(n_words: int) -> tuple[int, int]:
-    """Window length and document stride for items of ``n_words`` words.
+def cheapest_breakup(weights: Column) -> Column:
+    """The least weight of shingles to lose so that no 11 words stay in a row.
 
-    An item of at least 13 words whose shingles are 80 % present has 11 of its
-    words in a row unbroken: 9-word windows at a stride of 3 fit in there.
-    Shorter items must be present nearly whole.
+    ``weights`` are those of a text's shingles in order.  An edit inside the
+    text loses at least four shingles in a row (an inserted word), one at an end
+    any number.  The state is the least weight lost so far by what came last:
+    four or more lost shingles or an end, one to six held ones, one to three
+    lost ones.  A seventh held shingle would complete 11 words.
     """
-    if n_words >= 13:
-        return 9, 3
-    return (n_words - 2, 1) if n_words >= 9 else (n_words, 1)
+    held = WINDOW_WORDS + WINDOW_STRIDE - 1 - SHINGLE_WORDS
+    lost = SHINGLE_WORDS - 2
+    start = F.array(F.lit(0.0), *[F.lit(float("inf"))] * (held + lost))
 
+    def step(state: Column, weight: Column) -> Column:
+        kept = [state[k] for k in range(held)]
+        broken = F.array_min(F.slice(state, 2, held)) + weight
+        longer = [state[held + k] + weight for k in range(1, lost)]
+        return F.array(F.least(state[0], state[held + lost]) + weight, *kept, broken, *longer)
 
-def least_windows(n_words: Column, length: int) -> Column:
-    """How many windows of a document an item must share with it.
-
-    Of m shingles at most m / 5 may be missing.  Every changed word inside the
-    item costs five, so there are at most m / 25 changes and one unbroken
-    stretch more than that.  A stretch of r words holds (r - 10) / 3 windows or
-    more; together they hold the number below.
-    """
-    if length != 9:
-        return F.lit(1)
-    shingles = n_words - SHINGLE_WORDS + 1
-    stretches = F.floor(shingles / 25) + 1
-    return F.greatest(F.lit(1), F.floor((shingles * 0.8 - 6 * stretches) / 3).cast("int"))
+    return F.array_min(F.aggregate(weights, start, step))
 
 
 def _fingerprints(words: Column, length: int, stride: int) -> Column:
@@ -112,13 +109,45 @@ def _block_keys(fingerprint: str, length: int) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    """Distinct shingle hashes; a shorter text is one shingle, an empty one none."""
+    """Shingle hashes in order; a shorter text is one shingle, an empty one none."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
     return F.when(
-        F.size(words) > 0, F.array_distinct(F.transform(starts, lambda s: F.xxhash64(F.slice(words, s, SHINGLE_WORDS))))
+        F.size(words) > 0, F.transform(starts, lambda s: F.xxhash64(F.slice(words, s, SHINGLE_WORDS)))
     ).otherwise(F.array().cast("array<long>"))
 
 
+def _item_windows(items: DataFrame, by_shingle: DataFrame, similarity: float) -> DataFrame:
+    """``item_id, words, length, starts``: the windows by which each item is found.
+
+    ``by_shingle`` has ``item_id, shingle, n, weight`` with ``n`` the number of
+    times the item has the shingle.
+    """
+    item = Window.partitionBy("item_id")
+    heaviest = item.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    may_lack = F.sum("weight").over(item) * (1 - similarity) + 1e-9
+    ranked = by_shingle.select(
+        "item_id",
+        "shingle",
+        may_lack.alias("may_lack"),
+        (F.coalesce(F.sum("weight").over(heaviest), F.lit(0.0)) <= may_lack).alias("needed"),
+        # A repeated shingle is not lost with one of its places.
+        F.when(F.col("n") == 1, F.col("weight")).otherwise(0.0).alias("weight"),
+    )
+    placed = items.select("item_id", "words", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
+    texts = placed.join(ranked, ["item_id", "shingle"]).groupBy("item_id", "words").agg(
+        F.sort_array(F.collect_list(F.struct("at", "weight", "needed"))).alias("places"), F.first("may_lack").alias("may_lack")
+    )
+    unbroken = cheapest_breakup(F.transform("places", lambda p: p["weight"])) > F.col("may_lack")
+    return texts.select(
+        "item_id",
+        "words",
+        F.when(unbroken, WINDOW_WORDS).otherwise(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).alias("length"),
+        F.when(unbroken, F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1))
+        .otherwise(F.transform(F.filter("places", lambda p: p["needed"]), lambda p: p["at"] + 1))
+        .alias("starts"),
+    )
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -137,39 +166,36 @@ def benchmark_matches(
     items = benchmark.select(F.col(item_column).alias("item_id"), _words(item_text_column).alias("words")).where(
         F.col("item_id").isNotNull() & (F.size("words") > 0)
     )
-    lengths = items.select(F.least(F.size("words"), F.lit(13)).alias("n")).distinct().collect()  # 13 rows at most
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     n_items = items.count()
     near = lambda side: F.broadcast(side) if n_items <= BROADCAST_ITEMS else side
 
+    by_shingle = items.select("item_id", F.explode(_shingles(F.col("words"))).alias("shingle")).groupBy("item_id", "shingle").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    weights = by_shingle.groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight"))
+    by_shingle = materialize(by_shingle.join(weights, "shingle"), "benchmark-shingles")
+    windows = materialize(_item_windows(items, by_shingle, similarity), "benchmark-windows")
+
     found = []
-    for length, stride in sorted({window_for(row["n"]) for row in lengths}):
-        sized = items.where(
-            reduce(
-                lambda a, b: a | b,
-                (F.least(F.size("words"), F.lit(13)) == r["n"] for r in lengths if window_for(r["n"]) == (length, stride)),
-            )
-        )
-        offsets = F.explode(F.sequence(F.lit(1), F.size("words") - length + 1))
+    for length in sorted(row["length"] for row in windows.select("length").distinct().collect()):  # 6 rows at most
+        stride = WINDOW_STRIDE if length == WINDOW_WORDS else 1
         item_windows = (
-            sized.select("item_id", "words", offsets.alias("first"))
+            windows.where(F.col("length") == length)
+            .select("item_id", "words", F.explode("starts").alias("first"))
             .select(
                 "item_id",
-                least_windows(F.size("words"), length).alias("least"),
                 F.explode(_fingerprints(F.slice("words", F.col("first"), length), length, stride)).alias("item_print"),
             )
             .distinct()
             .withColumn("key", _block_keys("item_print", length))
         )
         doc_windows = texts.select(
-            "doc_id", F.posexplode(_fingerprints(_words("text"), length, stride)).alias("at", "print")
+            "doc_id", F.explode(_fingerprints(_words("text"), length, stride)).alias("print")
         ).withColumn("key", _block_keys("print", length))
         found.append(
             doc_windows.join(near(item_windows), "key")
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .groupBy("doc_id", "item_id")
-            .agg(F.count_distinct("at").alias("windows"), F.first("least").alias("least"))
-            .where("windows >= least")
             .select("doc_id", "item_id")
         )
     if not found:
@@ -177,9 +203,7 @@ def benchmark_matches(
     # Stored, so that Spark knows its size when it plans the join with the texts.
     candidates = materialize(reduce(DataFrame.unionByName, found).distinct(), "benchmark-candidates")
 
-    by_shingle = items.select("item_id", F.explode(_shingles(F.col("words"))).alias("shingle")).distinct()
-    weights = by_shingle.groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight"))
-    weighted = by_shingle.join(weights, "shingle").groupBy("item_id").agg(
+    weighted = by_shingle.groupBy("item_id").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("shingles"), F.sum("weight").alias("total")
     )
     held = F.array_intersect(F.transform("shingles", lambda s: s["shingle"]), _bound(_words("text"), _shingles))

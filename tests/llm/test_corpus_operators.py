@@ -117,6 +117,28 @@ def test_benchmark_matches_equal_brute_force(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
 
 
+def test_benchmark_items_with_a_common_prompt_equal_brute_force(spark):
+    rng = random.Random(8)
+    prompt, items, docs = [_word(rng) for _ in range(40)], {}, {}
+    for item in range(60):
+        own = [_word(rng) for _ in range(rng.choice([3, 8, 12, 20, 30]))]
+        items[item] = prompt + own if item < 50 else own + [_word(rng) for _ in range(21)]
+        for copy in range(6):
+            changed = list(own if copy % 2 and item < 50 else items[item])
+            for _ in range(copy // 2):
+                changed.insert(rng.randrange(len(changed)), _word(rng))
+            docs[item * 10 + copy] = [_word(rng) for _ in range(rng.randrange(9))] + changed + [_word(rng) for _ in range(9)]
+    shingles = {i: _shingles(words, 5) for i, words in items.items()}
+    used, want = Counter(s for own in shingles.values() for s in own), set()
+    for doc, words in docs.items():
+        held = _shingles(words, 5)
+        for item, own in shingles.items():
+            if sum(1 / used[s] for s in own & held) >= 0.8 * sum(1 / used[s] for s in own) - 1e-9:
+                want.add((doc, item))
+    frames = [spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{name} long, text string") for name, rows in (("doc_id", docs), ("item_id", items))]
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_matches(*frames).collect()} == want
+
+
 def test_chat_format_reads_back_whatever_the_texts_hold(spark):
     parts = ["\\", "<|", "<", "|", "<|end|>", "<|next|>", "<|text|>", "é", "\n", "ok", ""]
     rng = random.Random(6)
