@@ -13,7 +13,7 @@ import pytest
 
 from slotscope.llm.chat_format import conversation_digests, formatted_conversations
 from slotscope.llm.decontamination import benchmark_matches
-from slotscope.llm.license_scan import license_notices
+from slotscope.llm.license_scan import license_notices, standard_templates
 from slotscope.llm.near_duplicates import near_duplicate_groups
 from slotscope.llm.quality import quality_scores
 from slotscope.llm.ring_sharding import with_shards
@@ -163,6 +163,24 @@ def test_license_notices_are_found_and_similar_ones_told_apart(spark):
     assert got == {(1, "GPL-3.0"), (2, "MIT")}
 
 
+def test_license_texts_headers_and_spdx_lines_are_found(spark):
+    texts = {name: own[-1] for name, own in standard_templates().items()}
+    header = "# Licensed under the Apache License, Version 2.0 (the “License”);\n# you may not use this file except in compliance"
+    gpl = "it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 2 of the License, or\n * (at your option) any later version."
+    cases = [
+        (header, "Apache-2.0"),
+        ("/* This program is free software; you can redistribute it and/or modify\n * " + gpl, "GPL-2.0"),
+        ("Released under the MIT License, see the file", "MIT"),
+        ("// SPDX-License-Identifier: MIT\nint main", "MIT"),
+        ("x SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 3 or later", "GPL-3.0"),
+        *((f"Copyright (c) 2020 A. Name\n\n{text}\nand more", name) for name, text in texts.items()),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], DOCS)
+    got = sorted((r["doc_id"], r["license"]) for r in license_notices(docs).collect())
+    assert got == [(i, name) for i, (_, name) in enumerate(cases)]
+
+
 def test_misspelled_terms_match_within_one_letter():
     matcher = MisspellingMatcher(["rotten", "vile"])
     found = {w: matcher.match(w) for w in ("rotten", "roten", "rottten", "r0tten", "rooten", "rtten", "vile", "vole", "rot")}
