@@ -29,9 +29,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies.
+
+    Of rows that repeat a doc_id the first in the order of the columns is kept.
+    Only those rows are shuffled with their texts.
+    """
     copies = materialize(near_duplicate_groups(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = materialize(ids.where("n > 1").select("doc_id"), "repeated-documents")
+    rest = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    firsts = rest.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(firsts.select("row.*"))
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

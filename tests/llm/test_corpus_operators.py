@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import one_of_each_group
 from slotscope.llm.chat_format import conversation_digests, formatted_conversations
 from slotscope.llm.decontamination import benchmark_matches
 from slotscope.llm.license_scan import license_notices, standard_templates
@@ -56,6 +57,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_rows_that_repeat_an_id_are_kept_once(spark):
+    rows = [(1, "one two three four five six")] * 30 + [(2, "one two three four five six")] * 3
+    rows += [(3, "b other words"), (3, "a other words"), (4, "alone"), (None, "no id"), (None, "no id either")]
+    got = one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    want = [(1, rows[0][1]), (3, "a other words"), (4, "alone"), (None, "no id"), (None, "no id either")]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = random.Random(4)
     vectors = [(i, [rng.uniform(-1, 1) for _ in range(20)]) for i in range(300)]
