@@ -6,54 +6,117 @@ Filling every slot with the released block of the earliest deadline meets all
 deadlines when the weights add up to one, so at any point of the mix each
 source is less than one block from its target.
 
-With weights as whole shares of a period the schedule repeats.  One period is
-scheduled ahead; a document's slot then follows from its number within its
-source, for any amount of data at once.
+The schedule follows from how many blocks each source has placed so far.  The
+driver runs through it once and keeps those numbers for every ``SEGMENT`` slots
+only; tasks repeat the segments and write the slot of every block.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscope.llm.ring_sharding import literal_rows
+from slotscope.session import materialize
 
-PERIOD = 1000
+SEGMENT = 1 << 14  # slots
 BLOCK_DOCS = 64
-CELLS = 4096
+_WHOLE = 1 << 40  # weights are whole parts of this, so that slots are exact
 
 
-def period_shares(weights: Sequence[float], period: int = PERIOD) -> list[int]:
-    """Whole shares of a period by largest remainder, at least one each."""
-    period = max(period, 4 * len(weights))
-    total = sum(weights)
-    exact = [w / total * (period - len(weights)) for w in weights]
-    shares = [int(x) for x in exact]
-    by_rest = sorted(range(len(exact)), key=lambda i: (shares[i] - exact[i], i))
-    for i in by_rest[: period - len(weights) - sum(shares)]:
-        shares[i] += 1
-    return [s + 1 for s in shares]
+class PfairSchedule:
+    """Deals slots to sources by their shares, earliest deadline first.
+
+    When the source whose turn it is has no block left, the others go on by
+    their own shares from there.  ``slot``, ``start``, ``base`` and ``taken``
+    are all its state: the next slot, the slot since which the present sources
+    share, and the blocks each source had placed by then and has placed now.
+    """
+
+    def __init__(
+        self,
+        shares: Sequence[int],
+        blocks: Sequence[int],
+        slot: int = 0,
+        start: int = 0,
+        base: Sequence[int] = (),
+        taken: Sequence[int] = (),
+    ) -> None:
+        self.shares, self.blocks, self.slot = shares, blocks, slot
+        self.taken = list(taken) or [0] * len(shares)
+        self._share_from(start, list(base) or [0] * len(shares))
+
+    def _share_from(self, start: int, base: list[int]) -> None:
+        self.start, self.base = start, base
+        sources = [s for s, n in enumerate(self.blocks) if base[s] < n]
+        self.whole = sum(self.shares[s] for s in sources)
+        self.released: list[tuple[int, int]] = []
+        self.coming = [(self._release(s), s) for s in sources]
+        heapq.heapify(self.coming)
+
+    def _release(self, source: int) -> int:
+        return (self.taken[source] - self.base[source]) * self.whole // self.shares[source]
+
+    def _deadline(self, source: int) -> int:
+        return -(-(self.taken[source] - self.base[source] + 1) * self.whole // self.shares[source])
+
+    def deal(self) -> int:
+        """The source of the next slot."""
+        while True:
+            while self.coming and self.coming[0][0] <= self.slot - self.start:
+                source = heapq.heappop(self.coming)[1]
+                heapq.heappush(self.released, (self._deadline(source), source))
+            source = heapq.heappop(self.released)[1]
+            if self.taken[source] < self.blocks[source]:
+                break
+            self._share_from(self.slot, list(self.taken))
+        self.taken[source] += 1
+        self.slot += 1
+        heapq.heappush(self.coming, (self._release(source), source))
+        return source
 
 
 def pfair_period(shares: Sequence[int]) -> list[int]:
     """The source of every slot of one period, earliest deadline first."""
-    period = sum(shares)
-    released: list[tuple[int, int, int]] = []
-    coming = [(0, s, 0) for s in range(len(shares))]
-    heapq.heapify(coming)
-    slots = []
-    for slot in range(period):
-        while coming and coming[0][0] <= slot:
-            _, source, block = heapq.heappop(coming)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        slots.append(source)
-        if block + 1 < shares[source]:
-            heapq.heappush(coming, ((block + 1) * period // shares[source], source, block + 1))
-    return slots
+    schedule = PfairSchedule(shares, shares)
+    return [schedule.deal() for _ in range(sum(shares))]
+
+
+def _segments(shares: Sequence[int], sizes: Sequence[int], block_docs: int) -> tuple[list[dict], int]:
+    """The schedule's state at every segment, and the slot in which the first source runs out."""
+    blocks = [-(-n // block_docs) for n in sizes]
+    schedule, segments, end = PfairSchedule(shares, blocks), [], None
+    for slot in range(sum(blocks)):
+        if slot % SEGMENT == 0:
+            state = {"slot": slot, "start": schedule.start, "base": schedule.base, "taken": list(schedule.taken)}
+            segments.append(state)
+        source = schedule.deal()
+        if end is None and (schedule.start or schedule.taken[source] * block_docs > sizes[source]):
+            end = slot
+    return segments, sum(blocks) if end is None else end
+
+
+def _timetable_task(names: Sequence[str | None], shares: Sequence[int], blocks: Sequence[int]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for state in batch.to_pylist():
+                schedule = PfairSchedule(shares, blocks, **state)
+                slots = range(state["slot"], min(state["slot"] + SEGMENT, sum(blocks)))
+                dealt = [(source, schedule.taken[source] - 1) for source in (schedule.deal() for _ in slots)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([names[source] for source, _ in dealt], pa.string()),
+                        pa.array([block for _, block in dealt], pa.int64()),
+                        pa.array(slots, pa.int64()),
+                    ],
+                    names=["source", "block", "at"],
+                )
+
+    return run
 
 
 def mixed(
@@ -67,8 +130,8 @@ def mixed(
     """``docs`` with ``mix_slot``, ``mix_offset`` and ``on_target``.
 
     Read in the order of ``mix_slot, mix_offset``, the sources follow their
-    weights.  ``on_target`` is true up to the slot in which the first source
-    runs out; the sources that remain keep their proportions.  No document is
+    weights, each less than a block from its target.  ``on_target`` is true up to the slot in which the first source
+    runs out; from there the sources that remain keep their proportions.  No document is
     left out or repeated.  Without ``weights``, a source's weight is its number
     of documents to the power of ``smoothing``, which lifts small sources.
     Within a source the order is random but fixed.  A null source is a source;
@@ -95,17 +158,15 @@ def mixed(
         wanted = [sizes[s] ** smoothing for s in names]
     else:
         wanted = [weights.get(s) or min(w for w in weights.values() if w > 0) for s in names]
-    shares = period_shares(wanted) if names else []
-    slots = pfair_period(shares)
-    taken, timetable, ends = [0] * len(names), [], []
-    for slot, s in enumerate(slots):
-        timetable.append({"source": names[s], "turn": taken[s], "share": shares[s], "at": slot})
-        taken[s] += 1
-    for name, share in zip(names, shares):
-        full = sizes[name] // block_docs
-        at = [t["at"] for t in timetable if t["source"] == name]
-        ends.append(full // share * len(slots) + at[full % share])
-    turns = literal_rows(docs.sparkSession, timetable, "source: string, turn: long, share: long, at: long")
+    shares = [max(1, round(w / sum(wanted) * _WHOLE)) for w in wanted]
+    segments, end = _segments(shares, [sizes[s] for s in names], block_docs)
+    states = literal_rows(docs.sparkSession, segments, "slot: long, start: long, base: array<long>, taken: array<long>")
+    blocks = [-(-sizes[s] // block_docs) for s in names]
+    # Stored, so that Spark knows its size when it plans the join with the documents.
+    timetable = materialize(
+        states.repartition("slot").mapInArrow(_timetable_task(names, shares, blocks), "source string, block long, at long"),
+        "mix-timetable",
+    )
 
     within = Window.partitionBy("source", "cell").orderBy("position", F.xxhash64("data"))
     numbered = (
@@ -117,26 +178,15 @@ def mixed(
         )
         .select("d.source", "data", (F.col("start") + F.col("place")).alias("number"))
     )
-    block = F.floor(F.col("number") / block_docs)
-    shares_of = literal_rows(
-        docs.sparkSession, [{"source": n, "share": s} for n, s in zip(names, shares)], "source: string, share: long"
-    )
-    placed = (
-        numbered.alias("n")
-        .join(F.broadcast(shares_of.alias("w")), F.col("n.source").eqNullSafe(F.col("w.source")))
-        .select("n.source", "data", "number", block.alias("block"), "w.share")
-        .alias("n")
-        .join(
-            F.broadcast(turns.alias("t")),  # one row per slot of the period
-            F.col("n.source").eqNullSafe(F.col("t.source")) & (F.col("n.block") % F.col("n.share") == F.col("t.turn")),
-        )
+    placed = numbered.withColumn("block", F.floor(F.col("number") / block_docs)).alias("n").join(
+        timetable.alias("t"),
+        F.col("n.source").eqNullSafe(F.col("t.source")) & (F.col("n.block") == F.col("t.block")),
     )
-    slot = F.floor(F.col("block") / F.col("n.share")) * max(1, len(slots)) + F.col("at")
     return placed.select(
         "data.*",
-        slot.alias("mix_slot"),
+        F.col("at").alias("mix_slot"),
         (F.col("number") % block_docs).cast("int").alias("mix_offset"),
-        (slot < min(ends, default=0)).alias("on_target"),
+        (F.col("at") < end).alias("on_target"),
     )
 
 

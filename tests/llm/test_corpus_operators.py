@@ -107,6 +107,20 @@ def test_mixing_keeps_every_row(spark):
     assert mixed(rows.limit(0)).count() == 0
 
 
+def test_long_mixes_stay_within_a_block_of_the_targets(spark):
+    sizes = {"hot": 12000} | {f"s{i}": 1000 + i for i in range(20)}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, n int").selectExpr("source", "explode(sequence(1, n)) AS doc_id")
+    total = sum(n**0.7 for n in sizes.values())
+    got = sorted((r["mix_slot"], r["source"], r["on_target"]) for r in mixed(rows, block_docs=1).collect())
+    assert [slot for slot, _, _ in got] == list(range(sum(sizes.values())))
+    counts = Counter()
+    for slot, source, on_target in got:
+        counts[source] += 1
+        if on_target:
+            assert all(abs(counts[s] - (slot + 1) * n**0.7 / total) < 1 for s, n in sizes.items())
+    assert sum(on_target for _, _, on_target in got) > 20_000
+
+
 def test_benchmark_matches_equal_brute_force(spark):
     rng = random.Random(5)
     items, docs, want = [(99, None), (98, "")], [(-1, None), (-2, "")], set()
