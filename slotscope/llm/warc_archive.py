@@ -16,6 +16,7 @@ Paths go through ``pyarrow.fs``, which reaches local, HDFS, S3 and GCS paths.
 from __future__ import annotations
 
 import hashlib
+import json
 import posixpath
 import uuid
 import zlib
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.session import materialize
@@ -131,6 +132,45 @@ def _publish_task(folder: str):
     return run
 
 
+def _range_of(page_id: Column, edges: list[int]) -> Column:
+    """How many of the sorted edges are at or below an id, by binary search."""
+    known = F.from_json(F.lit(json.dumps(edges)), "array<long>")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(edges).bit_length() or 1))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= page_id, at + step).otherwise(at)
+    )
+
+
+def _shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
+    """The first id of every shard but the first, from rows of ``page_id, bytes``.
+
+    Ids are counted in ranges; a range that holds too much is split again, so
+    that gaps between ids do not matter.
+    """
+    edges: list[int] = []
+    while True:
+        ranges = (
+            sizes.groupBy(_range_of(F.col("page_id"), edges).alias("range"))
+            .agg(F.sum("bytes").alias("bytes"), F.min("page_id").alias("low"), F.max("page_id").alias("high"))
+            .collect()  # a few times RANGES rows at most
+        )
+        most = max(shard_bytes, 4 * sum(r["bytes"] for r in ranges) // RANGES)
+        large = [r for r in ranges if r["bytes"] > most and r["low"] < r["high"]]
+        if not large:
+            break
+        for r in large:
+            width = (r["high"] - r["low"]) // (RANGES // len(large)) + 1
+            edges.extend(range(r["low"] + width, r["high"] + 1, width))
+        edges.sort()
+    starts, before, last = [], 0, 0
+    for r in sorted(ranges, key=lambda r: r["range"]):
+        if before // shard_bytes != last:
+            starts.append(r["low"])
+            last = before // shard_bytes
+        before += r["bytes"]
+    return starts
+
+
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -160,22 +200,15 @@ def write_archive(
         .select("digest", "holder"),
         "shared-payloads",
     )
-    # Shards are runs of equally wide id ranges that add up to about one size.
-    edges = pages.agg(F.min("page_id").cast("long").alias("low"), F.max("page_id").cast("long").alias("high")).first()
-    low, width = edges["low"] or 0, ((edges["high"] or 0) - (edges["low"] or 0)) // RANGES + 1
-    in_range = F.floor((F.col("page_id") - low) / width).cast("int")
-    sizes = rows.groupBy(in_range.alias("range")).agg(F.sum(F.octet_length("payload") + 500).alias("bytes"))
-    up_to = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # over RANGES rows
-    shards = sizes.select("range", F.floor((F.sum("bytes").over(up_to) - F.col("bytes")) / shard_bytes).cast("int").alias("shard"))
+    sizes = materialize(rows.select("page_id", (F.octet_length("payload") + 500).alias("bytes")), "page-sizes")
+    shard = _range_of(F.col("page_id"), _shard_starts(sizes, shard_bytes))
 
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(posixpath.join(path, "_temporary"), recursive=True)
     placed = (
         rows.join(shared, "digest", "left")
-        .withColumn("range", in_range)
-        .join(F.broadcast(shards), "range")
         .select(
-            "shard", "page_id", "url", "payload", "digest", F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("refers_to")
+            shard.alias("shard"), "page_id", "url", "payload", "digest", F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("refers_to")
         )
         .repartitionByRange("shard")
         .sortWithinPartitions("shard", "page_id", "digest", "url")

@@ -263,3 +263,12 @@ def test_archive_round_trip_and_repeated_publishing(spark, tmp_path):
         assert row["refers_to"] == (None if first else 36)
         assert row["payload_digest"] == hashlib.sha1((html or "").encode()).hexdigest()
         assert (bytes(row["payload"]) if first else None) == ((html or "").encode() if first else None)
+
+
+def test_archive_shards_are_even_when_ids_have_gaps(spark, tmp_path):
+    pages = [(i, f"http://x.example/{i}", f"page {i}") for i in [*range(400), 10**15]]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    folder = f"file://{tmp_path}/archive"
+    manifest = write_archive(frame, folder, shard_bytes=20_000).groupBy("shard").sum("records").collect()
+    assert len(manifest) >= 10 and max(n for _, n in manifest) <= 45
+    assert read_archive(spark, folder).count() == 401
