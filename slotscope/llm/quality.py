@@ -7,8 +7,8 @@ sure of for the other, which then trains on them as well.  At the end both
 views are calibrated and combined on the documents that people labelled, and
 the combination scores every document.
 
-Training uses a bounded sample, picked by a hash of the id; scoring and
-feature extraction run over all documents.
+Of the labelled documents a bounded sample is used, picked by a hash of the id;
+all unlabelled ones take part.  Features are extracted once and stored.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from slotscope.llm.wordhash import text_chunks, word_hashes
 from slotscope.session import materialize
 
 LABELLED_ROWS = 10_000
-UNLABELLED_ROWS = 10_000
 ROUNDS = 2
 CONFIDENT = 0.95
 SOURCE_BUCKETS = 16
@@ -120,18 +119,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     Unless both classes are labelled, nothing can be learned and every score
     is 0.5.
     """
-    by_hash = lambda rows, n: rows.orderBy(F.xxhash64(id_column), id_column).limit(n)
-    known = labels.select(id_column, F.col("quality").cast("double").alias("label")).where(f"label is not null and {id_column} is not null")
-    sample = by_hash(known.distinct(), LABELLED_ROWS)
-    others = by_hash(
-        docs.select(id_column).where(f"{id_column} is not null").distinct().join(known, id_column, "left_anti"), UNLABELLED_ROWS
-    ).withColumn("label", F.lit(None).cast("double"))
-    chosen = docs.join(F.broadcast(sample.unionByName(others).select(id_column).distinct()), id_column)
-    features = document_features(chosen, id_column, text_column)
-    training = materialize(
-        features.join(sample.select(F.col(id_column).alias("id"), "label"), "id", "left"), "quality-sample"
+    known = labels.select(F.col(id_column).cast("long").alias("id"), F.col("quality").cast("double").alias("label")).where(
+        "label is not null and id is not null"
     )
-    labelled = training.where("label is not null")
+    sample = known.distinct().orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
+    marks = known.select("id", F.lit(True).alias("known")).distinct()
+    features = materialize(document_features(docs, id_column, text_column).join(marks, "id", "left"), "quality-features")
+    labelled = materialize(features.where("known").join(F.broadcast(sample), "id"), "quality-sample")
     if labelled.select("label").distinct().count() < 2:
         half = F.lit(0.5)
         return docs.select(F.col(id_column).alias("doc_id"), half.alias("content_score"), half.alias("metadata_score"), half.alias("score"))
@@ -139,7 +133,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     views = ("content", "metadata")
     models = {view: _fitted(labelled, view) for view in views}
     for _ in range(ROUNDS):
-        guessed = _scored(training.where("label is null").drop("label"), models)
+        guessed = _scored(features.where("known is null"), models)
         taught = {}
         for learner, teacher in (views, views[::-1]):
             sure = guessed.where((F.col(f"{teacher}_good") >= CONFIDENT) | (F.col(f"{teacher}_good") <= 1 - CONFIDENT))
@@ -151,7 +145,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         return rows.withColumn("views", array_to_vector(F.array(_logit("content_good"), _logit("metadata_good"))))
 
     calibration = _fitted(combined(_scored(labelled, models)), "views")
-    scored = _scored(combined(_scored(document_features(docs, id_column, text_column), models)), {"views": calibration})
+    scored = _scored(combined(_scored(features, models)), {"views": calibration})
     return scored.select(
         F.col("id").alias("doc_id"), F.col("content_good").alias("content_score"), F.col("metadata_good").alias("metadata_score"), F.col("views_good").alias("score")
     )

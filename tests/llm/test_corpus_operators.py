@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from corpus_pipeline import one_of_each_group
+from slotscope.llm import quality
 from slotscope.llm.chat_format import conversation_digests, formatted_conversations
 from slotscope.llm.decontamination import benchmark_matches
 from slotscope.llm.license_scan import license_notices, standard_templates
@@ -249,6 +250,15 @@ def test_quality_on_held_out_documents(labelled):
     assert sum((got[i] >= 0.5) == (i % 7 != 0) for i in range(400, 600)) >= 190
 
 
+def test_all_unlabelled_documents_take_part_in_training(spark, labelled, monkeypatch):
+    docs, labels = labelled
+    more = spark.range(10_000, 22_000).selectExpr("id AS doc_id", "concat('some plain words ', id, ' and a few more of them') AS text")
+    sizes, fitted = [], quality._fitted
+    monkeypatch.setattr(quality, "_fitted", lambda rows, view: sizes.append(rows.count()) or fitted(rows, view))
+    assert quality_scores(docs.union(more), labels).count() == 12_602
+    assert max(sizes) > 12_000
+
+
 def test_archive_round_trip_and_repeated_publishing(spark, tmp_path):
     pages = [(i, f"http://x.example/{i}", "é" * 600 if i % 4 == 0 else f"page {i}") for i in range(40)] + [(50, None, None)]
     folder = f"file://{tmp_path}/archive"
