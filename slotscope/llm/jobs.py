@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.llm.decontamination import benchmark_matches
+from slotscope.llm.filter_audit import filter_interactions
 from slotscope.llm.license_scan import license_notices
 from slotscope.llm.near_duplicates import near_duplicate_groups
+from slotscope.llm.piece_encoding import read_model, with_decoded_text, with_piece_ids
 from slotscope.llm.quality import quality_scores
 from slotscope.llm.ring_sharding import with_shards
 from slotscope.llm.source_mixing import mixed
 from slotscope.llm.toxicity import held_out, toxicity_scores
 from slotscope.llm.vector_search import quantized, top_k_products
 from slotscope.llm.warc_archive import read_archive, write_archive
+from slotscope.llm.whitening import whitened
 from slotscope.session import scratch_path
 from slotscope.sources.tables import table_path
 
@@ -90,3 +93,27 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove in each of their 120 orders, for every source."""
+    return filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings, as whole numbers, on their eight principal components."""
+    rows = quantized(table(spark, folder, "embeddings"), "vec_id", "embedding", scale=1024)
+    shifted = rows.select("id", F.transform("vector", lambda x: x + 100_000).alias("vector"))
+    return whitened(shifted, components=8).withColumnRenamed("id", "vec_id")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    model = read_model()
+    encoded = with_piece_ids(table(spark, folder, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
+    return with_decoded_text(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

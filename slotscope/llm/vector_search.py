@@ -37,7 +37,7 @@ def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int
     )
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
+def vector_matrix(column: pa.Array) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -107,7 +107,7 @@ def _pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROW_BLOCK):
             part = batch.slice(start, ROW_BLOCK)
-            matrix = _matrix(part.column(1))
+            matrix = vector_matrix(part.column(1))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([part.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()], pa.binary()),
@@ -183,7 +183,7 @@ def _pack_queries_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for members in batch.column(1):
             values = members.values
             ids.append(values.field("id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes())
-            vectors.append(_matrix(values.field("vector")).tobytes())
+            vectors.append(vector_matrix(values.field("vector")).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(ids, pa.binary()), pa.array(vectors, pa.binary())],
             names=["block", "query_ids", "queries"],
