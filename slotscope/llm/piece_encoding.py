@@ -8,8 +8,9 @@ An Aho-Corasick automaton gives the longest piece at each position; it is
 taken if it suits the piece before, else the next shorter one is tried.  A
 position from which no piece leads on is marked as failed and never tried again.
 
-Where no piece of the model continues behind a blank, a text is encoded word by
-word, and each worker remembers the words it has met.
+Texts are cut where no piece of the model can lie across: before a blank, and
+between kinds of characters that no piece has both of, such as letters and marks.
+The parts are encoded one by one, and each worker remembers those it has met.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a space inside pieces
 ROWS_AT_ONCE = 500
-_REMEMBERED = 1 << 20  # words or pairs of pieces
+_REMEMBERED = 1 << 18  # words or pairs of pieces
 _REMEMBERED_LENGTH = 64  # longer words are rarely met again
 
 
@@ -69,11 +71,10 @@ class PieceEncoder:
         for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        across = re.compile(f"[^{BLANK}]{BLANK}")
-        self.words = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+" if not any(map(across.search, self.ids)) else r"(?s).+")
+        self.words = re.compile(_word_pattern(self.ids))
         self.shorter = _Memory(self._shorter)
         self.suits = _Memory(self._suits)
-        self.known = _Memory(lambda word: [i for piece in self.pieces(word) for i in self._piece_ids(piece)])
+        self.known = _Memory(lambda word: array("i", [i for p in self.pieces(word) for i in self._piece_ids(p)]).tobytes())
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging; equal scores go from left to right."""
@@ -97,7 +98,7 @@ class PieceEncoder:
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text in which spaces are already ``BLANK``."""
         size, suits, shorter = len(text), self.suits, self.shorter
-        longest = array("L", [1]) * size
+        longest = [1] * size
         for end, length in self.automaton.iter(text):
             longest[end - length + 1] = length  # later ends are longer pieces
         longest.append(0)
@@ -121,21 +122,37 @@ class PieceEncoder:
     def _piece_ids(self, piece: str) -> list[int]:
         return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin and end ids."""
         words = self.words.findall(self.processor.normalize(text))
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
-
-
-_encoders: dict[bytes, PieceEncoder] = {}
-
-
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
+
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """A pattern for parts of a text that no piece reaches across."""
+    pieces = [piece for piece in pieces if len(piece) > 1]
+    if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
+        return r"(?s:.+)"
+    kinds: dict[str, set[str]] = {}  # each character's kind: all those it is linked to by pieces
+    for piece in pieces:
+        merged = set(piece) - {BLANK}
+        for kind in {id(kinds[c]): kinds[c] for c in merged if c in kinds}.values():
+            merged |= kind
+        kinds |= dict.fromkeys(merged, merged)
+    groups = {id(kind): "".join(sorted(kind)) for kind in kinds.values()}
+    runs = "|".join(f"[{re.escape(group)}]+" for group in sorted(groups.values(), key=len, reverse=True))
+    return f"{BLANK}*(?:{runs}|[^{BLANK}])|{BLANK}+" if runs else "(?s:.)"
+
+
+@cache
 def _encoder(model: bytes) -> PieceEncoder:
     """One encoder per worker, which keeps its memory from task to task."""
-    if model not in _encoders:
-        _encoders.clear()
-        _encoders[model] = PieceEncoder(model)
-    return _encoders[model]
+    return PieceEncoder(model)
+
+
+@cache
+def _decoder(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
 
 
 def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
@@ -168,8 +185,10 @@ def with_piece_ids(docs: DataFrame, model: bytes, text_column: str = "text", end
 
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
-        end = [encoder.processor.eos_id()] if end_id else []
-        return pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.list_(pa.int32()))
+        end = np.array([encoder.processor.eos_id()] if end_id else [], np.int32)
+        found = [part for text in texts for part in (encoder.encode(text.as_py() or ""), end)]
+        ends = np.cumsum([0, *map(len, found)])[::2]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
 
     return _replaced(docs, text_column, "ids", ArrayType(IntegerType()), encoded)
 
@@ -181,7 +200,7 @@ def with_decoded_text(rows: DataFrame, model: bytes, ids_column: str = "ids") ->
     """
 
     def decoded(ids: pa.Array) -> pa.Array:
-        processor = _encoder(model).processor
+        processor = _decoder(model)
         return pa.array([processor.decode(one.as_py() or []) for one in ids], pa.string())
 
     return _replaced(rows, ids_column, "decoded", StringType(), decoded)

@@ -24,21 +24,21 @@ def encoder(model) -> PieceEncoder:
 @settings(max_examples=500, deadline=None)
 @given(st.text(max_size=60) | st.text(alphabet="aehinrst ▁\n0é漢", max_size=80))
 def test_any_text_is_encoded_as_by_the_library(encoder, text):
-    assert encoder.encode(text) == encoder.processor.encode(text)
+    assert encoder.encode(text).tolist() == encoder.processor.encode(text)
 
 
 def test_pieces_in_any_order_are_encoded_as_by_the_library(encoder):
     rng, pieces = random.Random(13), list(encoder.ids)
     for _ in range(5000):
         text = "".join(rng.choices(pieces, k=rng.randint(1, 7))).replace("▁", " ")
-        assert encoder.encode(text) == encoder.processor.encode(text)
+        assert encoder.encode(text).tolist() == encoder.processor.encode(text)
 
 
 @pytest.mark.parametrize("part", [" ", "a", "\n", "=", "é", "漢字", "ab" * 40])
 def test_long_runs_are_encoded_as_by_the_library(encoder, part):
     for n in (1, 2, 3, 17, 64, 1001):
         for text in (part * n, "x" + part * n + "the end"):
-            assert encoder.encode(text) == encoder.processor.encode(text)
+            assert encoder.encode(text).tolist() == encoder.processor.encode(text)
 
 
 def test_documents_are_encoded_and_read_back(spark, model, encoder):
