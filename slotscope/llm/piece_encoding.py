@@ -32,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a space inside pieces
 ROWS_AT_ONCE = 500
-_REMEMBERED = 1 << 18  # words or pairs of pieces
+_REMEMBERED = 1 << 19  # words or pairs of pieces
 _REMEMBERED_LENGTH = 64  # longer words are rarely met again
 
 
@@ -69,12 +69,14 @@ class PieceEncoder:
             raise ValueError("the model has no byte pieces")
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, len(piece))
+            if len(piece) > 1:
+                self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         self.words = re.compile(_word_pattern(self.ids))
         self.shorter = _Memory(self._shorter)
         self.suits = _Memory(self._suits)
-        self.known = _Memory(lambda word: array("i", [i for p in self.pieces(word) for i in self._piece_ids(p)]).tobytes())
+        self.packed = _Memory(lambda piece: array("i", self._piece_ids(piece)).tobytes())
+        self.known = _Memory(lambda word: b"".join(map(self.packed.__getitem__, self.pieces(word))))
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging; equal scores go from left to right."""
