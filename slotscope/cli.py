@@ -63,7 +63,7 @@ def run_all(spark: SparkSession, source: str, output: str) -> None:
         if path_exists(spark, os.path.join(output, name)):
             raise SystemExit(f"output {os.path.join(output, name)} exists; refusing to overwrite")
     long = materialize(
-        suite.all_schedule_reports(jobs.class_rows(spark, source), jobs.exam_rows(spark, source)),
+        suite.all_schedule_reports(jobs.class_rows(spark, source), jobs.exam_rows(spark, source, numbered=False)),
         "all-reports",
         partition_by=["report"],
     )

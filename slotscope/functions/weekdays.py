@@ -9,6 +9,9 @@ expansion is one SQL expression, so a report needs a single scan and an
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,6 +73,6 @@ def weekday_name(code: Column) -> Column:
 def weekday_mask(days: Column) -> Column:
     """The distinct weekdays of a day code as a seven-bit number (Monday is the
     lowest bit), so two codes share a weekday when ``mask_a & mask_b`` is not 0."""
-    bits = F.array(*[F.lit(1 << place) for place in range(len(DAY_ORDER))])
-    codes = F.array_distinct(meeting_codes(days))
-    return F.aggregate(codes, F.lit(0), lambda mask, code: mask + F.get(bits, _position(code) - 1))
+    letters = meeting_letters(days)
+    bits = [F.when(F.instr(letters, day) > 0, 1 << place).otherwise(0) for place, day in enumerate(DAY_ORDER)]
+    return F.when(letters.isNotNull(), reduce(add, bits))

@@ -17,7 +17,7 @@ from slotscope.plans import learning
 from slotscope.plans import overviews as ov
 from slotscope.plans import quality as qa
 from slotscope.plans import report_suite as suite
-from slotscope.plans import rooms
+from slotscope.plans import exam_timetable, room_moves, rooms
 from slotscope.plans import saved_reports as saved
 from slotscope.plans import typed_sections as typed
 from slotscope.sources.ingest import (
@@ -30,14 +30,17 @@ from slotscope.sources.tables import read_lines, read_table
 from slotscope.streaming import catchup
 
 
-def class_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed class rows parsed from the folder's delivered class lines."""
-    return parse_class_lines(read_lines(spark, folder, "section_lines"))
+def class_rows(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    """Typed class rows parsed from the folder's delivered class lines.
 
+    Jobs that need no order of the lines pass ``numbered=False``, which spares
+    text files a stored copy."""
+    return parse_class_lines(read_lines(spark, folder, "section_lines", numbered))
 
-def exam_rows(spark: SparkSession, folder: str) -> DataFrame:
+
+def exam_rows(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """Typed exam rows parsed from the folder's delivered exam lines."""
-    return parse_exam_lines(read_lines(spark, folder, "exam_lines"))
+    return parse_exam_lines(read_lines(spark, folder, "exam_lines", numbered))
 
 
 # --- ingestion -------------------------------------------------------------
@@ -63,12 +66,12 @@ def course_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_meetings(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and weekday, the weekly meetings implied by scheduled day codes."""
-    return cr.weekday_meetings(class_rows(spark, folder))
+    return cr.weekday_meetings(class_rows(spark, folder, numbered=False))
 
 
 def top_time_slots(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest semester and time-slot pairs, one per distinct section count."""
-    return cr.top_time_slots(class_rows(spark, folder))
+    return cr.top_time_slots(class_rows(spark, folder, numbered=False))
 
 
 def buildings_at_capacity(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +81,7 @@ def buildings_at_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_building_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest summed building utilizations, one per distinct sum."""
-    return cr.top_building_utilization(class_rows(spark, folder))
+    return cr.top_building_utilization(class_rows(spark, folder, numbered=False))
 
 
 def courses_at_capacity(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,67 +96,67 @@ def top_course_enrollment(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and department, the summed truncated utilization."""
-    return cr.department_utilization(class_rows(spark, folder))
+    return cr.department_utilization(class_rows(spark, folder, numbered=False))
 
 
 def top_department_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest department enrollments, one per distinct total."""
-    return cr.top_department_enrollment(class_rows(spark, folder))
+    return cr.top_department_enrollment(class_rows(spark, folder, numbered=False))
 
 
 def building_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and building, the scheduled sections held there."""
-    return cr.building_sections(class_rows(spark, folder))
+    return cr.building_sections(class_rows(spark, folder, numbered=False))
 
 
 def building_students_served(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and building, enrollment served, negative values included."""
-    return cr.building_students_served(class_rows(spark, folder))
+    return cr.building_students_served(class_rows(spark, folder, numbered=False))
 
 
 def department_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and department, scheduled sections with enrollment >= 0."""
-    return cr.department_sections(class_rows(spark, folder))
+    return cr.department_sections(class_rows(spark, folder, numbered=False))
 
 
 def online_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester, scheduled online sections from lines without surplus fields."""
-    return cr.online_sections(class_rows(spark, folder))
+    return cr.online_sections(class_rows(spark, folder, numbered=False))
 
 
 def seminar_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester, scheduled sections with 'Seminar' in the title."""
-    return cr.seminar_sections(class_rows(spark, folder))
+    return cr.seminar_sections(class_rows(spark, folder, numbered=False))
 
 
 def department_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and department, total enrollment of scheduled sections."""
-    return cr.department_enrollment(class_rows(spark, folder))
+    return cr.department_enrollment(class_rows(spark, folder, numbered=False))
 
 
 def top_building_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest building enrollments (enrollment >= 0), one per total."""
-    return cr.top_building_enrollment(class_rows(spark, folder))
+    return cr.top_building_enrollment(class_rows(spark, folder, numbered=False))
 
 
 def time_slot_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and time slot, the scheduled sections."""
-    return cr.time_slot_sections(class_rows(spark, folder))
+    return cr.time_slot_sections(class_rows(spark, folder, numbered=False))
 
 
 def building_exams(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and building, the valid exam listings held there."""
-    return er.building_exams(exam_rows(spark, folder))
+    return er.building_exams(exam_rows(spark, folder, numbered=False))
 
 
 def semester_exams(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester, the valid exam listings."""
-    return er.semester_exams(exam_rows(spark, folder))
+    return er.semester_exams(exam_rows(spark, folder, numbered=False))
 
 
 def department_exams(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and department, the valid exam listings it sets."""
-    return er.department_exams(exam_rows(spark, folder))
+    return er.department_exams(exam_rows(spark, folder, numbered=False))
 
 
 # --- all reports in one run ------------------------------------------------
@@ -161,7 +164,7 @@ def department_exams(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_schedule_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty reports over delivered lines, as one long tagged result."""
-    return suite.all_schedule_reports(class_rows(spark, folder), exam_rows(spark, folder))
+    return suite.all_schedule_reports(class_rows(spark, folder), exam_rows(spark, folder, numbered=False))
 
 
 def stored_class_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,27 +183,27 @@ def stored_exam_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def semester_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per semester: sections, enrollment, online, seminar, exams."""
-    return ov.semester_overview(class_rows(spark, folder), exam_rows(spark, folder))
+    return ov.semester_overview(class_rows(spark, folder, numbered=False), exam_rows(spark, folder, numbered=False))
 
 
 def department_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and department: sections, enrollment, utilization, exams."""
-    return ov.department_overview(class_rows(spark, folder), exam_rows(spark, folder))
+    return ov.department_overview(class_rows(spark, folder, numbered=False), exam_rows(spark, folder, numbered=False))
 
 
 def building_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and building: sections, students served, exams hosted."""
-    return ov.building_overview(class_rows(spark, folder), exam_rows(spark, folder))
+    return ov.building_overview(class_rows(spark, folder, numbered=False), exam_rows(spark, folder, numbered=False))
 
 
 def departments_without_exams(spark: SparkSession, folder: str) -> DataFrame:
     """Departments with sections in a semester with exams but none of their own."""
-    return ov.departments_without_exams(class_rows(spark, folder), exam_rows(spark, folder))
+    return ov.departments_without_exams(class_rows(spark, folder, numbered=False), exam_rows(spark, folder, numbered=False))
 
 
 def weekday_time_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly meetings per semester, weekday and time slot."""
-    return cr.weekday_time_grid(class_rows(spark, folder))
+    return cr.weekday_time_grid(class_rows(spark, folder, numbered=False))
 
 
 # --- rooms -----------------------------------------------------------------
@@ -223,9 +226,19 @@ def relocate_overfull_sections(spark: SparkSession, folder: str) -> DataFrame:
     return rooms.relocate_overfull_sections(_sections(spark, folder))
 
 
+def room_reassignment(spark: SparkSession, folder: str) -> DataFrame:
+    """One plan that moves every overfull section it can, with no room promised twice."""
+    return room_moves.room_reassignment(_sections(spark, folder))
+
+
+def free_room_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest run of free hours per semester, room and weekday."""
+    return rooms.free_room_stretches(_sections(spark, folder))
+
+
 def room_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rooms in use and sections meeting per building, weekday and slot."""
-    lines = read_lines(spark, folder, "section_lines")
+    lines = read_lines(spark, folder, "section_lines", numbered=False)
     return rooms.room_occupancy(class_fields(lines, keep=["value"]))
 
 
@@ -244,7 +257,7 @@ def exam_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def schedule_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester label, lines and how many break each cleaning rule."""
-    return qa.schedule_quality_profile(class_rows(spark, folder))
+    return qa.schedule_quality_profile(class_rows(spark, folder, numbered=False))
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,6 +277,13 @@ def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return dl.late_deliveries(read_lines(spark, folder, "section_lines"), read_table(spark, folder, "terms"))
 
 
+def schedule_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The class schedule of its term as known when each exam file arrived."""
+    return dl.schedule_as_of(
+        read_lines(spark, folder, "section_lines", numbered=False), read_lines(spark, folder, "exam_lines", numbered=False)
+    )
+
+
 # --- saved reports ---------------------------------------------------------
 
 
@@ -370,10 +390,16 @@ def exam_seat_demand(spark: SparkSession, folder: str) -> DataFrame:
     return typed.exam_seat_demand(read_table(spark, folder, "exam_sittings"))
 
 
+def exam_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """An exam timetable per semester in which no room or department has two exams at once."""
+    return exam_timetable.exam_slots(read_table(spark, folder, "exam_sittings"))
+
+
 # --- streaming jobs, caught up over a data folder ---------------------------
 
 stream_ingest_class_schedule = catchup.stream_ingest_class_schedule
 stream_department_enrollment = catchup.stream_department_enrollment
+stream_missing_files = catchup.stream_missing_files
 stream_building_sections = catchup.stream_building_sections
 stream_weekday_meetings = catchup.stream_weekday_meetings
 stream_semester_exams = catchup.stream_semester_exams
@@ -396,4 +422,4 @@ def full_section_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def building_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Buildings clustered by their weekly profile of meetings."""
-    return learning.building_usage_clusters(class_rows(spark, folder))
+    return learning.building_usage_clusters(class_rows(spark, folder, numbered=False))

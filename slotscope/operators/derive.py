@@ -38,8 +38,3 @@ def explode_weekdays(df: DataFrame, with_number: bool = False) -> DataFrame:
     else:
         exploded = df.select("*", F.explode(codes).alias("_code"))
     return exploded.withColumn("weekday", weekday_name(F.col("_code"))).drop("_code")
-
-
-def with_distinct_weekdays(df: DataFrame) -> DataFrame:
-    """Add ``day_set``: the distinct day letters a code gives (no rows added)."""
-    return df.withColumn("day_set", F.array_distinct(meeting_codes(F.col("days"))))

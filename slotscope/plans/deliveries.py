@@ -9,10 +9,11 @@ files touches their lines, and only those of their last two deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from slotscope.operators.filters import is_scheduled
 from slotscope.sources.ingest import class_fields
 
 
@@ -99,9 +100,9 @@ def daily_arrivals(class_lines: DataFrame, exam_lines: DataFrame) -> DataFrame:
     return arrivals_by_day(deliveries_by_day(class_lines, exam_lines))
 
 
-def utc_day(ts_col: str = "received_at"):
+def utc_day(moment: str | Column = "received_at") -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts_col)) / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
 
 
 def deliveries_by_day(class_lines: DataFrame, exam_lines: DataFrame) -> DataFrame:
@@ -144,3 +145,93 @@ def late_deliveries(lines: DataFrame, terms: DataFrame) -> DataFrame:
         .select("term", "source_file", "first_day", "first_at", days_late.alias("days_late"))
         .where(F.col("days_late") > 0)
     )
+
+
+def file_term(source_file: str = "source_file") -> Column:
+    """The term that a file's path names (``fall2019``), in lower case; null if it names none."""
+    return F.lower(F.get(F.split(source_file, "/"), 2))
+
+
+def schedule_as_of(class_lines: DataFrame, exam_lines: DataFrame) -> DataFrame:
+    """For every delivery of an exam file, the class schedule of its term as known then.
+
+    In force is each class file's latest delivery up to that moment: the number
+    of such files, their scheduled sections and enrollment, and the sections of
+    the term once all deliveries have arrived.  A delivery without a term has
+    zeros.
+
+    Lines are reduced to one row per delivery.  A delivery then counts as the
+    change it makes to its term, so that what is in force is a running total,
+    and no delivery is paired with all that came before it.
+    """
+    sections = class_fields(class_lines).where(is_scheduled())
+    counted = sections.groupBy("source_file", "received_at").agg(
+        F.count(F.lit(1)).alias("n_sections"),
+        F.sum(F.when(F.col("enrolled") >= 0, F.col("enrolled").cast("bigint"))).alias("enrollment"),
+    )
+    deliveries = class_lines.select("source_file", "received_at").distinct().join(counted, ["source_file", "received_at"], "left")
+    file_order = Window.partitionBy("source_file").orderBy("received_at")
+    change = lambda c: F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.lag(F.coalesce(F.col(c), F.lit(0))).over(file_order), F.lit(0))
+    changes = deliveries.select(
+        file_term().alias("term"),
+        "received_at",
+        F.lit(None).cast("string").alias("source_file"),
+        F.when(F.row_number().over(file_order) == 1, 1).otherwise(0).cast("bigint").alias("n_files"),
+        change("n_sections").alias("n_sections"),
+        change("enrollment").alias("enrollment"),
+    ).where(F.col("term").isNotNull())
+    moments = exam_lines.select("source_file", "received_at").distinct().withColumn("term", file_term())
+    # Ordering by time alone gives rows of the same moment the same total.
+    so_far = Window.partitionBy("term").orderBy("received_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda c, window: F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c)
+    return (
+        changes.unionByName(moments, allowMissingColumns=True)
+        .select(
+            "source_file",
+            "received_at",
+            "term",
+            *[total(c, so_far) for c in ("n_files", "n_sections", "enrollment")],
+            F.coalesce(F.sum("n_sections").over(Window.partitionBy("term")), F.lit(0)).alias("final_sections"),
+        )
+        .where(F.col("source_file").isNotNull())
+    )
+
+
+def file_arrivals(class_lines: DataFrame) -> DataFrame:
+    """Per term and department that file paths name, when the first line and the last one arrived.
+
+    A path such as ``registrar/schedule/fall2019/gen-000.csv`` names both; the
+    department ends at the last hyphen.  Other files have nulls.
+    """
+    dept = F.regexp_extract(F.lower(F.get(F.split("source_file", "/"), 3)), r"(?s)^(.*)-", 1)
+    named = F.instr(F.get(F.split("source_file", "/"), 3), "-") > 0
+    return class_lines.groupBy(F.when(named, file_term()).alias("term"), F.when(named, dept).alias("dept")).agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+    )
+
+
+def missing_files(arrivals: DataFrame, terms: DataFrame) -> DataFrame:
+    """Departments without a class schedule when a term began, though they had one a year earlier.
+
+    ``arrivals`` are those of ``file_arrivals``.  A file counts if it arrived by
+    the end of the term's first day (UTC), that of its earliest announced
+    session.  Terms that begin on the day of the newest arrival, or later, are not due.
+    """
+    label = F.lower(F.replace("term", F.lit(" "), F.lit("")))
+    begins = (
+        terms.groupBy(label.alias("term"))
+        .agg(F.min("first_day").alias("first_day"))
+        .where(F.col("term").rlike(r"^\p{L}+[0-9]{4}\z") & F.col("first_day").isNotNull())
+    )
+    year = F.substring("term", -4, 4).cast("int")
+    season = F.expr("left(term, length(term) - 4)")
+    newest = arrivals.agg(utc_day(F.max("last_at")).alias("newest"))
+    due = (
+        begins.join(F.broadcast(newest), F.col("first_day") < F.col("newest"))  # one row
+        .select("term", F.concat(season, F.lpad((year - 1).cast("string"), 4, "0")).alias("year_earlier"), "first_day")
+    )
+    in_time = utc_day("first_at") <= F.col("first_day")
+    earlier = arrivals.withColumnRenamed("term", "year_earlier").where(F.col("dept").isNotNull())
+    expected = due.join(earlier, "year_earlier").where(in_time).select("term", "dept", "first_day")
+    delivered = arrivals.join(due, "term").where(in_time).select("term", "dept")
+    return expected.join(delivered, ["term", "dept"], "left_anti")

@@ -94,11 +94,14 @@ def enrollment_forecast(sections: DataFrame) -> DataFrame:
     terms' sections with known numbers, and weighs large rooms more, as an error
     there costs more students.  A section without a capacity is taken to have
     the average one.  ``enrolled`` is the recorded value, null where there is none.
+    Without an earlier section to learn from, predictions are null.
     """
     past, latest = _split_latest(section_features(sections))
     known = past.where(F.col("capacity").isNotNull() & F.col("enrolled").isNotNull()).withColumn(
         "fill", F.col("enrolled") / F.col("capacity")
     )
+    if known.isEmpty():
+        return latest.select(*SCORED_COLUMNS, "enrolled", F.lit(None).cast("double").alias("predicted_enrolled"))
     model = Pipeline(
         stages=_encoder(CATEGORICAL + ["season"])
         + [LinearRegression(featuresCol="features", labelCol="fill", weightCol="capacity", regParam=0.001)]
@@ -110,10 +113,14 @@ def enrollment_forecast(sections: DataFrame) -> DataFrame:
 def full_section_classifier(sections: DataFrame) -> DataFrame:
     """Probability that each scheduled section of the latest term fills to
     capacity, from a logistic model trained on earlier terms' sections with
-    known numbers.  ``is_full`` is the record, null where a number is missing."""
+    known numbers.  ``is_full`` is the record, null where a number is missing.
+    Without an earlier section to learn from, predictions are null."""
     features = section_features(sections).withColumn("is_full", F.col("enrolled") >= F.col("capacity"))
     past, latest = _split_latest(features)
     known = past.where(F.col("is_full").isNotNull()).withColumn("label", F.col("is_full").cast("double"))
+    if known.isEmpty():
+        unknown = [F.lit(None).cast("double").alias("probability_full"), F.lit(None).cast("boolean").alias("predicted_full")]
+        return latest.select(*SCORED_COLUMNS, "is_full", *unknown)
     model = Pipeline(
         stages=_encoder(CATEGORICAL) + [LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001)]
     ).fit(known)
@@ -161,7 +168,8 @@ def weekly_profiles(classes: DataFrame) -> DataFrame:
 def building_usage_clusters(classes: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster buildings by the shares of their meetings per weekday and time
     slot (k-means on L1-normalized profiles).  Buildings used alike share a
-    cluster; ``n_meetings`` is the building's total weekly meetings."""
+    cluster; ``n_meetings`` is the building's total weekly meetings.  No meetings
+    give no clusters."""
     # One row per building: stored once so k-means iterations read it
     # instead of replaying the scan, parse and pivot.
     profile = weekly_profiles(classes)
@@ -169,6 +177,8 @@ def building_usage_clusters(classes: DataFrame, k: int = 4, seed: int = 7) -> Da
     assembled = materialize(_assemble(profile, cells), "weekly-profiles")
     shares = Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(assembled)
     n_buildings = shares.count()
+    if not n_buildings:
+        return shares.select("building", F.lit(0).alias("cluster"), "n_meetings")
     model = KMeans(k=max(1, min(k, n_buildings)), seed=seed, featuresCol="features").fit(shares)
     return model.transform(shares).select(
         "building", F.col("prediction").cast("int").alias("cluster"), "n_meetings"

@@ -117,11 +117,12 @@ def distinct_courses_per_department(sections: DataFrame) -> DataFrame:
 def approx_distinct_courses_per_department(sections: DataFrame, log2_entries: int = 12) -> DataFrame:
     """Distinct course titles per semester and department, estimated with a
     theta sketch per group.  A sketch keeps up to ``2 ** log2_entries`` hashes:
-    it is exact for groups of fewer titles and grows no further for larger ones."""
+    it is exact for groups of fewer titles and grows no further for larger ones.
+    Sketches pass over empty values, so every title is led by a fixed character."""
     rows = flt.enrolled_nonneg(flt.scheduled(sections))
     counted = rows.groupBy("semester", "dept").agg(
         F.count(F.lit(1)).alias("n_sections"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.col("course"), log2_entries)).alias("_est"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col("course")), log2_entries)).alias("_est"),
     )
     return counted.select(
         "semester",

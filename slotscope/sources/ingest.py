@@ -106,11 +106,11 @@ def import_schedule_folder(spark: SparkSession, path: str) -> DataFrame:
     name and the line's place in it.  ``row_id`` rises with the file name, then
     the line, so a report that keeps a first or last section finds the right one.
     """
-    typed = class_fields(read_text_lines(spark, path), keep=["line_no"])
+    typed = class_fields(read_text_lines(spark, path), keep=["line_no", "file"])
     return materialize(
         typed.select(
             F.col("line_id").alias("row_id"),
-            F.substring_index("source_file", "/", -1).alias("file"),
+            "file",
             "line_no",
             *CLASS_COLUMNS[3:],
         ),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,24 +22,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw delivered text files in file order, skipping no header.
+def _as_written(part: str) -> Column:
+    """A file's path or name without the escapes of web addresses that Spark gives it."""
+    return F.url_decode(F.replace(F.col(f"_metadata.{part}"), F.lit("+"), F.lit("%2B")))
+
+
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Read raw delivered text files, skipping no header.
 
     Files are found in ``path`` and all its subfolders (deliveries are filed by
     term).  The result has the columns of a delivered-lines table: ``line_no``
     is the line's place in its file from 1, and ``line_id`` rises with the
     file's name, then the line; ``source_file`` and ``received_at`` come from
-    the file system.
+    the file system, and so does ``file``, the file's name without folders.
 
     Spark reads large files in pieces, in any order.  The lines are therefore
     stored once, with their piece and their place in it; the counts of the
-    pieces (one row each) then give every line its number.
+    pieces (one row each) then give every line its number.  Readers that need no
+    order leave that out with ``numbered=False``: nothing is stored, ``line_id``
+    is merely unique within one run and ``line_no`` null.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    if not numbered:
+        return raw.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            _as_written("file_path").alias("source_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            "value",
+            _as_written("file_name").alias("file"),
+        )
     stored = materialize(
         raw.select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_path").alias("source_file"),
+            _as_written("file_name").alias("file"),
+            _as_written("file_path").alias("source_file"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("at"),
             F.col("_metadata.file_modification_time").alias("received_at"),
@@ -64,16 +80,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("file_lines_before") + place).alias("line_no"),
         "received_at",
         "value",
+        "file",
     )
 
 
-def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, table: str, numbered: bool = True) -> DataFrame:
     """Read delivered lines from a folder in any of the accepted layouts.
 
     ``path`` may be a data folder holding ``<table>.parquet``, a Parquet table
     of delivered lines itself (a ``.parquet`` path or a folder of Parquet
     files), or a folder of raw comma-separated text files.  A folder that holds
-    other tables but not this one is an error.
+    other tables but not this one is an error.  ``numbered`` matters for text
+    files only: reports that keep no first or last line do without it.
     """
     stored = try_read_parquet(spark, table_path(path, table), DELIVERED_LINES)
     if stored is not None:
@@ -84,7 +102,7 @@ def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
         raise FileNotFoundError(f"{path} holds no table {table}")
     parts = try_read_parquet(spark, os.path.join(path, "*.parquet"))
     if parts is None:
-        return read_text_lines(spark, path)
+        return read_text_lines(spark, path, numbered).select(*DELIVERED_LINES.names)
     if not set(DELIVERED_LINES.names) <= set(parts.columns):
         raise FileNotFoundError(f"the Parquet files in {path} are no delivered lines")
     return spark.read.schema(DELIVERED_LINES).parquet(os.path.join(path, "*.parquet"))

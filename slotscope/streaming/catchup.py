@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscope.session import scratch_path, try_read_parquet
+from slotscope.sources.tables import read_table
 from slotscope.sources.versions import read_latest
 from slotscope.streaming import running as rn
 
@@ -88,3 +89,10 @@ def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
         _lines(spark, folder, "section_lines"), _lines(spark, folder, "exam_lines")
     )
     return _snapshot(spark, "stream-daily-arrivals", deliveries, finish=rn.publish_daily_arrivals)
+
+
+def stream_missing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Departments that delivered no class schedule by the first day of a term, kept current as files arrive."""
+    arrivals = rn.running_file_arrivals(_lines(spark, folder, "section_lines"))
+    alerts = rn.alert_missing_files(read_table(spark, folder, "terms"))
+    return _snapshot(spark, "stream-missing-files", arrivals, finish=alerts)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotscope.operators.ranking import top_groups
 from slotscope.plans import class_reports as cr
 from slotscope.plans import exam_reports as er
-from slotscope.plans.deliveries import arrivals_by_day, deliveries_by_day
+from slotscope.plans.deliveries import arrivals_by_day, deliveries_by_day, file_arrivals, missing_files
 from slotscope.sources.ingest import parse_class_lines, parse_exam_lines
 from slotscope.sources.schemas import DELIVERED_LINES
 from slotscope.sources.versions import remove_folder, write_version
@@ -159,6 +159,20 @@ def running_deliveries(class_lines: DataFrame, exam_lines: DataFrame) -> DataFra
 publish_daily_arrivals = arrivals_by_day
 
 
+def running_file_arrivals(class_lines: DataFrame) -> DataFrame:
+    """First and last arrival per term and department (state: one row for each)."""
+    return file_arrivals(class_lines)
+
+
+def alert_missing_files(terms: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Publishes the alerts that follow from all arrivals so far.
+
+    They depend on when files were received, not on the order in which their
+    lines were read, and each published version has every alert once.
+    """
+    return lambda arrivals: missing_files(arrivals, terms)
+
+
 # Running reports a deployment can start by name: the schedule whose lines
 # they read, the streaming aggregate, and the step that turns it into the
 # published result.

@@ -1,6 +1,7 @@
 """All twenty reports on small hand-worked timetables.
 
-The lines are made up for the test; each exercises one rule (see the notes).
+The lines are made up for the test, apart from the names of their buildings;
+each exercises one rule (see the notes).
 Expected answers were worked out by hand from the report definitions.
 """
 

@@ -111,3 +111,17 @@ def test_learning_jobs_on_odd_rows(spark, odd_dir):
     clusters = jobs.building_usage_clusters(spark, odd_dir)
     assert clusters.count() == clusters.select("building").distinct().count()
     assert clusters.where((F.col("cluster") < 0) | (F.col("cluster") > 3)).count() == 0
+
+
+def test_without_earlier_terms_nothing_is_predicted(spark, small_dir):
+    from slotscope.plans import learning
+    from slotscope.sources.tables import read_table
+
+    sections = read_table(spark, small_dir, "census_sections").withColumn("n_fields", F.lit(11))
+    one_term = sections.where("semester = 'Fall 2019'")
+    for job, column in ((learning.enrollment_forecast, "predicted_enrolled"), (learning.full_section_classifier, "predicted_full")):
+        got = job(one_term)
+        assert got.count() > 0 and got.where(F.col(column).isNotNull()).count() == 0
+        assert job(one_term.limit(0)).count() == 0
+        assert got.dtypes == job(sections).dtypes
+    assert learning.building_usage_clusters(one_term.limit(0)).count() == 0

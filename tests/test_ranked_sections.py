@@ -30,6 +30,11 @@ def test_small_departments_are_counted_exactly(spark):
     assert len(counted) == 50 and all(r["n_courses_est"] == 9 for r in counted)
 
 
+def test_an_empty_title_is_a_title(spark):
+    rows = [(i, "Fall 2020", title, 10) for i, title in enumerate(["", "A", "B", "B", None])]
+    assert approx_distinct_courses_per_department(_sections(spark, rows)).first()["n_courses_est"] == 3
+
+
 def test_rankings_are_written_in_each_reports_format(spark, tmp_path):
     ranked = spark.createDataFrame(
         [("section_enrollment", 1, "Fall 2019", "Art", 663.0), ("building_utilization", 1, "Fall 2019", "Hall", 5.0)],

@@ -108,3 +108,18 @@ def test_catch_up_reads_a_table_stored_as_a_folder(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "exam_lines").repartition(3).write.parquet(str(folder / "exam_lines.parquet"))
     from_folder = stream_semester_exams(spark, str(folder))
     assert _rows(from_folder) == _rows(stream_semester_exams(spark, tiny_dir))
+
+
+def test_missing_files_resume_whatever_the_order_of_reading(spark, tiny_dir, tmp_path):
+    from slotscope.plans.deliveries import file_arrivals, missing_files
+
+    lines, terms = read_table(spark, tiny_dir, "section_lines"), read_table(spark, tiny_dir, "terms")
+    landing, output, checkpoint = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Late lines are read first, and the rest after a stop.
+    middle = lines.approxQuantile("line_id", [0.5], 0.1)[0]
+    for part in (lines.where(F.col("line_id") > middle), lines.where(F.col("line_id") <= middle)):
+        part.coalesce(2).write.mode("append").parquet(landing)
+        arrivals = rn.running_file_arrivals(rn.line_stream(spark, landing, max_files_per_trigger=1))
+        rn.start_snapshots(arrivals, output, checkpoint, finish=rn.alert_missing_files(terms), available_now=True).awaitTermination()
+    alerts = _rows(read_latest(spark, output))
+    assert alerts and alerts == _rows(missing_files(file_arrivals(lines), terms))

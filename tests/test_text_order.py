@@ -35,3 +35,22 @@ def test_missing_table_is_an_error(spark, tiny_dir, tmp_path):
     exams.write.parquet(str(tmp_path / "exam_lines.parquet"))
     with pytest.raises(FileNotFoundError, match="section_lines"):
         jobs.department_enrollment(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("report", ["department_enrollment", "weekday_meetings", "building_sections", "room_occupancy"])
+def test_reports_without_an_order_read_text_files_once_and_store_nothing(spark, tmp_path, report):
+    line = "{},x,x,Fall 2020,GEN,Knot 1,MWF,9:00AM - 9:59AM,Logic,{},40"  # made up for the test
+    (tmp_path / "a.csv").write_text("".join(line.format(i, 9) + "\n" for i in range(30)))
+    result = getattr(jobs, report)(spark, str(tmp_path))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Relation [value" in plan and "Window" not in plan
+    assert result.collect()
+
+
+def test_imported_files_keep_their_names(spark, tmp_path):
+    from slotscope.sources.ingest import import_schedule_folder
+
+    for name in ("2019 fall.csv", "b%20+c.csv"):
+        (tmp_path / name).write_text("one\ntwo\n")
+    got = import_schedule_folder(spark, str(tmp_path)).orderBy("row_id").collect()
+    assert [(r["file"], r["line_no"]) for r in got] == [("2019 fall.csv", 1), ("2019 fall.csv", 2), ("b%20+c.csv", 1), ("b%20+c.csv", 2)]
