@@ -14,6 +14,9 @@ Fingerprints within a Hamming distance of 3 agree in at least one of four
 blocks of 15 bits, so joining on the blocks finds all of them.  One shared
 window makes a candidate, for which the similarity is then computed exactly.
 
+Texts are never shuffled.  A small bitmap tells every task which documents may
+be candidates, and of those only the shingles that the benchmark has move on.
+
 Everything is a Spark expression.  Words are summed in packed counters: a long
 holds fifteen 4-bit counters, so four longs count all 60 bits.
 """
@@ -31,7 +34,8 @@ RADIUS = 3
 BLOCK_BITS = 15
 SHINGLE_WORDS = 5
 WINDOW_WORDS, WINDOW_STRIDE = 9, 3
-BROADCAST_ITEMS = 20_000  # benchmarks up to this size are sent to every executor
+BROADCAST_SHINGLES = 500_000  # a benchmark with no more is sent to every executor: 100 MB at most
+BITMAPS, BITMAP_BITS = 2048, 1 << 15  # candidate ids are marked in so many bitmaps: 8 MB at most
 _ONES = 0x0111111111111111  # the lowest bit of fifteen 4-bit counters
 
 
@@ -148,6 +152,21 @@ def _item_windows(items: DataFrame, by_shingle: DataFrame, similarity: float) ->
     )
 
 
+def _marked(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is one of ``candidates``, and by chance some more.
+
+    Ids are hashed to the bits of a few thousand bitmaps, which are sent to
+    every executor.  However many candidates there are, the bitmaps do not grow.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS * BITMAP_BITS))
+    bitmap, bit = F.floor(place / BITMAP_BITS).alias("bitmap"), place % BITMAP_BITS
+    bitmaps = candidates.groupBy(bitmap).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    # A byte of the bitmap as a number, and in it the bit of the document.
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("getbit", byte, (bit % 8).cast("int")) == 1
+    return docs.withColumn("bitmap", bitmap).join(F.broadcast(bitmaps), "bitmap").where(is_set).select(*docs.columns)
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -167,14 +186,13 @@ def benchmark_matches(
         F.col("item_id").isNotNull() & (F.size("words") > 0)
     )
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
-    n_items = items.count()
-    near = lambda side: F.broadcast(side) if n_items <= BROADCAST_ITEMS else side
-
     by_shingle = items.select("item_id", F.explode(_shingles(F.col("words"))).alias("shingle")).groupBy("item_id", "shingle").agg(
         F.count(F.lit(1)).alias("n")
     )
     weights = by_shingle.groupBy("shingle").agg((1 / F.count(F.lit(1))).alias("weight"))
     by_shingle = materialize(by_shingle.join(weights, "shingle"), "benchmark-shingles")
+    is_small = by_shingle.count() <= BROADCAST_SHINGLES
+    near = lambda side: F.broadcast(side) if is_small else side
     windows = materialize(_item_windows(items, by_shingle, similarity), "benchmark-windows")
 
     found = []
@@ -200,21 +218,27 @@ def benchmark_matches(
         )
     if not found:
         return texts.join(items, F.lit(False)).select("doc_id", "item_id", F.lit(0.0).alias("similarity"))
-    # Stored, so that Spark knows its size when it plans the join with the texts.
     candidates = materialize(reduce(DataFrame.unionByName, found).distinct(), "benchmark-candidates")
 
     weighted = by_shingle.groupBy("item_id").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("shingles"), F.sum("weight").alias("total")
     )
-    held = F.array_intersect(F.transform("shingles", lambda s: s["shingle"]), _bound(_words("text"), _shingles))
+    # Rows that repeat an id are told apart by their texts.
+    held = (
+        _marked(texts, candidates)
+        .select("doc_id", F.xxhash64("text").alias("version"), F.explode(_bound(_words("text"), _shingles)).alias("shingle"))
+        .join(near(by_shingle.select("shingle").distinct()), "shingle", "left_semi")
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set("shingle").alias("held"))
+    )
     common = _bound(
-        held,
+        F.array_intersect(F.transform("shingles", lambda s: s["shingle"]), F.col("held")),
         lambda h: F.aggregate(
             F.filter("shingles", lambda s: F.array_contains(h, s["shingle"])), F.lit(0.0), lambda a, s: a + s["weight"]
         ),
     )
     return (
-        texts.join(candidates, "doc_id")
+        held.join(candidates, "doc_id")
         .join(near(weighted), "item_id")
         .select("doc_id", "item_id", (common / F.col("total")).alias("similarity"))
         .where(F.col("similarity") >= similarity - 1e-9)
@@ -224,6 +248,6 @@ def benchmark_matches(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = materialize(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, those without an id included."""
+    leaks = materialize(benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("leak")).distinct(), "benchmark-leaks")
+    return docs.join(leaks, F.col("doc_id") == F.col("leak"), "left_anti")

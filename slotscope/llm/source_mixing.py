@@ -193,4 +193,4 @@ def mixed(
 def in_mix_order(docs: DataFrame, **options) -> DataFrame:
     """The columns of ``docs``, laid out in partitions that follow the mix."""
     order = ["mix_slot", "mix_offset"]
-    return mixed(docs, **options).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    return mixed(docs, **options).repartitionByRange(*order).sortWithinPartitions(*order).select(*[F.col(f"`{c}`") for c in docs.columns])
