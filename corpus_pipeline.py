@@ -24,8 +24,8 @@ LOWEST_QUALITY = 0.3
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that are unlikely to be of good quality."""
     scores = quality_scores(docs, table(spark, folder, "labels"))
-    poor = materialize(scores.where(F.col("score") < LOWEST_QUALITY).select("doc_id").distinct(), "poor-documents")
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    poor = materialize(scores.where(F.col("score") < LOWEST_QUALITY).select(F.col("doc_id").alias("poor")).distinct(), "poor-documents")
+    return docs.join(poor, F.col("doc_id") == F.col("poor"), "left_anti")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,12 +34,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Of rows that repeat a doc_id the first in the order of the columns is kept.
     Only those rows are shuffled with their texts.
     """
-    copies = materialize(near_duplicate_groups(docs).where("not kept").select("doc_id").distinct(), "copies")
+    copies = materialize(near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("copy")).distinct(), "copies")
     ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated = materialize(ids.where("n > 1").select("doc_id"), "repeated-documents")
-    rest = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    firsts = rest.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(firsts.select("row.*"))
+    repeated = materialize(ids.where("n > 1").select(F.col("doc_id").alias("repeated")), "repeated-documents")
+    is_repeated = F.col("doc_id") == F.col("repeated")
+    rest = docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    firsts = rest.join(repeated, is_repeated, "left_semi").groupBy("doc_id").agg(F.min(whole).alias("row"))
+    return rest.join(repeated, is_repeated, "left_anti").unionByName(firsts.select("row.*"))
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
