@@ -1,7 +1,10 @@
 """Exact top-k inner-product search over integer vectors, with block pruning.
 
-Queries and candidates meet in blocks of a few thousand rows.  Inside a pair
-of blocks, every vector is summarized per segment by its mean and deviation.
+The candidates are dealt into groups that fit in a task's memory, and every group
+is asked all queries; the best matches of all groups are then merged.  So the
+candidates are shuffled once, and only the queries, far fewer, are copied.
+
+Inside a pair of blocks, every vector is summarized per segment by its mean and deviation.
 For two vectors the product of a segment of length n is at most
 ``n * (mean * mean' + deviation * deviation')``, which is the same statement as
 the lower bound on their distance.  The bounds of a few long segments rule out
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 1024
 ROW_BLOCK = 4096
+GROUP_ROWS = 1 << 18  # candidates that a task holds, about
 LEVELS = (4, 16)  # segments per vector, coarse to fine
 
 
@@ -102,19 +106,18 @@ class _Best:
             self.bar[q] = max(self.bar[q], scores[order[-1]])
 
 
-def _pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows to blocks: each output row holds up to ``ROW_BLOCK`` ids and vectors."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROW_BLOCK):
-            part = batch.slice(start, ROW_BLOCK)
-            matrix = vector_matrix(part.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([part.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()], pa.binary()),
-                    pa.array([matrix.tobytes()], pa.binary()),
-                ],
-                names=["ids", "vectors"],
-            )
+def _pack_task(block_rows: int):
+    """Rows to blocks: each output row holds up to ``block_rows`` ids and vectors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_rows):
+                part = batch.slice(start, block_rows)
+                ids = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                columns = [pa.array([ids.tobytes()], pa.binary()), pa.array([vector_matrix(part.column(1)).tobytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["ids", "vectors"])
+
+    return run
 
 
 def _unpacked(ids: pa.Scalar, vectors: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
@@ -123,23 +126,28 @@ def _unpacked(ids: pa.Scalar, vectors: pa.Scalar) -> tuple[np.ndarray, np.ndarra
 
 
 def _search_task(k: int):
+    """Blocks come group by group: first the candidates, then the queries."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, _Best] = {}
+        group, candidates = None, []
         for batch in batches:
-            for block, query_ids, queries, row_ids, rows in zip(*batch.columns):
-                if block.as_py() not in best:
-                    best[block.as_py()] = _Best(*_unpacked(query_ids, queries), k)
-                best[block.as_py()].add(*_unpacked(row_ids, rows))
-        for found in best.values():
-            sizes = [len(ids) for ids, _ in found.found]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(found.ids, sizes)),
-                    pa.array(np.concatenate([ids for ids, _ in found.found])),
-                    pa.array(np.concatenate([scores for _, scores in found.found])),
-                ],
-                names=["query_id", "id", "score"],
-            )
+            for own, asks, ids, vectors in zip(*batch.columns):
+                if own != group:
+                    group, candidates = own, []
+                if not asks.as_py():
+                    candidates.append(_unpacked(ids, vectors))
+                    continue
+                best = _Best(*_unpacked(ids, vectors), k)
+                for block in candidates:
+                    best.add(*block)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(best.ids, [len(found) for found, _ in best.found])),
+                        pa.array(np.concatenate([found for found, _ in best.found])),
+                        pa.array(np.concatenate([scores for _, scores in best.found])),
+                    ],
+                    names=["query_id", "id", "score"],
+                )
 
     return run
 
@@ -154,19 +162,19 @@ def top_k_products(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame
     candidates all are returned; vectors of unequal length are compared as if
     filled up with zeros.
     """
-    asked = queries.groupBy("id").agg(F.max("vector").alias("vector"))
-    n_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    query_blocks = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("members")
-    )
-    packed_queries = query_blocks.mapInArrow(_pack_queries_task, "block int, query_ids binary, queries binary")
-    # Every block of rows meets every block of queries once.
-    spread = rows.mapInArrow(_pack_task, "ids binary, vectors binary").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
+    blocks = -(-rows.count() // ROW_BLOCK)
+    # Enough groups to keep all cores busy, and more only where memory asks for it.
+    busy = min(blocks, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_groups = max(1, busy, blocks * ROW_BLOCK // GROUP_ROWS)
+    packed = "ids binary, vectors binary"
+    candidates = rows.select("id", "vector").mapInArrow(_pack_task(ROW_BLOCK), packed)
+    asked = queries.groupBy("id").agg(F.max("vector").alias("vector")).mapInArrow(_pack_task(QUERY_BLOCK), packed)
+    dealt = candidates.select(F.pmod(F.xxhash64("ids"), F.lit(n_groups).cast("long")).alias("group"), F.lit(False).alias("asks"), "*")
+    copied = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1).cast("long"))).alias("group"), F.lit(True).alias("asks"), "*")
     found = (
-        spread.join(packed_queries, "block")
-        .select("block", "query_ids", "queries", "ids", "vectors")
+        dealt.unionByName(copied)
+        .repartition(n_groups, "group")
+        .sortWithinPartitions("group", "asks")
         .mapInArrow(_search_task(k), "query_id long, id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -175,16 +183,3 @@ def top_k_products(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "id", "score")
     )
-
-
-def _pack_queries_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, vectors = [], []
-        for members in batch.column(1):
-            values = members.values
-            ids.append(values.field("id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes())
-            vectors.append(vector_matrix(values.field("vector")).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(ids, pa.binary()), pa.array(vectors, pa.binary())],
-            names=["block", "query_ids", "queries"],
-        )
