@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from slotscope.session import materialize
 
-MAX_TERMS = 1000  # bound of what is sent to the tasks
-TRAINING_ROWS = 20_000  # labelled documents to learn from, at most
+TRAINING_ROWS = 20_000  # labelled documents to learn from, at most; they bound the lexicon too
 QUOTED_WEIGHT = 0.4
 MISSPELLED_WEIGHT = 0.8
 DOUBT = 8  # clean documents assumed besides those with a term, when its misspellings are weighed
 CONTEXT_WORDS = 8
-_TOKENS = re.compile(r"\w+|[\"“”„«»]")
+QUOTED_WORDS = 60  # longer stretches between two marks, or ones over a line's end, are no quotation
+_TOKENS = re.compile(r"\w+|[\"“”„«»\n\r]")
 _MARKS = frozenset("\"“”„«»")
 _CACHED_WORDS = 500_000
 
@@ -112,14 +112,24 @@ class MisspellingMatcher:
         return self.accepted[state]
 
     def matches(self, text: str) -> list[tuple[int, str, str, bool]]:
-        """Position, word, its term and whether it stands in quotation marks."""
-        found, quoted, known = [], False, self.known
+        """Position, word, its term and whether it stands in quotation marks.
+
+        A mark without a second one close by, as in ``5"``, quotes nothing.
+        """
+        found, known = [], self.known
+        opened, first = None, 0  # place of the last open mark, and the first match behind it
         for at, token in enumerate(_TOKENS.findall(text.lower())):
             match = known[token] if token in known else self.match(token)
             if match:
-                found.append((at, token, match[0], quoted))
+                found.append((at, token, match[0], False))
             elif token in _MARKS:
-                quoted = not quoted
+                if opened is not None and at - opened <= QUOTED_WORDS:
+                    found[first:] = [(*one[:3], True) for one in found[first:]]
+                    opened = None
+                else:
+                    opened, first = at, len(found)
+            elif token in "\n\r":
+                opened = None
         return found
 
 
@@ -140,7 +150,7 @@ def text_score(found: list[tuple[int, str, str, bool]], weights: Mapping[str, fl
     return 1 - innocent
 
 
-def learned_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
+def learned_lexicon(labelled: DataFrame) -> list[str]:
     """Terms of toxic texts, from rows of ``text, toxic``.
 
     Occurrences are counted by distinct next word, so that copies of one text
@@ -160,12 +170,10 @@ def learned_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str
     lower = (share + 2 / n - 2 * F.sqrt(share * (1 - share) / n + 1 / (n * n))) / (1 + 4 / n)
     terms = (
         contexts.groupBy("word")
-        .agg(lower.alias("lower"), F.sum("toxic").alias("n"))
+        .agg(lower.alias("lower"))
         .where("lower >= 0.5 and length(word) >= 3")
-        .orderBy(F.desc("n"), "word")
-        .limit(max_terms)
     )
-    return [row["word"] for row in terms.collect()]
+    return sorted(row["word"] for row in terms.select("word").collect())
 
 
 def toxicity_scores(
@@ -201,20 +209,26 @@ def spelling_weights(evidence: list[tuple[str, str, float, int]], usual: float)
     """Weights of terms, of their misspellings, and of ordinary words close to them.
 
     ``evidence`` has a word, its term, and how many toxic documents and how
-    many in all hold the word.  Words close to a term that few documents
-    establish are mostly other words, so they count less.  What is expected of
+    many in all hold the word.  Where few documents establish a term, or clean
+    ones use many words close to it, a new word close to it is mostly a word of its
+    own, so it counts less.  What is expected of
     a misspelling counts as half a document of it: one clean one is a strong doubt.
     """
     weights: dict[str, float] = {}
+    around: dict[str, list[float]] = {}  # toxic and all documents with a term or a word close to it
+    for _, term, toxic, n in evidence:
+        total = around.setdefault(term, [0.0, DOUBT])
+        total[0] += toxic
+        total[1] += n
     expected: dict[str, float] = {}
     for word, term, toxic, n in evidence:
         if word == term:
             weights[term] = _lift(toxic / (n + 1), usual)
-            expected[term] = toxic / (n + DOUBT)
+            expected[term] = around[term][0] / around[term][1]
             weights[f"~{term}"] = MISSPELLED_WEIGHT * _lift(expected[term], usual)
     for word, term, toxic, n in evidence:
         if word != term and term in expected and toxic < n:
-            own = _lift((toxic + expected[term] / 2) / (n + 0.5), usual)
+            own = _lift((toxic + expected[term] / 2) / (n + 2), usual)
             weights[word] = min(own, weights[f"~{term}"])
     return weights
 

@@ -9,10 +9,11 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import one_of_each_group
-from slotscope.llm import quality
+from slotscope.llm import quality, vector_search
 from slotscope.llm.chat_format import conversation_digests, formatted_conversations
 from slotscope.llm.decontamination import benchmark_matches
 from slotscope.llm.license_scan import license_notices, standard_templates
@@ -20,7 +21,7 @@ from slotscope.llm.near_duplicates import near_duplicate_groups
 from slotscope.llm.quality import quality_scores
 from slotscope.llm.ring_sharding import with_shards
 from slotscope.llm.source_mixing import mixed, pfair_period
-from slotscope.llm.toxicity import MisspellingMatcher, toxicity_scores
+from slotscope.llm.toxicity import MisspellingMatcher, text_score, toxicity_scores
 from slotscope.llm.vector_search import quantized, top_k_products
 from slotscope.llm.warc_archive import publish, read_archive, write_archive
 
@@ -81,6 +82,23 @@ def test_vector_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_several_blocks_of_queries_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(vector_search, "ROW_BLOCK", 64)
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", 128)
+    matrix = np.random.default_rng(5).integers(-40, 40, (2000, 9))
+    matrix[1000:1400] = matrix[0]  # a very common vector
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, vector array<long>")
+    got = {tuple(r) for r in top_k_products(rows.where("id % 10 = 0"), rows, 5).collect()}
+    want = set()
+    for q in range(0, 2000, 10):
+        scores = matrix @ matrix[q]
+        best = [i for i in np.lexsort((np.arange(2000), -scores)) if i != q][:5]
+        want |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
+    assert got == want
+    assert top_k_products(rows.limit(0), rows, 5).count() == top_k_products(rows, rows.limit(0), 5).count() == 0
+
+
 def test_shards_differ_by_one_row_and_growth_moves_few(spark):
     rows = spark.range(5000).selectExpr("id AS doc_id", "'old' AS slot")
     before, after = ({r["doc_id"]: (r["shard"], r["slot"]) for r in with_shards(rows, rows.doc_id, n).collect()} for n in (10, 11))
@@ -282,3 +300,17 @@ def test_archive_shards_are_even_when_ids_have_gaps(spark, tmp_path):
     manifest = write_archive(frame, folder, shard_bytes=20_000).groupBy("shard").sum("records").collect()
     assert len(manifest) >= 10 and max(n for _, n in manifest) <= 45
     assert read_archive(spark, folder).count() == 401
+
+
+def test_quotations_end_and_single_marks_quote_nothing():
+    # Made-up abuse and quotations.
+    matcher, weights = MisspellingMatcher(["rotten"]), {"rotten": 0.9, "~rotten": 0.7}
+    filler = "plain words " * 300
+    quoted = lambda text: [one[3] for one in matcher.matches(text)]
+    assert quoted('he said "you rotten egg" and left, rotten thing') == [True, False]
+    assert quoted(f'a 5" pipe {filler} you r0tten thing') == [False]
+    assert quoted(f'a 5" pipe {filler} you "r0tten" thing') == [True]
+    assert quoted('a 5" pipe, rotten\nand a 7" one, rotten') == [False, False]
+    score = lambda text: text_score(matcher.matches(text), weights)
+    assert score('he said "rotten egg"') < score("a rotten egg")
+    assert score(f"rotten {filler} end") < score("rotten, so rotten")
