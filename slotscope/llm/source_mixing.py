@@ -8,7 +8,8 @@ source is less than one block from its target.
 
 The schedule follows from how many blocks each source has placed so far.  The
 driver runs through it once and keeps those numbers for every ``SEGMENT`` slots
-only; tasks repeat the segments and write the slot of every block.
+only; tasks repeat the segments and write the slot of every block.  However many
+documents there are, that takes ``MOST_BLOCKS`` steps at most.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from slotscope.llm.ring_sharding import literal_rows
 from slotscope.session import materialize
 
 SEGMENT = 1 << 14  # slots
-BLOCK_DOCS = 64
+BLOCK_DOCS = 64  # documents in a block, at least
+MOST_BLOCKS = 1 << 20  # larger inputs have larger blocks, so that the driver's work is bounded
 _WHOLE = 1 << 40  # weights are whole parts of this, so that slots are exact
 
 
@@ -125,14 +127,15 @@ def mixed(
     source_column: str = "source",
     weights: Mapping[str | None, float] | None = None,
     smoothing: float = 0.7,
-    block_docs: int = BLOCK_DOCS,
+    block_docs: int | None = None,
 ) -> DataFrame:
     """``docs`` with ``mix_slot``, ``mix_offset`` and ``on_target``.
 
     Read in the order of ``mix_slot, mix_offset``, the sources follow their
     weights, each less than a block from its target.  ``on_target`` is true up to the slot in which the first source
     runs out; from there the sources that remain keep their proportions.  No document is
-    left out or repeated.  Without ``weights``, a source's weight is its number
+    left out or repeated.  A block has ``BLOCK_DOCS`` documents, or a millionth of a
+    mix of more than 67 million, unless ``block_docs`` says otherwise.  Without ``weights``, a source's weight is its number
     of documents to the power of ``smoothing``, which lifts small sources.
     Within a source the order is random but fixed.  A null source is a source;
     sources without a given weight get the smallest one.  The number of
@@ -159,6 +162,7 @@ def mixed(
     else:
         wanted = [weights.get(s) or min(w for w in weights.values() if w > 0) for s in names]
     shares = [max(1, round(w / sum(wanted) * _WHOLE)) for w in wanted]
+    block_docs = block_docs or max(BLOCK_DOCS, -(-sum(sizes.values()) // MOST_BLOCKS))
     segments, end = _segments(shares, [sizes[s] for s in names], block_docs)
     states = literal_rows(docs.sparkSession, segments, "slot: long, start: long, base: array<long>, taken: array<long>")
     blocks = [-(-sizes[s] // block_docs) for s in names]
