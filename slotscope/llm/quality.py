@@ -4,8 +4,8 @@ One classifier sees only the text's content (letters, symbols, capitals,
 repeated words), the other only the page's metadata (length, language, source
 and line layout).  Over a few rounds each labels the unlabelled documents it is
 sure of for the other, which then trains on them as well.  At the end both
-views are calibrated and combined on the documents that people labelled, and
-the combination scores every document.
+views are calibrated and combined on a quarter of the labelled documents, which
+neither was trained on, and the combination scores every document.
 
 Of the labelled documents a bounded sample is used, picked by a hash of the id;
 all unlabelled ones take part.  Features are extracted once and stored.
@@ -26,6 +26,7 @@ from slotscope.llm.wordhash import text_chunks, word_hashes
 from slotscope.session import materialize
 
 LABELLED_ROWS = 10_000
+CALIBRATION_PART = 4  # one in so many labelled documents is kept for calibration
 ROUNDS = 2
 CONFIDENT = 0.95
 SOURCE_BUCKETS = 16
@@ -130,21 +131,25 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         half = F.lit(0.5)
         return docs.select(F.col(id_column).alias("doc_id"), half.alias("content_score"), half.alias("metadata_score"), half.alias("score"))
 
+    kept = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(CALIBRATION_PART)) == 0
+    training, calibrating = labelled.where(~kept), labelled.where(kept)
+    if any(part.select("label").distinct().count() < 2 for part in (training, calibrating)):
+        training = calibrating = labelled  # too few labels to keep some apart
     views = ("content", "metadata")
-    models = {view: _fitted(labelled, view) for view in views}
+    models = {view: _fitted(training, view) for view in views}
     for _ in range(ROUNDS):
         guessed = _scored(features.where("known is null"), models)
         taught = {}
         for learner, teacher in (views, views[::-1]):
             sure = guessed.where((F.col(f"{teacher}_good") >= CONFIDENT) | (F.col(f"{teacher}_good") <= 1 - CONFIDENT))
             lesson = sure.select(*views, F.round(f"{teacher}_good").alias("label"))
-            taught[learner] = _fitted(labelled.select(*views, "label").unionByName(lesson), learner)
+            taught[learner] = _fitted(training.select(*views, "label").unionByName(lesson), learner)
         models = taught
 
     def combined(rows: DataFrame) -> DataFrame:
         return rows.withColumn("views", array_to_vector(F.array(_logit("content_good"), _logit("metadata_good"))))
 
-    calibration = _fitted(combined(_scored(labelled, models)), "views")
+    calibration = _fitted(combined(_scored(calibrating, models)), "views")
     scored = _scored(combined(_scored(features, models)), {"views": calibration})
     return scored.select(
         F.col("id").alias("doc_id"), F.col("content_good").alias("content_score"), F.col("metadata_good").alias("metadata_score"), F.col("views_good").alias("score")
