@@ -21,18 +21,21 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotscope.session import materialize
 
 MINIMUM_SHARED_BYTES = 1000  # equal payloads below this are stored each
 FILE_BYTES = 8 << 20  # compressed
-SHARD_BYTES = 32 << 20  # payloads written by one task
+SHARD_BYTES = 32 << 20  # payloads
 RANGES = 4096
+MOST_SHARDS = (1 << 31) - 1
+MOST_TASKS = 50_000  # beyond as many shards, a task writes several, one after the other
 
 MANIFEST_SCHEMA = "shard int, part int, temporary string, name string, records long, bytes long, sha256 string"
 RECORD_SCHEMA = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
@@ -132,25 +135,28 @@ def _publish_task(folder: str):
     return run
 
 
-def _range_of(page_id: Column, edges: list[int]) -> Column:
-    """How many of the sorted edges are at or below an id, by binary search."""
-    known = F.from_json(F.lit(json.dumps(edges)), "array<long>")
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(edges).bit_length() or 1))])
+def _longs(values: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+
+
+def _count_up_to(page_id: Column, starts: Column, most: int) -> Column:
+    """How many of the sorted starts, ``most`` or fewer, are at or below an id, by binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length() or 1))])
     return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= page_id, at + step).otherwise(at)
+        steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= page_id, at + step).otherwise(at)
     )
 
 
-def _shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
-    """The first id of every shard but the first, from rows of ``page_id, bytes``.
+def _byte_ranges(sizes: DataFrame, shard_bytes: int) -> tuple[list[int], list[int]]:
+    """Edges between id ranges, from rows of ``page_id, bytes``, and the bytes before each range.
 
-    Ids are counted in ranges; a range that holds too much is split again, so
-    that gaps between ids do not matter.
+    A range that holds too much is split again, so that gaps between ids do
+    not matter.  The last number is the sum of all bytes.
     """
     edges: list[int] = []
     while True:
         ranges = (
-            sizes.groupBy(_range_of(F.col("page_id"), edges).alias("range"))
+            sizes.groupBy(_count_up_to(F.col("page_id"), _longs(edges), len(edges)).alias("range"))
             .agg(F.sum("bytes").alias("bytes"), F.min("page_id").alias("low"), F.max("page_id").alias("high"))
             .collect()  # a few times RANGES rows at most
         )
@@ -162,13 +168,28 @@ def _shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
             width = (r["high"] - r["low"]) // (RANGES // len(large)) + 1
             edges.extend(range(r["low"] + width, r["high"] + 1, width))
         edges.sort()
-    starts, before, last = [], 0, 0
-    for r in sorted(ranges, key=lambda r: r["range"]):
-        if before // shard_bytes != last:
-            starts.append(r["low"])
-            last = before // shard_bytes
-        before += r["bytes"]
-    return starts
+    held = {r["range"]: r["bytes"] for r in ranges}
+    return edges, list(accumulate((held.get(n, 0) for n in range(len(edges) + 1)), initial=0))
+
+
+def _shards_by_range(sizes: DataFrame, edges: list[int], before: list[int], shard_bytes: int) -> DataFrame:
+    """``range, starts, shards``: the first ids of each range's shards, sorted, and their numbers.
+
+    All pages in the order of their ids are cut at every multiple of
+    ``shard_bytes``, so a shard exceeds that by less than one page.  Tasks
+    find the cuts inside the ranges; there may be millions.
+    """
+    in_order = Window.partitionBy("range").orderBy("page_id")  # equal ids count together
+    end = F.get(_longs(before), F.col("range")) + F.sum("bytes").over(in_order)
+    return (
+        sizes.withColumn("range", _count_up_to(F.col("page_id"), _longs(edges), len(edges)))
+        .select("range", "page_id", F.floor((end - 1) / shard_bytes).cast("int").alias("shard"))
+        .groupBy("range", "shard")
+        .agg(F.min("page_id").alias("start"))
+        .groupBy("range")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "shard"))).alias("cuts"))
+        .select("range", F.col("cuts.start").alias("starts"), F.col("cuts.shard").alias("shards"))
+    )
 
 
 def write_archive(
@@ -201,16 +222,20 @@ def write_archive(
         "shared-payloads",
     )
     sizes = materialize(rows.select("page_id", (F.octet_length("payload") + 500).alias("bytes")), "page-sizes")
-    shard = _range_of(F.col("page_id"), _shard_starts(sizes, shard_bytes))
+    edges, before = _byte_ranges(sizes, shard_bytes)
+    shards = materialize(_shards_by_range(sizes, edges, before, shard_bytes), "archive-shards")
+    shard = F.get("shards", _count_up_to(F.col("page_id"), F.col("starts"), MOST_SHARDS) - 1)
 
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(posixpath.join(path, "_temporary"), recursive=True)
     placed = (
         rows.join(shared, "digest", "left")
+        .withColumn("range", _count_up_to(F.col("page_id"), _longs(edges), len(edges)))
+        .join(shards, "range")
         .select(
             shard.alias("shard"), "page_id", "url", "payload", "digest", F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("refers_to")
         )
-        .repartitionByRange("shard")
+        .repartitionByRange(min(before[-1] // shard_bytes + 1, MOST_TASKS), "shard")
         .sortWithinPartitions("shard", "page_id", "digest", "url")
     )
     manifest = posixpath.join(folder, "manifest")

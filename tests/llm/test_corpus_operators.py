@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import one_of_each_group
-from slotscope.llm import quality, vector_search
+from slotscope.llm import quality, vector_search, warc_archive
 from slotscope.llm.chat_format import conversation_digests, formatted_conversations
 from slotscope.llm.decontamination import benchmark_matches
 from slotscope.llm.license_scan import license_notices, standard_templates
@@ -302,6 +302,27 @@ def test_archive_shards_are_even_when_ids_have_gaps(spark, tmp_path):
     assert read_archive(spark, folder).count() == 401
 
 
+def test_archive_shards_stay_small_inside_one_large_id_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_archive, "RANGES", 8)
+    pages = [(i % 390, f"http://x.example/{i}", f"page {i:03d}") for i in range(400)]  # ten ids come twice
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    folder = f"file://{tmp_path}/archive"
+    manifest = write_archive(frame, folder, shard_bytes=5080).orderBy("shard").collect()  # ten pages of 508 bytes
+    assert sum(r["records"] for r in manifest) == 400
+    assert max(r["records"] for r in manifest) <= 11
+    assert [r["shard"] for r in manifest] == list(range(40))
+    again = write_archive(frame, f"{folder}-again", shard_bytes=5080).orderBy("shard").collect()
+    assert [(r["name"], r["sha256"]) for r in again] == [(r["name"], r["sha256"]) for r in manifest]
+
+
+def test_archive_of_no_pages_and_of_one_very_long_page(spark, tmp_path):
+    frame = spark.createDataFrame([(1, None, "long page " * 500_000), (2, None, "")], "page_id long, url string, html string")
+    for name, pages in {"none": frame.where("page_id > 2"), "long": frame}.items():
+        write_archive(pages, f"file://{tmp_path}/{name}", shard_bytes=1000)
+        got = {r["page_id"]: r["payload_bytes"] for r in read_archive(spark, f"file://{tmp_path}/{name}").collect()}
+        assert got == ({} if name == "none" else {1: 5_000_000, 2: 0})
+
+
 def test_quotations_end_and_single_marks_quote_nothing():
     # Made-up abuse and quotations.
     matcher, weights = MisspellingMatcher(["rotten"]), {"rotten": 0.9, "~rotten": 0.7}
