@@ -198,6 +198,25 @@ def test_chat_format_reads_back_whatever_the_texts_hold(spark):
         assert row["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
 
 
+def test_chat_format_of_nulls_repeated_rows_and_no_rows(spark):
+    schema = "conv_id long, turn long, role string, text string, extra int"
+    rows = [(1, 0, "user", None, 1), (1, 1, None, "a", 1), (1, None, "user", "first", 1), (1, 2, "assistant", "b", 1), (1, 2, "assistant", "b", 2), (None, 1, None, None, 3)]
+    got = {r["conv_id"]: r for r in formatted_conversations(spark.createDataFrame(rows, schema)).collect()}
+    assert got[1]["formatted"] == (
+        "<|start|>user<|text|>first<|next|><|end|><|start|><|text|>a<|end|><|start|>assistant<|text|>b<|next|>b<|end|>"
+    )
+    assert [got[1]["formatted"][start : start + length] for start, length in got[1]["loss_spans"]] == ["b", "b"]
+    assert got[None]["formatted"] == "<|start|><|text|><|end|>" and got[None]["loss_spans"] == []
+    assert formatted_conversations(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_loss_spans_of_a_conversation_longer_than_a_block(spark):
+    turns = [(1, i, "assistant" if i % 3 else "user", "é" * (i % 7)) for i in range(1500)]
+    row = formatted_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).first()
+    data = row["formatted"].encode()
+    assert [data[start : start + length].decode() for start, length in row["loss_spans"]] == [t[3] for t in turns if t[2] == "assistant"]
+
+
 def test_license_notices_are_found_and_similar_ones_told_apart(spark):
     gpl = "This work is licensed under the GNU General Public License, version 3."
     docs = [(1, f"some words before {gpl} and after"), (2, "Released under the MIT License."), (3, None), (4, ""), (5, "the license of " * 9)]
