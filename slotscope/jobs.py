@@ -17,7 +17,7 @@ from slotscope.plans import learning
 from slotscope.plans import overviews as ov
 from slotscope.plans import quality as qa
 from slotscope.plans import report_suite as suite
-from slotscope.plans import exam_timetable, room_moves, rooms
+from slotscope.plans import exam_timetable, habits, renamed_courses as renames, room_moves, rooms
 from slotscope.plans import saved_reports as saved
 from slotscope.plans import typed_sections as typed
 from slotscope.sources.ingest import (
@@ -385,6 +385,16 @@ def frequent_course_titles(spark: SparkSession, folder: str) -> DataFrame:
     return typed.frequent_course_titles(_sections(spark, folder))
 
 
+def renamed_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Course titles that a department replaced by a slightly different one."""
+    return renames.renamed_courses(_sections(spark, folder))
+
+
+def department_habits(spark: SparkSession, folder: str) -> DataFrame:
+    """Buildings, day codes and time slots that a department comes back to, term after term."""
+    return habits.department_habits(_sections(spark, folder))
+
+
 def exam_seat_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per semester and building, valid exams, seats needed and the largest exam."""
     return typed.exam_seat_demand(read_table(spark, folder, "exam_sittings"))
