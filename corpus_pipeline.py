@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps;
 ``run`` writes every stage's result to the shared folder before the next reads
-it, so a lost executor repeats one stage at most.
+it, so a lost executor repeats one stage at most.  Only the last result stays.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from slotscope.llm.near_duplicates import near_duplicate_groups
 from slotscope.llm.quality import quality_scores
 from slotscope.llm.ring_sharding import with_shards
 from slotscope.llm.source_mixing import in_mix_order
-from slotscope.session import materialize
+from slotscope.session import intermediate_tables, materialize, scratch_path
+from slotscope.sources.versions import remove_folder
 
 LOWEST_QUALITY = 0.3
 
@@ -75,7 +76,12 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents."""
-    docs = table(spark, folder, "documents")
+    docs, before = table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs

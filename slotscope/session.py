@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from slotscope.sources.versions import remove_folder
+
+_intermediate: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
 
 def build_session(app_name: str = "slotscope", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
@@ -61,16 +68,39 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_folder(spark), "slotscope", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block every table that ``materialize`` wrote in it.
+
+    Results are lazy and may still read those tables, so write them inside the
+    block::
+
+        with intermediate_tables(spark):
+            near_duplicate_groups(docs).write.parquet(path)
+    """
+    written: list[str] = []
+    outer = _intermediate.set(written)
+    try:
+        yield
+    finally:
+        _intermediate.reset(outer)
+        for path in written:
+            remove_folder(spark, path)
+
+
 def materialize(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage (a lost executor re-reads the table instead of replaying
     the parse) and gives later readers column pruning and filter pushdown;
     with ``partition_by``, readers filtering on those columns skip the other
-    partitions entirely.
+    partitions entirely.  Inside ``intermediate_tables`` the table is removed
+    at the end of the block, else it stays.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    if (written := _intermediate.get()) is not None:
+        written.append(path)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
