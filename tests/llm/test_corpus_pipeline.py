@@ -7,6 +7,8 @@ import random
 import pytest
 
 import corpus_pipeline as pipeline
+from slotscope.session import shared_folder
+from slotscope.sources.versions import matching_paths
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int, `a.b` string, shard string"
 
@@ -62,7 +64,10 @@ def test_stages_keep_columns_and_take_empty_tables(spark, folder, name, stage):
 
 
 def test_all_stages_in_a_row(spark, folder):
+    tables = lambda: set(matching_paths(spark, f"{shared_folder(spark)}/slotscope/*"))
+    before = tables()
     result = pipeline.run(spark, folder)
+    assert [path.rpartition("/")[2][:8] for path in tables() - before] == ["sharding"]
     rows = result.collect()
     ids = [r["doc_id"] for r in rows if r["doc_id"] is not None]
     assert len(ids) == len(set(ids)) and {1, 3, 205} <= set(ids) and not {201, 202} & set(ids)
